@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closingbell.plans import bars, calendar
+from closingbell.plans import bars, calendar, cleaning, instruments
 from tests.conftest import assert_same, data_root, duck
 
 CASES = [
@@ -33,13 +33,49 @@ CASES = [
     (bars.bars_with_gaps, bars.BARS_WITH_GAPS_SQL),
     (bars.fill_gaps, bars.FILL_GAPS_SQL),
     (bars.history_with_fills, bars.HISTORY_WITH_FILLS_SQL),
+    (cleaning.drop_zero_nav, cleaning.DROP_ZERO_NAV_SQL),
+    (cleaning.detect_scale_jumps, cleaning.DETECT_SCALE_JUMPS_SQL),
+    (cleaning.repair_scale_jumps, cleaning.REPAIR_SCALE_JUMPS_SQL),
+    (cleaning.prune_zero_volume, cleaning.PRUNE_ZERO_VOLUME_SQL),
+    (cleaning.prune_stale_instruments, cleaning.PRUNE_STALE_INSTRUMENTS_SQL),
+    (cleaning.prune_flat_price, cleaning.PRUNE_FLAT_PRICE_SQL),
+    (cleaning.prune_unclaimed, cleaning.PRUNE_UNCLAIMED_SQL),
+    (cleaning.removal_audit, cleaning.REMOVAL_AUDIT_SQL),
+    (cleaning.curate_store, cleaning.CURATE_STORE_SQL),
+    (instruments.parse_fund_house_page, instruments.PARSE_FUND_HOUSE_PAGE_SQL),
+    (instruments.parse_fund_scheme_listing, instruments.PARSE_FUND_SCHEME_LISTING_SQL),
+    (instruments.parse_nse_equity_listing, instruments.PARSE_NSE_EQUITY_LISTING_SQL),
+    (instruments.parse_bse_scrip_listing, instruments.PARSE_BSE_SCRIP_LISTING_SQL),
+    (instruments.parse_bse_listof_scrips, instruments.PARSE_BSE_LISTOF_SCRIPS_SQL),
+    (instruments.bse_daily_instruments, instruments.BSE_DAILY_INSTRUMENTS_SQL),
+    (instruments.transliterate_listing_names, instruments.TRANSLITERATE_LISTING_NAMES_SQL),
+    (instruments.prefer_series, instruments.PREFER_SERIES_SQL),
+    (instruments.merge_bse_instruments, instruments.MERGE_BSE_INSTRUMENTS_SQL),
+    (instruments.bse_code_union, instruments.BSE_CODE_UNION_SQL),
+    (instruments.tag_fno_instruments, instruments.TAG_FNO_INSTRUMENTS_SQL),
+    (instruments.refresh_instrument_master, instruments.REFRESH_INSTRUMENT_MASTER_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
 
+# sf0.01 has no fund NAV jumps; the larger tables do.
+JUMP_CASES = [
+    (cleaning.detect_scale_jumps, cleaning.DETECT_SCALE_JUMPS_SQL),
+    (cleaning.repair_scale_jumps, cleaning.REPAIR_SCALE_JUMPS_SQL),
+    (cleaning.curate_store, cleaning.CURATE_STORE_SQL),
+]
+
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, job, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("job,sql", JUMP_CASES, ids=[c[0].__name__ for c in JUMP_CASES])
+def test_scale_jobs_at_larger_scale(spark, job, sql):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    con = duck(data_dir)
+    assert con.sql(f"SELECT count(*) FROM ({cleaning.DETECT_SCALE_JUMPS_SQL})").fetchall()[0][0] > 0
+    assert_same(job(spark, data_dir), con, sql)
