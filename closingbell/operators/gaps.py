@@ -117,3 +117,20 @@ def with_fills(bars: DataFrame, fills: DataFrame) -> DataFrame:
 
 
 __all__ = ["expected_grid", "find_gaps", "bars_with_gaps", "fill_gaps", "with_fills", "MEASURES"]
+
+
+def gap_filled_history(store: DataFrame, increment: DataFrame, days: DataFrame) -> DataFrame:
+    """The store overlaid with an increment plus flagged rows for its gaps.
+
+    ``increment`` holds one bar per key on trading days.  Gaps are the
+    trading days of each market's increment range that an instrument of the
+    increment has no bar on; each gap after the instrument's first bar is
+    carried forward from the latest earlier bar with volume 0.
+    """
+    from closingbell.operators.deliveries import overlay
+
+    bars = overlay(store.select(*BAR_COLUMNS), increment.select(*BAR_COLUMNS))
+    keys = ["market", "code", "trade_date"]
+    present = store.select(*keys).unionByName(increment.select(*keys))
+    gaps = find_gaps(expected_grid(increment, days), present)
+    return with_fills(bars, fill_gaps(bars, gaps))

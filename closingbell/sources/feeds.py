@@ -36,8 +36,17 @@ def _rejects(df: DataFrame, reason: Column) -> DataFrame:
     return df.select("line_id", "feed", "file_name", "line_no", reason.alias("reason")).select(*REJECT_COLUMNS)
 
 
+PROVENANCE = ["received_at", "file_name", "line_no"]
+
+
+def _finish(rows: DataFrame, provenance: bool) -> DataFrame:
+    """Distinct bars, or every bar with the line it came from."""
+    return rows if provenance else rows.select(*BAR_COLUMNS).distinct()
+
+
 def _bars(df: DataFrame, market: str, code, trade_date, open_, high, low, nav, volume, adjclose) -> DataFrame:
     return df.select(
+        *PROVENANCE,
         F.lit(market).alias("market"),
         code.alias("code"),
         trade_date.alias("trade_date"),
@@ -54,7 +63,7 @@ def _price(arr: Column, n: int, *sentinels: str) -> Column:
     return to_decimal(blank_to_null(field(arr, n), *sentinels))
 
 
-def parse_index_feed(lines: DataFrame) -> Parsed:
+def parse_index_feed(lines: DataFrame, provenance: bool = False) -> Parsed:
     """Daily index closing files: f1 name, f2 dd-MM-yyyy, f3-f6 OHLC, f9 volume.
 
     The code is the name upper-cased with spaces removed; ``-`` or empty is
@@ -85,8 +94,8 @@ def parse_index_feed(lines: DataFrame) -> Parsed:
         F.col("close"),
         to_long(blank_to_null(field(arr, 9), "-")),
         F.col("close"),
-    ).distinct()
-    return Parsed(rows, _rejects(tagged.where(F.col("reason").isNotNull()), F.col("reason")))
+    )
+    return Parsed(_finish(rows, provenance), _rejects(tagged.where(F.col("reason").isNotNull()), F.col("reason")))
 
 
 def _fund_records(lines: DataFrame) -> DataFrame:
@@ -103,7 +112,7 @@ def _fund_records(lines: DataFrame) -> DataFrame:
     return records.withColumn("nav", nav).withColumn("reason", reason)
 
 
-def parse_fund_nav_feed(lines: DataFrame, min_nav: int = 1) -> Parsed:
+def parse_fund_nav_feed(lines: DataFrame, min_nav: int = 1, provenance: bool = False) -> Parsed:
     """Fund NAV files: ``code;name;nav;repurchase;sale;dd-MMM-yyyy``.
 
     A record has at least six fields and is not the header.  Valid records
@@ -128,11 +137,11 @@ def parse_fund_nav_feed(lines: DataFrame, min_nav: int = 1) -> Parsed:
         F.col("nav"),
         F.lit(None).cast("bigint"),
         null_price,
-    ).distinct()
-    return Parsed(rows, _rejects(recs.where(F.col("reason").isNotNull()), F.col("reason")))
+    )
+    return Parsed(_finish(rows, provenance), _rejects(recs.where(F.col("reason").isNotNull()), F.col("reason")))
 
 
-def parse_nse_daily_feed(lines: DataFrame, series: tuple[str, ...] = ("EQ", "BE")) -> Parsed:
+def parse_nse_daily_feed(lines: DataFrame, series: tuple[str, ...] = ("EQ", "BE"), provenance: bool = False) -> Parsed:
     """nse daily files: f1 code, f2 series, f3-f6 OHLC, f7 last, f9 volume, f11 dd-MMM-yyyy.
 
     Repeated headers are dropped; only the chosen series count; adjclose is
@@ -156,8 +165,8 @@ def parse_nse_daily_feed(lines: DataFrame, series: tuple[str, ...] = ("EQ", "BE"
         F.col("close"),
         to_long(blank_to_null(field(arr, 9))),
         _price(arr, 7),
-    ).distinct()
-    return Parsed(rows, _rejects(tagged.where(F.col("reason").isNotNull()), F.col("reason")))
+    )
+    return Parsed(_finish(rows, provenance), _rejects(tagged.where(F.col("reason").isNotNull()), F.col("reason")))
 
 
 def bse_data_lines(lines: DataFrame) -> DataFrame:
@@ -172,7 +181,7 @@ def bse_data_lines(lines: DataFrame) -> DataFrame:
     return f.withColumn("is_bar", is_bar)
 
 
-def parse_bse_daily_feed(lines: DataFrame) -> Parsed:
+def parse_bse_daily_feed(lines: DataFrame, provenance: bool = False) -> Parsed:
     """bse daily files: f1 code, f5-f8 OHLC, f9 last, f12 volume, f16 dd-MMM-yy (century 20)."""
     f = bse_data_lines(lines)
     arr = F.col("f")
@@ -188,8 +197,8 @@ def parse_bse_daily_feed(lines: DataFrame) -> Parsed:
         _price(arr, 8),
         to_long(field(arr, 12)),
         _price(arr, 9),
-    ).distinct()
-    return Parsed(rows, _rejects(f.where(~F.col("is_bar")), F.lit("not_a_bar")))
+    )
+    return Parsed(_finish(rows, provenance), _rejects(f.where(~F.col("is_bar")), F.lit("not_a_bar")))
 
 
 def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SECONDS) -> DataFrame:

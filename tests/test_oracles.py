@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closingbell.plans import bars, calendar, cleaning, instruments
+from closingbell.plans import bars, calendar, cleaning, feeds, instruments
 from tests.conftest import assert_same, data_root, duck
 
 CASES = [
@@ -54,6 +54,15 @@ CASES = [
     (instruments.bse_code_union, instruments.BSE_CODE_UNION_SQL),
     (instruments.tag_fno_instruments, instruments.TAG_FNO_INSTRUMENTS_SQL),
     (instruments.refresh_instrument_master, instruments.REFRESH_INSTRUMENT_MASTER_SQL),
+    (feeds.parse_index_feed, feeds.PARSE_INDEX_FEED_SQL),
+    (feeds.parse_fund_nav_feed, feeds.PARSE_FUND_NAV_FEED_SQL),
+    (feeds.fund_nav_rejects, feeds.FUND_NAV_REJECTS_SQL),
+    (feeds.parse_nse_daily_feed, feeds.PARSE_NSE_DAILY_FEED_SQL),
+    (feeds.parse_bse_daily_feed, feeds.PARSE_BSE_DAILY_FEED_SQL),
+    (feeds.parse_offset_feed, feeds.PARSE_OFFSET_FEED_SQL),
+    (feeds.keep_known_fund_codes, feeds.KEEP_KNOWN_FUND_CODES_SQL),
+    (feeds.normalise_increment, feeds.NORMALISE_INCREMENT_SQL),
+    (feeds.daily_ingest_batch, feeds.DAILY_INGEST_BATCH_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
