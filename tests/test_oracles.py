@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closingbell.plans import bars, calendar, cleaning, feeds, instruments
+from closingbell.plans import bars, calendar, cleaning, feeds, instruments, portfolio
 from tests.conftest import assert_same, data_root, duck
 
 CASES = [
@@ -63,6 +63,16 @@ CASES = [
     (feeds.keep_known_fund_codes, feeds.KEEP_KNOWN_FUND_CODES_SQL),
     (feeds.normalise_increment, feeds.NORMALISE_INCREMENT_SQL),
     (feeds.daily_ingest_batch, feeds.DAILY_INGEST_BATCH_SQL),
+    (portfolio.parse_watchlist_trades, portfolio.PARSE_WATCHLIST_TRADES_SQL),
+    (portfolio.parse_icici_trades, portfolio.PARSE_ICICI_TRADES_SQL),
+    (portfolio.parse_upstox_trades, portfolio.PARSE_UPSTOX_TRADES_SQL),
+    (portfolio.consolidate_portfolio, portfolio.CONSOLIDATE_PORTFOLIO_SQL),
+    (portfolio.resolve_trade_isin, portfolio.RESOLVE_TRADE_ISIN_SQL),
+    (portfolio.resolve_trade_code, portfolio.RESOLVE_TRADE_CODE_SQL),
+    (portfolio.default_zero_price, portfolio.DEFAULT_ZERO_PRICE_SQL),
+    (portfolio.fifo_lot_returns, portfolio.FIFO_LOT_RETURNS_SQL),
+    (portfolio.fifo_lot_returns_halt, portfolio.FIFO_LOT_RETURNS_HALT_SQL),
+    (portfolio.fifo_uncovered_sales, portfolio.FIFO_UNCOVERED_SALES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
