@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +107,9 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     ).select(*BAR_COLUMNS)
 
 
-def run_daily_batch(spark: SparkSession, lines: DataFrame, listings: DataFrame, root: str) -> DataFrame:
+def run_daily_batch(
+    spark: SparkSession, lines: DataFrame, listings: DataFrame, root: str, batch_id: int | str | None = None
+) -> DataFrame:
     """The daily batch over a store kept under ``root``.
 
     Normalises the received lines (index first), merges the increment into
@@ -115,8 +119,9 @@ def run_daily_batch(spark: SparkSession, lines: DataFrame, listings: DataFrame,
     from the store is staged before the store's partitions are replaced.
     Returns the history as merged, with ``is_filled``.
     """
+    run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
     rows, rejects = normalise(lines, listings, provenance=True)
-    rejects.write.mode("append").parquet(f"{root}/rejects")
+    rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}")
     store = archive.read_archive(spark, f"{root}/store").select(*BAR_COLUMNS)
     increment = latest_lines(rows)
     calendar_path = f"{root}/calendar"
@@ -130,7 +135,7 @@ def run_daily_batch(spark: SparkSession, lines: DataFrame, listings: DataFrame,
     history.write.parquet(staged)
     result = spark.read.parquet(staged)
     fills = result.where("is_filled").select(*BAR_COLUMNS)
-    fills.write.mode("append").parquet(f"{root}/gaps")
+    fills.write.mode("overwrite").parquet(f"{root}/gaps/batch={run}")
     archive.merge_into_archive(spark, f"{root}/raw", increment)
     archive.merge_into_archive(spark, f"{root}/processed", on_days.unionByName(fills))
     archive.merge_into_archive(spark, f"{root}/store", on_days.unionByName(fills))

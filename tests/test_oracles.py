@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from closingbell.plans import bars, calendar, cleaning, feeds, instruments, portfolio
+from closingbell.plans import bars, calendar, cleaning, feeds, instruments, portfolio, storage
 from tests.conftest import assert_same, data_root, duck
 
 CASES = [
@@ -73,6 +73,8 @@ CASES = [
     (portfolio.fifo_lot_returns, portfolio.FIFO_LOT_RETURNS_SQL),
     (portfolio.fifo_lot_returns_halt, portfolio.FIFO_LOT_RETURNS_HALT_SQL),
     (portfolio.fifo_uncovered_sales, portfolio.FIFO_UNCOVERED_SALES_SQL),
+    (storage.export_canonical_csv, storage.EXPORT_CANONICAL_CSV_SQL),
+    (storage.typed_canonical_scan, storage.TYPED_CANONICAL_SCAN_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
