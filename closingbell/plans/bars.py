@@ -12,6 +12,7 @@ from closingbell.plans import inputs
 from closingbell.schemas import BAR_COLUMNS, BAR_KEY
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
+from closingbell.sinks.staging import stage
 
 
 def dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,31 +93,39 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gap_ops.expected_grid(inputs.increment(spark, data_dir), inputs.trading_days(spark, data_dir))
+    d = inputs.daily_inputs(spark, data_dir)
+    return gap_ops.expected_grid(d.increment, d.days)
 
 
-def _bars_and_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = ["market", "code", "trade_date"]
-    return inputs.price_history(spark, data_dir).select(*cols).unionByName(inputs.increment(spark, data_dir).select(*cols))
+def _gaps(d: inputs.DailyInputs) -> DataFrame:
+    keys = ["market", "code", "trade_date"]
+    present = d.store.select(*keys).unionByName(d.increment.select(*keys))
+    return gap_ops.find_gaps(gap_ops.expected_grid(d.increment, d.days), present)
 
 
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gap_ops.find_gaps(expected_grid(spark, data_dir), _bars_and_increment(spark, data_dir))
+    return _gaps(inputs.daily_inputs(spark, data_dir))
 
 
 def bars_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gap_ops.bars_with_gaps(inputs.overlaid_bars(spark, data_dir), find_gaps(spark, data_dir))
+    d = inputs.daily_inputs(spark, data_dir)
+    return gap_ops.bars_with_gaps(d.bars, stage(_gaps(d), "gaps"))
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows for missing trading days, carried forward from the previous bar."""
-    return gap_ops.fill_gaps(inputs.overlaid_bars(spark, data_dir), find_gaps(spark, data_dir))
+    """Rows for missing trading days, carried forward from the previous bar.
+
+    The filled rows are also written as a side output.
+    """
+    d = inputs.daily_inputs(spark, data_dir)
+    return stage(gap_ops.fill_gaps(d.bars, stage(_gaps(d), "gaps")), "filled")
 
 
 def history_with_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar plus a flagged filled row for each missing trading day."""
-    bars = inputs.overlaid_bars(spark, data_dir)
-    return gap_ops.with_fills(bars, gap_ops.fill_gaps(bars, find_gaps(spark, data_dir)))
+    d = inputs.daily_inputs(spark, data_dir)
+    fills = stage(gap_ops.fill_gaps(d.bars, stage(_gaps(d), "gaps")), "filled")
+    return gap_ops.with_fills(d.bars, fills)
 
 
 __all__ = ["BAR_KEY", "overlay"]

@@ -122,8 +122,11 @@ def run_daily_batch(
     run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
     rows, rejects = normalise(lines, listings, provenance=True)
     rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}")
+    # The increment is parsed once and written; every later step reads it.
+    increment_path = f"{root}/increment/batch={run}"
+    latest_lines(rows).write.mode("overwrite").parquet(increment_path)
+    increment = spark.read.parquet(increment_path)
     store = archive.read_archive(spark, f"{root}/store").select(*BAR_COLUMNS)
-    increment = latest_lines(rows)
     calendar_path = f"{root}/calendar"
     cal.trading_calendar(cal.index_dates(store, increment)).write.mode("overwrite").parquet(calendar_path)
     days = spark.read.parquet(calendar_path).where(F.col("seq").isNotNull()).select(
@@ -136,6 +139,7 @@ def run_daily_batch(
     result = spark.read.parquet(staged)
     fills = result.where("is_filled").select(*BAR_COLUMNS)
     fills.write.mode("overwrite").parquet(f"{root}/gaps/batch={run}")
+    fills = spark.read.parquet(f"{root}/gaps/batch={run}")
     archive.merge_into_archive(spark, f"{root}/raw", increment)
     archive.merge_into_archive(spark, f"{root}/processed", on_days.unionByName(fills))
     archive.merge_into_archive(spark, f"{root}/store", on_days.unionByName(fills))
