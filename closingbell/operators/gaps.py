@@ -7,7 +7,9 @@ groups are bounded by the calendar span, not by data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.schemas import BAR_COLUMNS, MEASURES
@@ -43,19 +45,35 @@ def _market_bounds(cells: DataFrame) -> DataFrame:
     return cells.groupBy("market").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
 
 
+def market_ranges(cells: DataFrame) -> list[tuple[str, dt.date, dt.date]]:
+    """First and last date per market of some cells: at most one row per market."""
+    return [(r["market"], r["lo"], r["hi"]) for r in _market_bounds(cells).collect()]
+
+
+def _dated_within(ranges, before_days: int = 0, upto_hi: bool = True, below_lo: bool = False) -> Column:
+    """Literal date conditions per market, so they reach the Parquet scan."""
+    cond = F.lit(False)
+    for market, lo, hi in ranges:
+        start = lo - dt.timedelta(days=before_days)
+        if below_lo:
+            c = F.col("trade_date") < F.lit(start)
+        else:
+            c = F.col("trade_date") >= F.lit(start)
+            if upto_hi:
+                c = c & (F.col("trade_date") <= F.lit(hi))
+        cond = cond | ((F.col("market") == market) & c)
+    return cond
+
+
 def find_gaps(grid: DataFrame, bars: DataFrame) -> DataFrame:
     """Grid cells with no bar.
 
-    Bars are first cut to each market's grid range with a broadcast join on a
-    per-market bounds row, so only bars inside the range are shuffled for the
-    anti join, not the whole history.
+    Bars are cut to each market's grid range with literal date filters, so
+    the scan skips everything outside the range and only bars inside it are
+    shuffled for the anti join.
     """
-    bounds = F.broadcast(_market_bounds(grid))
-    in_range = bars.select("market", "code", "trade_date").join(
-        bounds,
-        (bars["market"] == bounds["market"]) & bars["trade_date"].between(bounds["lo"], bounds["hi"]),
-        "left_semi",
-    )
+    ranges = market_ranges(grid)
+    in_range = bars.select("market", "code", "trade_date").where(_dated_within(ranges))
     return grid.join(in_range, ["market", "code", "trade_date"], "left_anti")
 
 
@@ -64,7 +82,11 @@ def bars_with_gaps(bars: DataFrame, gaps: DataFrame) -> DataFrame:
     return bars.join(gaps.select("market", "code").distinct(), ["market", "code"], "left_semi")
 
 
-def fill_gaps(bars: DataFrame, gaps: DataFrame) -> DataFrame:
+def _as_rows(df: DataFrame) -> DataFrame:
+    return df.select("market", "code", "trade_date", *FILLED_MEASURES)
+
+
+def fill_gaps(bars: DataFrame, gaps: DataFrame, lookback_days: int = 31) -> DataFrame:
     """One filled row per gap that has an earlier bar of the same instrument.
 
     The row copies open, high, low, nav and adjclose from the single latest
@@ -72,29 +94,41 @@ def fill_gaps(bars: DataFrame, gaps: DataFrame) -> DataFrame:
     row travels as one struct, so values are never mixed across days.
     Gaps before an instrument's first bar get no row.
 
-    Only bars inside each market's gap range enter the window, seeded with
-    each instrument's latest bar before the range (a map-side combined
-    ``max`` aggregate), so a daily run never sorts whole histories.
+    Only bars from ``lookback_days`` before each market's gap range up to its
+    end are read (literal date filters reach the scan).  An instrument whose
+    first gap precedes all of those bars is seeded exactly by a second,
+    aggregate-only pass over its older history; that pass is skipped when no
+    instrument needs it.
     """
-    bounds = F.broadcast(_market_bounds(gaps))
-    owners = bars_with_gaps(bars, gaps).select("market", "code", "trade_date", *FILLED_MEASURES)
-    located = owners.join(bounds, "market")
-    in_range = located.where(F.col("trade_date") <= F.col("hi")).where(F.col("trade_date") >= F.col("lo"))
-    seed = (
-        located.where(F.col("trade_date") < F.col("lo"))
-        .groupBy("market", "code")
-        .agg(F.max(F.struct("trade_date", *FILLED_MEASURES)).alias("s"))
-        .select("market", "code", "s.trade_date", *[F.col(f"s.{c}").alias(c) for c in FILLED_MEASURES])
-    )
-    history = (
-        in_range.select("market", "code", "trade_date", *FILLED_MEASURES)
-        .unionByName(seed)
-        .select("market", "code", "trade_date", F.struct(*FILLED_MEASURES).alias("bar"))
-    )
-    cells = gaps.select("market", "code", "trade_date", F.lit(None).cast(history.schema["bar"].dataType).alias("bar"))
+    ranges = market_ranges(gaps)
+    if not ranges:
+        return _carry(_as_rows(bars).limit(0), gaps)
+    owners = _as_rows(bars_with_gaps(bars, gaps))
+    recent = owners.where(_dated_within(ranges, lookback_days))
+    first_bar = recent.groupBy("market", "code").agg(F.min("trade_date").alias("first_bar"))
+    first_gap = gaps.groupBy("market", "code").agg(F.min("trade_date").alias("first_gap"))
+    deep = first_gap.join(first_bar, ["market", "code"], "left").where(
+        F.col("first_bar").isNull() | (F.col("first_gap") < F.col("first_bar"))
+    ).select("market", "code")
+    history = recent
+    if not deep.isEmpty():
+        seeds = (
+            owners.where(_dated_within(ranges, lookback_days, below_lo=True))
+            .join(deep, ["market", "code"], "left_semi")
+            .groupBy("market", "code")
+            .agg(F.max(F.struct("trade_date", *FILLED_MEASURES)).alias("s"))
+            .select("market", "code", "s.trade_date", *[F.col(f"s.{c}").alias(c) for c in FILLED_MEASURES])
+        )
+        history = history.unionByName(seeds)
+    return _carry(history, gaps)
+
+
+def _carry(history: DataFrame, gaps: DataFrame) -> DataFrame:
+    bars = history.select("market", "code", "trade_date", F.struct(*FILLED_MEASURES).alias("bar"))
+    cells = gaps.select("market", "code", "trade_date", F.lit(None).cast(bars.schema["bar"].dataType).alias("bar"))
     w = Window.partitionBy("market", "code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     # A gap cell never shares a date with a bar, so "rows before" is "earlier dates".
-    both = history.unionByName(cells).withColumn("is_gap", F.col("bar").isNull())
+    both = bars.unionByName(cells).withColumn("is_gap", F.col("bar").isNull())
     carried = both.withColumn("prev", F.last("bar", ignorenulls=True).over(w))
     return carried.where(F.col("is_gap") & F.col("prev").isNotNull()).select(
         "market",

@@ -193,3 +193,17 @@ def test_listing_and_trade_layouts(spark):
     assert (r["market"], r["code"], r["trade_date"]) == ("nse", "ALPLTD", D(4))
     r = one(spark.range(1).select(listings.transliterate(F.lit("Café–Ärger ß ☃")).alias("a")))
     assert r["a"] == "Cafe-Arger ss ?"
+
+
+def test_gap_fill_seeds_an_instrument_idle_for_a_year(spark):
+    days = days_df(spark, [4, 5, 8, 9, 10])
+    old = ("nse", "IDLE", dt.date(2023, 1, 2), None, Decimal("7"), Decimal("7"), Decimal("7"), 5, Decimal("7"))
+    store = bars_df(spark, [old])
+    inc = bars_df(spark, [bar("nse", "A", 4, 10), bar("nse", "A", 10, 11), bar("nse", "IDLE", 9, 8)])
+    filled = {(r["code"], r["trade_date"].day): r["nav"] for r in gaps.fill_gaps(
+        gaps.gap_filled_history(store, inc, days).where("not is_filled").drop("is_filled"),
+        gaps.find_gaps(gaps.expected_grid(inc, days), store.unionByName(inc)),
+    ).collect()}
+    assert filled == {("A", 5): Decimal("10"), ("A", 8): Decimal("10"), ("A", 9): Decimal("10"),
+                      ("IDLE", 4): Decimal("7"), ("IDLE", 5): Decimal("7"), ("IDLE", 8): Decimal("7"),
+                      ("IDLE", 10): Decimal("8")}
