@@ -81,7 +81,10 @@ def _sales_positions(trades: DataFrame, keys: list[str]) -> tuple[DataFrame, Dat
         keys,
         ["trade_date", "is_sale", "txn_id"],
         [Running("bought", "sum", "buy_q"), Running("sold", "sum", "sell_q"), Running("lot_no", "sum", "is_lot")],
+        keep_blocks=True,
     )
+    # Sales keep the blocks of the first scan: among themselves they are in
+    # the same (date, txn) order, so the second scan needs no new partitioning.
     lots = cum.where(F.col("is_sale") == 0).select(
         *keys,
         F.col("txn_id").alias("buy_txn_id"),
