@@ -113,12 +113,17 @@ def bars_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows for missing trading days, carried forward from the previous bar.
+    """Gap-fill job: rows for missing trading days, carried forward from the previous bar.
 
-    The filled rows are also written as a side output.
+    The filled rows are written as a side output and merged into a processed
+    archive that holds the stored bars overlaid with the increment.
     """
     d = inputs.daily_inputs(spark, data_dir)
-    return stage(gap_ops.fill_gaps(d.bars, stage(_gaps(d), "gaps")), "filled")
+    fills = stage(gap_ops.fill_gaps(d.bars, stage(_gaps(d), "gaps")), "filled")
+    processed = scratch_path(spark, "processed")
+    archive.write_archive(d.bars, processed)
+    archive.merge_into_archive(spark, processed, fills)
+    return fills
 
 
 def history_with_fills(spark: SparkSession, data_dir: str) -> DataFrame:
