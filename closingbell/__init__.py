@@ -7,5 +7,3 @@ to compute first-in-first-out trade returns.  Every operator is a function
 from DataFrames to DataFrames; jobs in :mod:`closingbell.plans` wire them to
 tables and write their outputs.
 """
-
-__all__ = ["schemas"]

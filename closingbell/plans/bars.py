@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from closingbell.operators import calendar as cal
 from closingbell.operators import gaps as gap_ops
-from closingbell.operators.deliveries import dedup_rows, latest_per_key, overlay
+from closingbell.operators.deliveries import dedup_rows, latest_per_key
 from closingbell.plans import inputs
-from closingbell.schemas import BAR_COLUMNS, BAR_KEY
+from closingbell.schemas import BAR_COLUMNS
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
 from closingbell.sinks.staging import stage
@@ -133,8 +133,6 @@ def history_with_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_ops.with_fills(d.bars, fills)
 
 
-__all__ = ["BAR_KEY", "overlay"]
-
 
 # DuckDB statements over the stored tables that state what each job returns.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.schemas import BAR_COLUMNS, BAR_SCHEMA
+from pyspark.sql.types import StructType
+
+from closingbell.schemas import BAR_SCHEMA
 
 NULL_WORD = "NULL"
 
@@ -38,13 +40,17 @@ def export_csv(bars: DataFrame, path: str) -> None:
     canonical_lines(bars).orderBy("market", "code", "trade_date").select("line").write.mode("overwrite").text(path)
 
 
-def read_canonical(spark: SparkSession, path: str) -> DataFrame:
-    """Typed scan of canonical bar text with the fixed schema; codes stay text."""
+def read_canonical(spark: SparkSession, path: str, schema: StructType = BAR_SCHEMA, null_word: str = NULL_WORD) -> DataFrame:
+    """Typed scan of canonical text with a fixed schema; nothing is inferred.
+
+    Codes stay text even when all digits.  The default schema is the bar
+    schema; instruments, the calendar and derivative lists pass their own.
+    """
     return (
-        spark.read.schema(BAR_SCHEMA)
-        .option("nullValue", NULL_WORD)
+        spark.read.schema(schema)
+        .option("nullValue", null_word)
         .option("mode", "FAILFAST")
         .option("header", "false")
         .csv(path)
-        .select(*BAR_COLUMNS)
+        .select(*schema.fieldNames())
     )

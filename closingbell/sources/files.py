@@ -20,7 +20,7 @@ def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str) -> D
     so line numbers are exact; files are the unit of parallelism, as vendor
     files are small and many.  A trailing carriage return is kept.
     """
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("received_at"), "value"
     )
     lines = files.select(

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.text import blank_to_null, csv_fields, field, fields
-from closingbell.schemas import INSTRUMENT_COLUMNS
 from closingbell.sources.feeds import bse_data_lines
 
 # Option lines of the fund-house page that are not fund houses.
@@ -118,5 +117,3 @@ def latest_snapshot(df: DataFrame, date_col: str = "file_date") -> DataFrame:
     latest = df.agg(F.max(date_col).alias(date_col))
     return df.join(F.broadcast(latest), date_col, "left_semi")
 
-
-__all__ = ["INSTRUMENT_COLUMNS"]

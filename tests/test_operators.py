@@ -207,3 +207,16 @@ def test_gap_fill_seeds_an_instrument_idle_for_a_year(spark):
     assert filled == {("A", 5): Decimal("10"), ("A", 8): Decimal("10"), ("A", 9): Decimal("10"),
                       ("IDLE", 4): Decimal("7"), ("IDLE", 5): Decimal("7"), ("IDLE", 8): Decimal("7"),
                       ("IDLE", 10): Decimal("8")}
+
+
+def test_raw_vendor_files_become_numbered_lines(spark, tmp_path):
+    from closingbell.sources.files import read_feed_files
+
+    (tmp_path / "idx.ind_close_all_04012024.csv").write_text("Index Name,Index Date\nDemo 50,04-01-2024,-,-,-,101.50,x,x,-\n")
+    (tmp_path / "idx.ind_close_all_05012024.csv").write_text("Index Name,Index Date\r\nDemo 50,05-01-2024,-,-,-,102.00,x,x,7\r\n")
+    lines = read_feed_files(spark, str(tmp_path), "idx")
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got[1] == ("idx.ind_close_all_04012024.csv", 2, "Demo 50,04-01-2024,-,-,-,101.50,x,x,-")
+    assert [g[1] for g in got] == [1, 2, 1, 2]
+    parsed = sorted((r["trade_date"].day, r["nav"]) for r in feeds.parse_index_feed(lines).rows.collect())
+    assert parsed == [(4, Decimal("101.5")), (5, Decimal("102"))]
