@@ -77,11 +77,11 @@ def upsert_store(spark: SparkSession, store_path: str, increment: DataFrame, qua
     if not archive.archive_exists(spark, store_path):
         archive.write_archive(latest, store_path)
         return
-    present = cal.market_has_rows(spark, archive.read_archive(spark, store_path)).where("has_rows")
-    loaded = latest.join(F.broadcast(present.select("market")), "market", "left_semi")
-    fresh = latest.join(F.broadcast(present.select("market")), "market", "left_anti")
-    archive.write_archive(fresh, store_path, mode="append")
-    archive.merge_into_archive(spark, store_path, loaded)
+    # At most one row per market, collected before the store's files change.
+    present = [r["market"] for r in cal.market_has_rows(spark, archive.read_archive(spark, store_path)).where("has_rows").collect()]
+    has_rows = F.col("market").isin(*present) if present else F.lit(False)
+    archive.write_archive(latest.where(~has_rows), store_path, mode="append")
+    archive.merge_into_archive(spark, store_path, latest.where(has_rows))
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,19 @@ def test_merge_rewrites_only_touched_partitions(spark):
     first_rows = sorted(map(tuple, merged.collect()), key=str)
     archive.merge_into_archive(spark, path, increment)
     assert sorted(map(tuple, archive.read_archive(spark, path).collect()), key=str) == first_rows
+
+
+def test_upsert_bulk_loads_a_market_the_store_lacks(spark):
+    from closingbell.plans.bars import UPSERT_BARS_SQL, upsert_store
+    from tests.conftest import assert_same, duck
+
+    data = os.path.join(data_root(), "sf0.01")
+    root = scratch_path(spark, "bulk")
+    history = spark.read.parquet(os.path.join(data, "price_history.parquet"))
+    archive.write_archive(history.where(F.col("market") != "mf"), f"{root}/bars")
+    upsert_store(spark, f"{root}/bars", spark.read.parquet(os.path.join(data, "quotes.parquet")), f"{root}/quarantine")
+    con = duck(data)
+    con.execute("CREATE OR REPLACE VIEW price_history AS SELECT * FROM read_parquet('"
+                + os.path.join(data, "price_history.parquet") + "') WHERE market <> 'mf'")
+    assert_same(archive.read_archive(spark, f"{root}/bars").drop("year"), con, UPSERT_BARS_SQL)
+    assert spark.read.parquet(f"{root}/quarantine").where(F.col("nav").isNotNull()).count() == 0
