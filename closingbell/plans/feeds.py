@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from closingbell.operators import calendar as cal
 from closingbell.operators import gaps as gap_ops
-from closingbell.operators.deliveries import latest_per_key
+from closingbell.operators.deliveries import latest_per_key, overlay
 from closingbell.plans import inputs
 from closingbell.schemas import BAR_COLUMNS
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
+from closingbell.sinks.staging import stage
 from closingbell.sources import feeds
 from closingbell.sources.tables import read_table
 
@@ -107,49 +108,62 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     ).select(*BAR_COLUMNS)
 
 
+FLAGGED_COLUMNS = BAR_COLUMNS + ["is_filled"]
+
+
+def seed_store(bars: DataFrame, path: str) -> None:
+    """Start a bar store from existing bars, none of them filled."""
+    archive.write_archive(bars.select(*BAR_COLUMNS, F.lit(False).alias("is_filled")), path, columns=FLAGGED_COLUMNS)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    return archive.read_archive(spark, path, FLAGGED_COLUMNS).select(*FLAGGED_COLUMNS)
+
+
 def run_daily_batch(
     spark: SparkSession, lines: DataFrame, listings: DataFrame, root: str, batch_id: int | str | None = None
 ) -> DataFrame:
-    """The daily batch over a store kept under ``root``.
-
-    Normalises the received lines (index first), merges the increment into
-    the raw archive, replaces the calendar, fills gaps on trading days,
-    merges real and filled rows into the processed archive and the store, and
-    writes the gap rows and the quarantine as side outputs.  Everything read
-    from the store is staged before the store's partitions are replaced.
-    Returns the history as merged, with ``is_filled``.
+    """The daily batch over a store kept under ``root`` (see :func:`seed_store`).
+
+    Normalises the received lines (index first), replaces the calendar,
+    finds and fills the gaps on trading days, and merges: every parsed bar
+    into the raw archive, and trading-day bars plus filled rows (flagged
+    ``is_filled``) into the processed archive and the store.  Only the
+    increment, the gaps and the filled rows are staged; the merges rewrite
+    just the market-year partitions they touch.  The quarantined lines and
+    the filled rows are side outputs.  Returns the store as merged.
     """
     run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
     rows, rejects = normalise(lines, listings, provenance=True)
     rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}")
     # The increment is parsed once and written; every later step reads it.
-    increment_path = f"{root}/increment/batch={run}"
-    latest_lines(rows).write.mode("overwrite").parquet(increment_path)
-    increment = spark.read.parquet(increment_path)
-    store = archive.read_archive(spark, f"{root}/store").select(*BAR_COLUMNS)
-    calendar_path = f"{root}/calendar"
-    cal.trading_calendar(cal.index_dates(store, increment)).write.mode("overwrite").parquet(calendar_path)
-    days = spark.read.parquet(calendar_path).where(F.col("seq").isNotNull()).select(
-        F.col("cal_date").alias("trade_date")
-    )
+    increment = _written(latest_lines(rows), f"{root}/increment/batch={run}")
+    store = read_store(spark, f"{root}/store").select(*BAR_COLUMNS)
+    calendar = _written(cal.trading_calendar(cal.index_dates(store, increment)), f"{root}/calendar")
+    days = calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date"))
     on_days = cal.keep_trading_days(increment, days)
-    history = gap_ops.gap_filled_history(store, on_days, days)
-    staged = scratch_path(spark, "batch")
-    history.write.parquet(staged)
-    result = spark.read.parquet(staged)
-    fills = result.where("is_filled").select(*BAR_COLUMNS)
-    fills.write.mode("overwrite").parquet(f"{root}/gaps/batch={run}")
-    fills = spark.read.parquet(f"{root}/gaps/batch={run}")
+    keys = ["market", "code", "trade_date"]
+    present = store.select(*keys).unionByName(on_days.select(*keys))
+    gaps = stage(gap_ops.find_gaps(gap_ops.expected_grid(on_days, days), present), "gaps")
+    fills = _written(gap_ops.fill_gaps(overlay(store, on_days), gaps), f"{root}/gaps/batch={run}")
+    flagged = on_days.select(*BAR_COLUMNS, F.lit(False).alias("is_filled")).unionByName(
+        fills.select(*BAR_COLUMNS, F.lit(True).alias("is_filled"))
+    )
     archive.merge_into_archive(spark, f"{root}/raw", increment)
-    archive.merge_into_archive(spark, f"{root}/processed", on_days.unionByName(fills))
-    archive.merge_into_archive(spark, f"{root}/store", on_days.unionByName(fills))
-    return result
+    archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS)
+    archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS)
+    return read_store(spark, f"{root}/store")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def daily_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole daily batch over a store that starts as the stored bars."""
     root = scratch_path(spark, "daily")
-    archive.write_archive(inputs.price_history(spark, data_dir), f"{root}/store")
+    seed_store(inputs.price_history(spark, data_dir), f"{root}/store")
     return run_daily_batch(spark, _lines(spark, data_dir), read_table(spark, data_dir, "listings"), root)
 
 

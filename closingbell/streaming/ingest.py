@@ -35,8 +35,8 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Run the daily batch over each set of newly arrived line files under ``source_dir``.
 
-    ``root`` must hold the store (``root/store``), as written by
-    :func:`closingbell.sinks.archive.write_archive`.
+    ``root`` must hold the store (``root/store``), as started by
+    :func:`closingbell.plans.feeds.seed_store`.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
