@@ -52,3 +52,9 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or ``default`` when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    return int(value) if str(value).isdigit() else default
