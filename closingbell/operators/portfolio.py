@@ -168,3 +168,23 @@ def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"),
         (F.col("sold_qty") - (F.col("used_hi") - F.col("used_lo"))).cast(QUANTITY).alias("uncovered_qty"),
     )
     return LotMatches(matches, report)
+
+
+def open_lots(trades: DataFrame, keys: list[str] = ("account_id", "code")) -> DataFrame:
+    """Units of each buy lot still open after FIFO matching of all sales.
+
+    Sales consume lots as a prefix of the lot order, so a lot's open part is
+    what lies beyond the last consumed position of its key: one aggregate per
+    key and one join, no per-lot bookkeeping.
+    """
+    keys = list(keys)
+    lots, sales = _sales_positions(trades, keys)
+    consumed = sales.groupBy(*keys).agg(F.max("used_hi").alias("consumed"))
+    zero = F.lit(0).cast(QUANTITY)
+    left = F.col("lot_hi") - F.greatest(F.col("lot_lo"), F.coalesce(F.col("consumed"), zero))
+    return (
+        lots.join(consumed, keys, "left")
+        .withColumn("open_qty", left.cast(QUANTITY))
+        .where(F.col("open_qty") > 0)
+        .select(*keys, "buy_txn_id", "buy_date", "buy_price", "open_qty")
+    )

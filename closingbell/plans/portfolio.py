@@ -79,6 +79,11 @@ def fifo_uncovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.match_lots_fifo(_book(spark, data_dir)).sales.where(F.col("uncovered_qty") > 0)
 
 
+def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy lots with units still open after FIFO matching, per account and stock."""
+    return pf.open_lots(_book(spark, data_dir))
+
+
 # DuckDB statements over the stored tables that state what each job returns.
 
 _TRADE_COLS = "txn_id, channel, market, code, isin, action, qty, price, trade_date"
@@ -209,3 +214,11 @@ SELECT account_id, code, sell_txn_id, sell_date, CAST(sold_qty AS DECIMAL(18, 4)
        CAST(sold_qty - (used_hi - used_lo) AS DECIMAL(18, 4)) AS uncovered_qty
 FROM sales WHERE sold_qty - (used_hi - used_lo) > 0
 """
+
+OPEN_LOTS_SQL = f"""WITH {_FIFO_CTE},
+consumed AS (SELECT account_id, code, max(used_hi) AS consumed FROM sales GROUP BY account_id, code)
+SELECT l.account_id, l.code, l.buy_txn_id, l.buy_date, l.buy_price,
+       CAST(l.hi - greatest(l.lo, coalesce(c.consumed, 0)) AS DECIMAL(18, 4)) AS open_qty
+FROM lots l LEFT JOIN consumed c ON c.account_id = l.account_id AND c.code = l.code
+WHERE l.hi - greatest(l.lo, coalesce(c.consumed, 0)) > 0
+"""

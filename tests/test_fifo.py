@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from closingbell.operators.portfolio import match_lots_fifo
+from closingbell.operators.portfolio import match_lots_fifo, open_lots
 from tests.conftest import data_root
 
 SCHEMA = "txn_id long, account_id long, code string, action string, qty decimal(18,4), price decimal(12,4), trade_date date"
@@ -65,7 +65,7 @@ def queue_fifo(rows):
         if r["qty"] is None or r["qty"] == 0 or r["action"] not in ("Buy", "Sell"):
             continue
         by_key[(r["account_id"], r["code"])].append(r)
-    pairs, uncovered = [], {}
+    pairs, uncovered, still_open = [], {}, {}
     for key, trades in by_key.items():
         trades.sort(key=lambda r: (r["trade_date"], r["txn_id"]))
         buys = [r for r in trades if r["action"] == "Buy"]
@@ -85,18 +85,24 @@ def queue_fifo(rows):
                     queue.popleft()
             if need > 0:
                 uncovered[s["txn_id"]] = float(need)
-    return sorted(pairs), uncovered
+        for lot, left in queue:
+            if left > 0:
+                still_open[lot["txn_id"]] = float(left)
+        for lot in buys[nxt:]:
+            still_open[lot["txn_id"]] = float(lot["qty"])
+    return sorted(pairs), uncovered, still_open
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_matches_queue_simulation(spark, folder):
     book = spark.read.parquet(os.path.join(data_root(), folder, "trade_book.parquet"))
-    want_pairs, want_uncovered = queue_fifo([r.asDict() for r in book.collect()])
+    want_pairs, want_uncovered, want_open = queue_fifo([r.asDict() for r in book.collect()])
     got = match_lots_fifo(book)
     got_pairs = sorted((r["sell_txn_id"], r["buy_txn_id"], float(r["qty"])) for r in got.matches.collect())
     got_uncovered = {r["sell_txn_id"]: float(r["uncovered_qty"]) for r in got.sales.collect() if r["uncovered_qty"] > 0}
     assert got_pairs == want_pairs
     assert got_uncovered == want_uncovered
+    assert {r["buy_txn_id"]: float(r["open_qty"]) for r in open_lots(book).collect()} == want_open
 
 
 def test_quantity_is_conserved(spark):
