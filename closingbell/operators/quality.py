@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closingbell.operators.calendar import attach_seq
+from closingbell.operators.calendar import attach_seq, rank_trading_days
 from closingbell.schemas import BAR_COLUMNS, INSTRUMENT_COLUMNS, INSTRUMENT_KEY
 
 AUDIT_COLUMNS = ["reason", "market", "code", "trade_date"]
@@ -113,7 +113,14 @@ def prune_zero_volume(instruments: DataFrame, bars: DataFrame, days: DataFrame,
 
 
 def prune_stale(instruments: DataFrame, bars: DataFrame, days: DataFrame, recent_days: int = 10) -> Split:
-    """Instruments with no bar on the latest ``recent_days`` trading days are removed."""
+    """Instruments with no bar on the latest ``recent_days`` trading days are removed.
+
+    The first of those days is read from the calendar (one value), so the bar
+    scan gets a literal date filter and skips older history.
+    """
+    first = rank_trading_days(days).where(F.col("seq") <= recent_days).agg(F.min("trade_date")).collect()[0][0]
+    if first is not None:
+        bars = bars.where(F.col("trade_date") >= F.lit(first))
     recent = attach_seq(bars, days).where(F.col("seq") <= recent_days).select(*INSTRUMENT_KEY).distinct()
     kept = instruments.join(recent, INSTRUMENT_KEY, "left_semi").select(*INSTRUMENT_COLUMNS)
     removed = instruments.join(recent, INSTRUMENT_KEY, "left_anti").select(*INSTRUMENT_COLUMNS)

@@ -11,13 +11,15 @@ from closingbell.operators import quality as q
 from closingbell.plans import inputs
 from closingbell.schemas import BAR_COLUMNS
 from closingbell.session import scratch_path
+from closingbell.sinks.staging import stage
 
 FLAT_AS_OF = dt.date(2024, 12, 21)
 
 
 def _store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored bars and their trading days (index dates), staged once per job."""
     bars = inputs.price_history(spark, data_dir).select(*BAR_COLUMNS)
-    return bars, cal.index_dates(bars)
+    return bars, stage(cal.index_dates(bars), "trading-days")
 
 
 def drop_zero_nav(spark: SparkSession, data_dir: str) -> DataFrame:
