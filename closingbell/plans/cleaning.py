@@ -81,41 +81,49 @@ def removal_audit(spark: SparkSession, data_dir: str, as_of: dt.date = FLAT_AS_O
     )
 
 
-def curate(
-    bars: DataFrame, days: DataFrame, master: DataFrame, as_of: dt.date
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The cleaning rules in order, each on the result of the one before.
-
-    Returns curated bars (zero NAVs removed, jumps repaired; bars of pruned
-    instruments stay), the surviving instruments and the audit rows.
-    """
+def curate_bars(bars: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Zero NAVs removed, then scale jumps repaired; plus the audit of removed bars."""
     zero = q.drop_zero_nav(bars)
     repaired = q.repair_scale_jumps(zero.kept, q.detect_scale_jumps(zero.kept, days))
-    audit = q.audit_bars(zero.removed, "zero_nav")
+    return repaired, q.audit_bars(zero.removed, "zero_nav")
+
+
+def prune_master(master: DataFrame, bars: DataFrame, days: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The instrument rules in order, each on the master left by the one before.
+
+    Returns the surviving instruments and the audit of removed ones.
+    """
     steps = [
-        ("zero_volume", lambda m: q.prune_zero_volume(m, repaired, days)),
-        ("stale", lambda m: q.prune_stale(m, repaired, days)),
-        ("flat_price", lambda m: q.prune_flat_price(m, repaired, as_of)),
+        ("zero_volume", lambda m: q.prune_zero_volume(m, bars, days)),
+        ("stale", lambda m: q.prune_stale(m, bars, days)),
+        ("flat_price", lambda m: q.prune_flat_price(m, bars, as_of)),
         ("unclaimed", q.prune_by_name),
     ]
+    audit = None
     for reason, rule in steps:
         split = rule(master)
-        audit = audit.unionByName(q.audit_instruments(split.removed, reason))
+        removed = q.audit_instruments(split.removed, reason)
+        audit = removed if audit is None else audit.unionByName(removed)
         master = split.kept
-    return repaired, master, audit
+    return master, audit
 
 
 def curate_store(spark: SparkSession, data_dir: str, as_of: dt.date = FLAT_AS_OF) -> DataFrame:
     """Cleaning job: writes curated bars, the pruned master and the audit.
 
+    Curated bars (zero NAVs removed, jumps repaired; bars of pruned
+    instruments stay) are written first; the instrument rules then read that
+    table, so the repair runs once and their date filters reach its scan.
     The stored archives are read, never changed.  Returns the master as
     written.
     """
     root = scratch_path(spark, "curated")
     bars, days = _store(spark, data_dir)
-    curated, master, audit = curate(bars, days, inputs.instrument_master(spark, data_dir), as_of)
+    curated, bar_audit = curate_bars(bars, days)
     curated.write.mode("overwrite").partitionBy("market").parquet(f"{root}/bars")
-    audit.write.mode("overwrite").parquet(f"{root}/audit")
+    curated = spark.read.parquet(f"{root}/bars").select(*BAR_COLUMNS)
+    master, master_audit = prune_master(inputs.instrument_master(spark, data_dir), curated, days, as_of)
+    bar_audit.unionByName(master_audit).write.mode("overwrite").parquet(f"{root}/audit")
     master.write.mode("overwrite").parquet(f"{root}/instruments")
     return spark.read.parquet(f"{root}/instruments")
 
