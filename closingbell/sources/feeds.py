@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.text import blank_to_null, field, fields, is_number, parse_date, to_decimal, to_long
+from closingbell.operators.scan import Running, prefix_scan
 from closingbell.schemas import BAR_COLUMNS, REJECT_COLUMNS
 
 SECONDS_PER_DAY = 86400
@@ -208,33 +209,39 @@ def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SEC
     ``anchor + n`` days; other lines keep the previous line's time.  A line
     on the same local date as the line before it is dropped, and then lines
     with a zero close.  Fields: f2 close, f3 high, f4 low, f5 open, f6 volume.
-    Each file is one window partition, so state never crosses files; a file
-    holds one line per day of one instrument.
+
+    "Latest anchor" and "latest time" are running maxima of
+    ``(line_no, value)`` pairs per file, computed by the blocked prefix scan,
+    so a file of any length is split across tasks; the previous line is
+    found by a join on ``line_no - 1``.  State never crosses files.
     """
     f = _feed(lines, "offset").withColumn("f", fields("line", ","))
     arr = F.col("f")
     first = field(arr, 1)
     anchor = F.when(first.startswith("a"), F.substring(first, 2, 1 << 20).try_cast("bigint"))
-    f = f.withColumn("anchor", anchor)
-    by_line = Window.partitionBy("file_name").orderBy("line_no")
-    upto = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    f = f.withColumn("last_anchor", F.last("anchor", ignorenulls=True).over(upto))
+    f = f.select(
+        "file_name", "line_no", "f", anchor.alias("anchor"),
+        F.when(anchor.isNotNull(), F.struct(F.col("line_no"), anchor.alias("v"))).alias("anchor_at"),
+    )
+    f = prefix_scan(f, ["file_name"], ["line_no"], [Running("last_anchor", "max", "anchor_at")], keep_blocks=True)
     own_time = (
         F.when(F.col("anchor").isNotNull(), F.col("anchor"))
-        .when(first.rlike("^[0-9]"), F.col("last_anchor") + first.try_cast("bigint") * SECONDS_PER_DAY)
+        .when(first.rlike("^[0-9]"), F.col("last_anchor.v") + first.try_cast("bigint") * SECONDS_PER_DAY)
     )
-    f = f.withColumn("own_time", own_time).withColumn(
-        "t", F.last("own_time", ignorenulls=True).over(upto)
+    f = f.withColumn("own_at", F.when(own_time.isNotNull(), F.struct(F.col("line_no"), own_time.alias("v"))))
+    f = prefix_scan(f, ["file_name"], ["line_no"], [Running("time_at", "max", "own_at")])
+    day = F.date_from_unix_date(F.floor((F.col("time_at.v") + zone_seconds) / SECONDS_PER_DAY).cast("int"))
+    dated = f.select("file_name", "line_no", "f", day.alias("d"))
+    previous = dated.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("d").alias("prev_d"))
+    kept = dated.join(previous, ["file_name", "line_no"], "left").where(
+        F.col("d").isNotNull() & ~F.col("d").eqNullSafe(F.col("prev_d"))
     )
-    f = f.withColumn("d", F.date_from_unix_date(F.floor((F.col("t") + zone_seconds) / SECONDS_PER_DAY).cast("int")))
-    f = f.withColumn("prev_d", F.lag("d").over(by_line))
-    kept = f.where(F.col("d").isNotNull() & ~F.col("d").eqNullSafe(F.col("prev_d")))
     close = to_decimal(field(arr, 2))
     kept = kept.where(~close.eqNullSafe(F.lit(0)))
-    name = F.regexp_extract("file_name", r"^([^.]+)\.(.+)\.range\.out$", 0)
-    return kept.select(
-        F.regexp_extract("file_name", r"^([^.]+)\.(.+)\.range\.out$", 1).alias("market"),
-        F.regexp_extract("file_name", r"^([^.]+)\.(.+)\.range\.out$", 2).alias("code"),
+    pattern = r"^([^.]+)\.(.+)\.range\.out$"
+    return kept.where(F.col("file_name").rlike(pattern)).select(
+        F.regexp_extract("file_name", pattern, 1).alias("market"),
+        F.regexp_extract("file_name", pattern, 2).alias("code"),
         F.col("d").alias("trade_date"),
         to_decimal(field(arr, 5)).alias("open"),
         to_decimal(field(arr, 3)).alias("high"),
@@ -242,7 +249,7 @@ def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SEC
         close.alias("nav"),
         to_long(field(arr, 6)).alias("volume"),
         close.alias("adjclose"),
-    ).where(name != "").select(*BAR_COLUMNS)
+    ).select(*BAR_COLUMNS)
 
 
 # File name patterns of the daily files and the date format inside them.
