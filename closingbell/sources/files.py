@@ -13,29 +13,60 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "path string, member string, line_no int, line string"
 
 
-def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
+FEED_LINE_SCHEMA = "line_id bigint, feed string, file_name string, line_no int, line string, received_at timestamp_ntz"
+
+
+def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str, encoding: str = "utf-8") -> DataFrame:
     """Lines of whole text files with their file name and 1-based line number.
 
     Each file is read as one value and split on line ends inside its task,
     so line numbers are exact; files are the unit of parallelism, as vendor
-    files are small and many.  A trailing carriage return is kept.
+    files are small and many.  A trailing carriage return is kept.  UTF-8
+    files are read by the text source; files in another encoding (such as
+    ``windows-1252`` listings) are read as bytes and decoded per file.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("received_at"), "value"
-    )
-    lines = files.select(
-        "path", "received_at", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line")
-    )
+    if encoding.lower().replace("_", "-") in ("utf-8", "utf8"):
+        files = spark.read.text(paths, wholetext=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            "value",
+        )
+        lines = files.select(
+            "path", "received_at",
+            F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line"),
+        ).select("path", "received_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    else:
+        raw = spark.read.format("binaryFile").load(paths).select(
+            "path", F.col("modificationTime").alias("received_at"), "content"
+        )
+        lines = raw.mapInPandas(
+            lambda it: _decode(it, encoding), "path string, received_at timestamp, line_no int, line string"
+        )
     return lines.select(
-        F.xxhash64("path", "pos").alias("line_id"),
+        F.xxhash64("path", "line_no").alias("line_id"),
         F.lit(feed).alias("feed"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "line_no",
         "line",
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
     )
 
 
+def _decode(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = {"path": [], "received_at": [], "line_no": [], "line": []}
+        for path, when, content in zip(batch["path"], batch["received_at"], batch["content"]):
+            lines = bytes(content).decode(encoding, errors="replace").split("\n")
+            if lines and lines[-1] == "":
+                lines.pop()
+            for n, line in enumerate(lines, start=1):
+                out["path"].append(path)
+                out["received_at"].append(when)
+                out["line_no"].append(n)
+                out["line"].append(line)
+        yield pd.DataFrame(out, columns=["path", "received_at", "line_no", "line"]).astype({"line_no": "int32"})
+
+
 def _expand(batches: Iterator[pd.DataFrame], member_prefix: str | None) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = {"path": [], "member": [], "line_no": [], "line": []}

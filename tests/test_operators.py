@@ -220,3 +220,15 @@ def test_raw_vendor_files_become_numbered_lines(spark, tmp_path):
     assert [g[1] for g in got] == [1, 2, 1, 2]
     parsed = sorted((r["trade_date"].day, r["nav"]) for r in feeds.parse_index_feed(lines).rows.collect())
     assert parsed == [(4, Decimal("101.5")), (5, Decimal("102"))]
+
+
+def test_windows_1252_listing_is_decoded_then_transliterated(spark, tmp_path):
+    from closingbell.sources.files import read_feed_files
+
+    # Made-up listing line in the Windows-1252 encoding.
+    (tmp_path / "nse_equity_list.csv").write_bytes("AAA,Café Ltd’s,EQ,x,x,x,INE000A00001\n".encode("cp1252"))
+    lines = read_feed_files(spark, str(tmp_path), "nse_listing", encoding="windows-1252")
+    row = one(listings.parse_nse_equity_listing(lines))
+    assert row["name"] == "Café Ltd’s"
+    ascii_name = one(spark.range(1).select(listings.transliterate(F.lit(row["name"])).alias("a")))["a"]
+    assert ascii_name == "Cafe Ltd's"
