@@ -81,3 +81,19 @@ def test_upsert_bulk_loads_a_market_the_store_lacks(spark):
                 + os.path.join(data, "price_history.parquet") + "') WHERE market <> 'mf'")
     assert_same(archive.read_archive(spark, f"{root}/bars").drop("year"), con, UPSERT_BARS_SQL)
     assert spark.read.parquet(f"{root}/quarantine").where(F.col("nav").isNotNull()).count() == 0
+
+
+def test_canonical_export_is_sorted_across_files(spark):
+    from closingbell.sinks.text import export_csv
+
+    data = os.path.join(data_root(), "sf0.01")
+    path = scratch_path(spark, "export-sorted")
+    export_csv(spark.read.parquet(os.path.join(data, "price_history.parquet")), path)
+    local = path.replace("file:", "")
+    lines = []
+    for name in sorted(n for n in os.listdir(local) if n.startswith("part-")):
+        with open(os.path.join(local, name)) as fh:
+            lines += fh.read().splitlines()
+    keys = [(f[0], f[1], f[2]) for f in (line.split(",") for line in lines)]
+    assert len(lines) == spark.read.parquet(os.path.join(data, "price_history.parquet")).count()
+    assert keys == sorted(keys)
