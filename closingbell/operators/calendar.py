@@ -176,7 +176,8 @@ def expected_daily_files(
     )
     daily = (
         equity.where(~F.col("long_span"))
-        .join(F.broadcast(days), (F.col("trade_date") >= F.col("from_date")) & (F.col("trade_date") <= as_of_col))
+        .select("market", F.explode(F.sequence("from_date", as_of_col)).alias("trade_date"))
+        .join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi")
         .select("market", F.col("trade_date").alias("file_date"), F.lit(None).cast("string").alias("code"))
     )
     per_code = (

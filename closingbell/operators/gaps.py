@@ -30,8 +30,9 @@ def expected_grid(increment: DataFrame, days: DataFrame, skip_markets=("idx",))
         F.broadcast(days.select("trade_date")), "trade_date", "left_semi"
     )
     ranges = inc.groupBy("market").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
+    spans = ranges.select("market", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
     per_market = (
-        ranges.join(F.broadcast(days), (F.col("trade_date") >= F.col("lo")) & (F.col("trade_date") <= F.col("hi")))
+        spans.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi")
         .groupBy("market")
         .agg(F.array_sort(F.collect_list("trade_date")).alias("days"))
     )
