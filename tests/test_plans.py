@@ -15,9 +15,11 @@ from closingbell.sinks import archive
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PAIRWISE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 JOBS = [
-    bars.history_with_fills, bars.latest_delivery_per_key, calendar.trading_calendar, calendar.resume_dates,
+    bars.history_with_fills, bars.latest_delivery_per_key, bars.expected_grid, bars.find_gaps,
+    calendar.trading_calendar, calendar.resume_dates, calendar.expected_daily_files, calendar.missing_files,
     cleaning.repair_scale_jumps, cleaning.removal_audit, feeds.parse_offset_feed, feeds.keep_known_fund_codes,
     instruments.merge_bse_instruments, instruments.tag_fno_instruments, portfolio.resolve_trade_code,
     portfolio.fifo_lot_returns,
@@ -25,9 +27,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_in_the_plan(spark, job):
+def test_no_python_or_pairwise_joins_in_the_plan(spark, job):
     plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert not [n for n in PYTHON_NODES if n in plan]
+    assert not [n for n in PYTHON_NODES + PAIRWISE_NODES if n in plan]
 
 
 def _files(path):
