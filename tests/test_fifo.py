@@ -124,3 +124,42 @@ def test_small_blocks_give_the_same_pairs(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert many == queue_fifo([r.asDict() for r in book.collect()])[0]
+
+
+def random_book(seed: int, keys: int = 120):
+    """Made-up trade rows: many small keys plus one hot key, with the awkward cases mixed in."""
+    import random
+
+    rng = random.Random(seed)
+    rows, txn = [], 0
+    for k in range(keys + 1):
+        hot = k == keys
+        n = 1500 if hot else rng.randint(1, 25)
+        for _ in range(n):
+            txn += rng.randint(1, 3)
+            action = "Sell" if rng.random() < 0.45 else "Buy"
+            qty = Decimal(rng.choice([0, 1, 2, 5, 10])) if rng.random() < 0.8 else Decimal(str(round(rng.uniform(0, 7), 4)))
+            price = Decimal(0) if rng.random() < 0.03 else Decimal(str(round(rng.uniform(1, 500), 2)))
+            day = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 40 if not hot else 200))
+            rows.append((txn, 1 if hot else k % 7, f"C{k}", action, qty, price, day))
+    rng.shuffle(rows)
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_books_match_queue_simulation(spark, seed):
+    rows = random_book(seed)
+    book = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        got = match_lots_fifo(book)
+        pairs = sorted((r["sell_txn_id"], r["buy_txn_id"], float(r["qty"])) for r in got.matches.collect())
+        uncovered = {r["sell_txn_id"]: float(r["uncovered_qty"]) for r in got.sales.collect() if r["uncovered_qty"] > 0}
+        still_open = {r["buy_txn_id"]: float(r["open_qty"]) for r in open_lots(book).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    names = ["txn_id", "account_id", "code", "action", "qty", "price", "trade_date"]
+    want_pairs, want_uncovered, want_open = queue_fifo([dict(zip(names, r)) for r in rows])
+    assert pairs == want_pairs
+    assert uncovered == want_uncovered
+    assert still_open == want_open
