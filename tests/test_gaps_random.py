@@ -18,16 +18,17 @@ START = dt.date(2024, 1, 1)
 def random_case(seed: int):
     rng = random.Random(seed)
     days = sorted({START + dt.timedelta(days=d) for d in range(120) if rng.random() < 0.7})
+    split = len(days) * 3 // 4
     store, inc = {}, {}
     for market in ("nse", "mf"):
         for n in range(25):
             code = f"{market}{n}"
-            history = [d for d in days[:90] if rng.random() < rng.choice([0.1, 0.5, 0.95])]
+            history = [d for d in days[:split] if rng.random() < rng.choice([0.1, 0.5, 0.95])]
             if rng.random() < 0.2:
                 history = history[:3]  # idle for a long time before the increment
             for d in history:
                 store[(market, code, d)] = Decimal(rng.randint(1, 999))
-            for d in days[90:]:
+            for d in days[split:]:
                 if rng.random() < 0.6:
                     inc[(market, code, d)] = Decimal(rng.randint(1, 999))
     return days, store, inc
