@@ -69,27 +69,31 @@ def write_yearly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_store(spark: SparkSession, store_path: str, increment: DataFrame, quarantine_path: str) -> None:
     """Load job: bulk-load markets the store lacks, upsert the others.
 
+    The store is partitioned by market, year and month.
+
     Deliveries without a NAV are quarantined, then the newest delivery per
     key overwrites all six measures of the stored bar, NULLs included.
     """
     increment.where(F.col("nav").isNull()).write.mode("append").parquet(quarantine_path)
     latest = latest_per_key(increment.where(F.col("nav").isNotNull()), columns=BAR_COLUMNS[3:]).select(*BAR_COLUMNS)
+    store = archive.MONTHLY
     if not archive.archive_exists(spark, store_path):
-        archive.write_archive(latest, store_path)
+        archive.write_archive(latest, store_path, parts=store)
         return
     # At most one row per market, collected before the store's files change.
-    present = [r["market"] for r in cal.market_has_rows(spark, archive.read_archive(spark, store_path)).where("has_rows").collect()]
+    stored = archive.read_archive(spark, store_path, parts=store)
+    present = [r["market"] for r in cal.market_has_rows(spark, stored).where("has_rows").collect()]
     has_rows = F.col("market").isin(*present) if present else F.lit(False)
-    archive.write_archive(latest.where(~has_rows), store_path, mode="append")
-    archive.merge_into_archive(spark, store_path, latest.where(has_rows))
+    archive.write_archive(latest.where(~has_rows), store_path, mode="append", parts=store)
+    archive.merge_into_archive(spark, store_path, latest.where(has_rows), parts=store)
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars after upserting the newest non-NULL deliveries."""
     root = scratch_path(spark, "store")
-    archive.write_archive(inputs.price_history(spark, data_dir), f"{root}/bars")
+    archive.write_archive(inputs.price_history(spark, data_dir), f"{root}/bars", parts=archive.MONTHLY)
     upsert_store(spark, f"{root}/bars", inputs.quotes(spark, data_dir), f"{root}/quarantine")
-    return archive.read_archive(spark, f"{root}/bars").select(*BAR_COLUMNS)
+    return archive.read_archive(spark, f"{root}/bars", parts=archive.MONTHLY).select(*BAR_COLUMNS)
 
 
 def expected_grid(spark: SparkSession, data_dir: str) -> DataFrame:

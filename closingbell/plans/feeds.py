@@ -113,11 +113,13 @@ FLAGGED_COLUMNS = BAR_COLUMNS + ["is_filled"]
 
 def seed_store(bars: DataFrame, path: str) -> None:
     """Start a bar store from existing bars, none of them filled."""
-    archive.write_archive(bars.select(*BAR_COLUMNS, F.lit(False).alias("is_filled")), path, columns=FLAGGED_COLUMNS)
+    archive.write_archive(
+        bars.select(*BAR_COLUMNS, F.lit(False).alias("is_filled")), path, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY
+    )
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return archive.read_archive(spark, path, FLAGGED_COLUMNS).select(*FLAGGED_COLUMNS)
+    return archive.read_archive(spark, path, FLAGGED_COLUMNS, archive.MONTHLY).select(*FLAGGED_COLUMNS)
 
 
 def run_daily_batch(
@@ -151,7 +153,7 @@ def run_daily_batch(
     )
     archive.merge_into_archive(spark, f"{root}/raw", increment)
     archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS)
-    archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS)
+    archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY)
     return read_store(spark, f"{root}/store")
 
 

@@ -38,7 +38,7 @@ def seed_store(bars: DataFrame, store_path: str) -> None:
     """Start a store from existing bars, which rank below every delivery."""
     seeded = bars.select(*BAR_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("received_at"),
                          F.lit(None).cast("string").alias("file_name"))
-    archive.write_archive(seeded, store_path, columns=STORE_COLUMNS)
+    archive.write_archive(seeded, store_path, columns=STORE_COLUMNS, parts=archive.MONTHLY)
 
 
 def apply_deliveries(batch: DataFrame, batch_id: int, store_path: str, quarantine_path: str) -> None:
@@ -49,7 +49,9 @@ def apply_deliveries(batch: DataFrame, batch_id: int, store_path: str, quarantin
         batch.where(F.col("nav").isNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         delivered = batch.where(F.col("nav").isNotNull()).select(*STORE_COLUMNS)
         latest = latest_per_key(delivered, key=BAR_KEY, order=ORDER, columns=STORE_COLUMNS[3:]).select(*STORE_COLUMNS)
-        archive.merge_into_archive(spark, store_path, latest, columns=STORE_COLUMNS, combine=newest)
+        archive.merge_into_archive(
+            spark, store_path, latest, columns=STORE_COLUMNS, combine=newest, parts=archive.MONTHLY
+        )
     finally:
         batch.unpersist()
 
@@ -78,4 +80,4 @@ def start_revision_stream(
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return archive.read_archive(spark, store_path, STORE_COLUMNS).select(*BAR_COLUMNS)
+    return archive.read_archive(spark, store_path, STORE_COLUMNS, archive.MONTHLY).select(*BAR_COLUMNS)

@@ -42,11 +42,12 @@ def _files(path):
     return out
 
 
-def test_merge_rewrites_only_touched_partitions(spark):
+@pytest.mark.parametrize("parts", [archive.YEARLY, archive.MONTHLY], ids=["yearly", "monthly"])
+def test_merge_rewrites_only_touched_partitions(spark, parts):
     data = os.path.join(data_root(), "sf0.001")
     path = scratch_path(spark, "archive-law")
     store = spark.read.parquet(os.path.join(data, "price_history.parquet"))
-    archive.write_archive(store, path)
+    archive.write_archive(store, path, parts=parts)
     local = path.replace("file:", "")
     before = _files(local)
     # One revised fund bar of 2024 plus one new fund bar of 2024.
@@ -54,19 +55,22 @@ def test_merge_rewrites_only_touched_partitions(spark):
     revised = key.withColumn("nav", F.lit(Decimal("123.4567")).cast("decimal(12,4)"))
     new = key.withColumn("trade_date", F.lit(dt.date(2024, 12, 29))).withColumn("code", F.lit("NEWFUND"))
     increment = revised.unionByName(new)
-    archive.merge_into_archive(spark, path, increment)
+    folders = {"/".join(f"{p}={v}" for p, v in zip(parts, value)) + "/" for value in archive.touched_partitions(increment, parts)}
+    archive.merge_into_archive(spark, path, increment, parts=parts)
     after = _files(local)
-    touched = [p for p in before if "market=mf/year=2024" in p]
-    assert touched and all(p not in after for p in touched)
-    assert {p: m for p, m in before.items() if p not in touched} == {p: m for p, m in after.items() if "market=mf/year=2024" not in p}
-    merged = archive.read_archive(spark, path)
+    touched = [f for f in before if any(folder in f for folder in folders)]
+    assert touched and all(f not in after for f in touched)
+    untouched_before = {f: m for f, m in before.items() if f not in touched}
+    untouched_after = {f: m for f, m in after.items() if not any(folder in f for folder in folders)}
+    assert untouched_before == untouched_after
+    merged = archive.read_archive(spark, path, parts=parts)
     assert merged.count() == store.count() + 1
     row = merged.join(revised.select("market", "code", "trade_date"), ["market", "code", "trade_date"]).collect()[0]
     assert row["nav"] == Decimal("123.4567")
     # Applying the same increment again changes nothing.
     first_rows = sorted(map(tuple, merged.collect()), key=str)
-    archive.merge_into_archive(spark, path, increment)
-    assert sorted(map(tuple, archive.read_archive(spark, path).collect()), key=str) == first_rows
+    archive.merge_into_archive(spark, path, increment, parts=parts)
+    assert sorted(map(tuple, archive.read_archive(spark, path, parts=parts).collect()), key=str) == first_rows
 
 
 def test_upsert_bulk_loads_a_market_the_store_lacks(spark):
@@ -76,12 +80,12 @@ def test_upsert_bulk_loads_a_market_the_store_lacks(spark):
     data = os.path.join(data_root(), "sf0.01")
     root = scratch_path(spark, "bulk")
     history = spark.read.parquet(os.path.join(data, "price_history.parquet"))
-    archive.write_archive(history.where(F.col("market") != "mf"), f"{root}/bars")
+    archive.write_archive(history.where(F.col("market") != "mf"), f"{root}/bars", parts=archive.MONTHLY)
     upsert_store(spark, f"{root}/bars", spark.read.parquet(os.path.join(data, "quotes.parquet")), f"{root}/quarantine")
     con = duck(data)
     con.execute("CREATE OR REPLACE VIEW price_history AS SELECT * FROM read_parquet('"
                 + os.path.join(data, "price_history.parquet") + "') WHERE market <> 'mf'")
-    assert_same(archive.read_archive(spark, f"{root}/bars").drop("year"), con, UPSERT_BARS_SQL)
+    assert_same(archive.read_archive(spark, f"{root}/bars", parts=archive.MONTHLY).drop("year", "month"), con, UPSERT_BARS_SQL)
     assert spark.read.parquet(f"{root}/quarantine").where(F.col("nav").isNotNull()).count() == 0
 
 
