@@ -188,3 +188,34 @@ def open_lots(trades: DataFrame, keys: list[str] = ("account_id", "code")) -> Da
         .where(F.col("open_qty") > 0)
         .select(*keys, "buy_txn_id", "buy_date", "buy_price", "open_qty")
     )
+
+
+VALUE = "decimal(38,8)"
+
+
+def positions(trades: DataFrame, instruments: DataFrame, bars: DataFrame) -> DataFrame:
+    """Open positions per account and listed instrument, valued at the latest close.
+
+    Identifiers are resolved first (ISIN from the listings, then the listed
+    code for the trade's market), so one stock booked under broker, exchange
+    or cross-listed codes is one position.  Lots are matched first in, first
+    out per (account, market, code); the units left open give the position,
+    its cost, and its value at the instrument's latest stored close (a struct
+    ``max`` aggregate per instrument, combined on the map side).
+    """
+    keys = ["account_id", "market", "code"]
+    resolved = resolve_code(resolve_isin(trades, instruments), instruments)
+    lots = open_lots(resolved, keys)
+    held = lots.groupBy(*keys).agg(
+        F.sum("open_qty").cast(QUANTITY).alias("open_qty"),
+        F.sum((F.col("open_qty") * F.col("buy_price")).cast(VALUE)).cast(VALUE).alias("cost"),
+    )
+    latest = bars.groupBy("market", "code").agg(F.max(F.struct("trade_date", "nav")).alias("last"))
+    return held.join(latest, ["market", "code"], "left").select(
+        *keys,
+        "open_qty",
+        "cost",
+        F.col("last.trade_date").alias("close_date"),
+        F.col("last.nav").alias("close"),
+        (F.col("open_qty") * F.col("last.nav")).cast(VALUE).alias("value"),
+    )

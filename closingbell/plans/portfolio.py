@@ -84,6 +84,11 @@ def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.open_lots(_book(spark, data_dir))
 
 
+def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open positions per account and listed instrument, valued at the latest stored close."""
+    return pf.positions(_book(spark, data_dir), inputs.instrument_master(spark, data_dir), inputs.price_history(spark, data_dir))
+
+
 # DuckDB statements over the stored tables that state what each job returns.
 
 _TRADE_COLS = "txn_id, channel, market, code, isin, action, qty, price, trade_date"
@@ -163,38 +168,43 @@ SELECT txn_id, channel, market, code, isin, action, qty,
 FROM c
 """
 
-_FIFO_CTE = """
+def _fifo_cte(source: str = "trade_book", keys: tuple[str, ...] = ("account_id", "code")) -> str:
+    k = ", ".join(keys)
+    return f"""
 t AS (
-  SELECT account_id, code, txn_id, trade_date, qty, price, CASE WHEN action = 'Sell' THEN 1 ELSE 0 END AS is_sale
-  FROM trade_book WHERE qty IS NOT NULL AND qty <> 0 AND action IN ('Buy', 'Sell')
+  SELECT {k}, txn_id, trade_date, qty, price, CASE WHEN action = 'Sell' THEN 1 ELSE 0 END AS is_sale
+  FROM {source} WHERE qty IS NOT NULL AND qty <> 0 AND action IN ('Buy', 'Sell')
 ),
 cum AS (
   SELECT *, sum(CASE WHEN is_sale = 0 THEN qty ELSE 0 END) OVER w AS bought,
             sum(CASE WHEN is_sale = 1 THEN qty ELSE 0 END) OVER w AS sold
   FROM t
-  WINDOW w AS (PARTITION BY account_id, code ORDER BY trade_date, is_sale, txn_id
+  WINDOW w AS (PARTITION BY {k} ORDER BY trade_date, is_sale, txn_id
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 lots AS (
-  SELECT account_id, code, txn_id AS buy_txn_id, trade_date AS buy_date, price AS buy_price,
+  SELECT {k}, txn_id AS buy_txn_id, trade_date AS buy_date, price AS buy_price,
          bought - qty AS lo, bought AS hi
   FROM cum WHERE is_sale = 0
 ),
 slack AS (
-  SELECT *, min(bought - sold) OVER (PARTITION BY account_id, code ORDER BY trade_date, txn_id
+  SELECT *, min(bought - sold) OVER (PARTITION BY {k} ORDER BY trade_date, txn_id
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m,
-            min(bought - sold) OVER (PARTITION BY account_id, code ORDER BY trade_date, txn_id
+            min(bought - sold) OVER (PARTITION BY {k} ORDER BY trade_date, txn_id
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
   FROM cum WHERE is_sale = 1
 ),
 sales AS (
-  SELECT account_id, code, txn_id AS sell_txn_id, trade_date AS sell_date, price AS sell_price, qty AS sold_qty,
+  SELECT {k}, txn_id AS sell_txn_id, trade_date AS sell_date, price AS sell_price, qty AS sold_qty,
          sold - qty + least(0, coalesce(mb, 0)) AS used_lo, sold + least(0, m) AS used_hi,
          coalesce(mb < 0, false) AS after_oversell
   FROM slack
 )"""
 
 
+_FIFO_CTE = _fifo_cte()
+
+
 def _pairs(sales: str) -> str:
     return f"""
 SELECT s.account_id, s.code, s.sell_txn_id, l.buy_txn_id, s.sell_date, l.buy_date,
@@ -222,3 +232,26 @@ SELECT l.account_id, l.code, l.buy_txn_id, l.buy_date, l.buy_price,
 FROM lots l LEFT JOIN consumed c ON c.account_id = l.account_id AND c.code = l.code
 WHERE l.hi - greatest(l.lo, coalesce(c.consumed, 0)) > 0
 """
+
+POSITIONS_SQL = f"""WITH {_MASTER}, {_resolved('trade_book')},
+{_fifo_cte('c', ('account_id', 'market', 'code'))},
+consumed AS (SELECT account_id, market, code, max(used_hi) AS consumed FROM sales GROUP BY account_id, market, code),
+open_lots AS (
+  SELECT l.account_id, l.market, l.code, l.buy_price, l.hi - greatest(l.lo, coalesce(c.consumed, 0)) AS open_qty
+  FROM lots l LEFT JOIN consumed c ON c.account_id = l.account_id AND c.market = l.market AND c.code = l.code
+  WHERE l.hi - greatest(l.lo, coalesce(c.consumed, 0)) > 0
+),
+held AS (
+  SELECT account_id, market, code, CAST(sum(open_qty) AS DECIMAL(18, 4)) AS open_qty,
+         CAST(sum(CAST(open_qty * buy_price AS DECIMAL(38, 8))) AS DECIMAL(38, 8)) AS cost
+  FROM open_lots GROUP BY account_id, market, code
+),
+latest AS (
+  SELECT market, code, trade_date AS close_date, nav AS close FROM (
+    SELECT *, row_number() OVER (PARTITION BY market, code ORDER BY trade_date DESC) AS rn FROM price_history
+  ) WHERE rn = 1
+)
+SELECT h.account_id, h.market, h.code, h.open_qty, h.cost, l.close_date, l.close,
+       CAST(h.open_qty * l.close AS DECIMAL(38, 8)) AS value
+FROM held h LEFT JOIN latest l ON l.market = h.market AND l.code = h.code
+"""

@@ -74,6 +74,7 @@ CASES = [
     (portfolio.fifo_lot_returns_halt, portfolio.FIFO_LOT_RETURNS_HALT_SQL),
     (portfolio.fifo_uncovered_sales, portfolio.FIFO_UNCOVERED_SALES_SQL),
     (portfolio.open_lots, portfolio.OPEN_LOTS_SQL),
+    (portfolio.positions, portfolio.POSITIONS_SQL),
     (storage.export_canonical_csv, storage.EXPORT_CANONICAL_CSV_SQL),
     (storage.typed_canonical_scan, storage.TYPED_CANONICAL_SCAN_SQL),
 ]
