@@ -120,11 +120,11 @@ def curate_store(spark: SparkSession, data_dir: str, as_of: dt.date = FLAT_AS_OF
     root = scratch_path(spark, "curated")
     bars, days = _store(spark, data_dir)
     curated, bar_audit = curate_bars(bars, days)
-    curated.write.mode("overwrite").partitionBy("market").parquet(f"{root}/bars")
+    curated.write.partitionBy("market").parquet(f"{root}/bars")
     curated = spark.read.parquet(f"{root}/bars").select(*BAR_COLUMNS)
     master, master_audit = prune_master(inputs.instrument_master(spark, data_dir), curated, days, as_of)
-    bar_audit.unionByName(master_audit).write.mode("overwrite").parquet(f"{root}/audit")
-    master.write.mode("overwrite").parquet(f"{root}/instruments")
+    bar_audit.unionByName(master_audit).write.parquet(f"{root}/audit")
+    master.write.parquet(f"{root}/instruments")
     return spark.read.parquet(f"{root}/instruments")
 
 

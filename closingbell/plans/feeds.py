@@ -94,8 +94,8 @@ def normalise_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily normalise job: write the increment per market and the quarantine."""
     root = scratch_path(spark, "increment")
     rows, rejects = normalise(_lines(spark, data_dir), read_table(spark, data_dir, "listings"))
-    rejects.write.mode("overwrite").partitionBy("feed").parquet(f"{root}/rejects")
-    rows.write.mode("overwrite").partitionBy("market").parquet(f"{root}/bars")
+    rejects.write.partitionBy("feed").parquet(f"{root}/rejects")
+    rows.write.partitionBy("market").parquet(f"{root}/bars")
     return spark.read.parquet(f"{root}/bars").select(*BAR_COLUMNS)
 
 

@@ -32,12 +32,13 @@ def canonical_lines(bars: DataFrame) -> DataFrame:
 
 
 def export_csv(bars: DataFrame, path: str) -> None:
-    """Write canonical text sorted by market, code and date.
+    """Write canonical text sorted by market, code and date to a new folder.
 
     The global sort range-partitions the bars, so every output file is
-    sorted and the files follow one another in part order.
+    sorted and the files follow one another in part order.  An existing
+    folder is an error, never overwritten.
     """
-    canonical_lines(bars).orderBy("market", "code", "trade_date").select("line").write.mode("overwrite").text(path)
+    canonical_lines(bars).orderBy("market", "code", "trade_date").select("line").write.text(path)
 
 
 def read_canonical(spark: SparkSession, path: str, schema: StructType = BAR_SCHEMA, null_word: str = NULL_WORD) -> DataFrame:
