@@ -21,9 +21,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "closingbell", **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra ``conf`` entries win."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "closingbell", **conf: str) -> SparkSession:
+    """A session with the recommended settings; extra ``conf`` entries win.
+
+    ``master=None`` keeps the master given by the environment (spark-submit).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
