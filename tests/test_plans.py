@@ -103,3 +103,12 @@ def test_canonical_export_is_sorted_across_files(spark):
     keys = [(f[0], f[1], f[2]) for f in (line.split(",") for line in lines)]
     assert len(lines) == spark.read.parquet(os.path.join(data, "price_history.parquet")).count()
     assert keys == sorted(keys)
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from closingbell.__main__ import jobs, main
+
+    assert {"history_with_fills", "fifo_lot_returns", "daily_ingest_batch"} <= set(jobs())
+    out = str(tmp_path / "calendar")
+    main(["trading_calendar", os.path.join(data_root(), "sf0.001"), out, "--master", "local[2]"])
+    assert spark.read.parquet(out).where("seq = 1").count() == 1
