@@ -24,6 +24,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     registry = jobs()
     parser = argparse.ArgumentParser(prog="python -m closingbell", description=__doc__)
     parser.add_argument("job", choices=sorted(registry))

@@ -51,6 +51,7 @@ def is_number(c: Column) -> Column:
 
 
 def to_long(c: Column) -> Column:
+    """Integer of a field, NULL if it is not one."""
     return c.try_cast(T.LongType())
 
 

@@ -94,6 +94,7 @@ def date_bounds(bars: DataFrame) -> DataFrame:
 
 
 def markets_frame(spark: SparkSession, markets: Iterable[str] = MARKETS) -> DataFrame:
+    """One row per market."""
     return spark.createDataFrame([(m,) for m in markets], "market string")
 
 

@@ -146,10 +146,12 @@ def prune_by_name(instruments: DataFrame, text: str = "unclaimed") -> Split:
 
 
 def audit_bars(removed: DataFrame, reason: str) -> DataFrame:
+    """Audit rows for removed bars."""
     return removed.select(F.lit(reason).alias("reason"), "market", "code", "trade_date")
 
 
 def audit_instruments(removed: DataFrame, reason: str) -> DataFrame:
+    """Audit rows for removed instruments (no date)."""
     return removed.select(
         F.lit(reason).alias("reason"), "market", "code", F.lit(None).cast("date").alias("trade_date")
     )

@@ -97,6 +97,7 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells each delivered instrument should have: its market's trading days across the increment's range."""
     d = inputs.daily_inputs(spark, data_dir)
     return gap_ops.expected_grid(d.increment, d.days)
 
@@ -108,10 +109,12 @@ def _gaps(d: inputs.DailyInputs) -> DataFrame:
 
 
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells with no bar in the store or the increment."""
     return _gaps(inputs.daily_inputs(spark, data_dir))
 
 
 def bars_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history (store overlaid with the increment) of instruments that have a gap."""
     d = inputs.daily_inputs(spark, data_dir)
     return gap_ops.bars_with_gaps(d.bars, stage(_gaps(d), "gaps"))
 

@@ -19,6 +19,7 @@ STALE_DAYS = 10
 
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar (every day with its trading-day age) from stored and delivered index dates."""
     return cal.trading_calendar(inputs.trading_days(spark, data_dir))
 
 
@@ -49,6 +50,7 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_trading_days(spark: SparkSession, data_dir: str, n: int = STALE_DAYS) -> DataFrame:
+    """The latest ``n`` trading days with their age."""
     return cal.last_trading_days(inputs.trading_days(spark, data_dir), n)
 
 
@@ -59,14 +61,17 @@ def keep_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_increment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, the delivered dates that are trading days."""
     return cal.common_dates(inputs.quotes(spark, data_dir), inputs.trading_days(spark, data_dir))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last stored date and year per market."""
     return cal.date_bounds(inputs.price_history(spark, data_dir))
 
 
 def market_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the store holds bars of each market (bulk load or upsert)."""
     return cal.market_has_rows(spark, inputs.price_history(spark, data_dir))
 
 
@@ -84,10 +89,12 @@ def delivered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_dates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per market, the date from which the next run fetches files again."""
     return cal.resume_dates(spark, delivered_bars(spark, data_dir), as_of, LOOKBACK_DAYS)
 
 
 def expected_daily_files(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The daily files each market should deliver between its resume date and ``as_of``."""
     resume = resume_dates(spark, data_dir, as_of)
     return cal.expected_daily_files(
         resume, inputs.trading_days(spark, data_dir), inputs.instrument_master(spark, data_dir), as_of
@@ -97,6 +104,7 @@ def expected_daily_files(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 def expected_range_files(
     spark: SparkSession, data_dir: str, start: dt.date = dt.date(2023, 1, 2), end: dt.date = AS_OF
 ) -> DataFrame:
+    """Fund NAV range requests: every fund house with each half-year chunk of the span."""
     return cal.expected_range_files(read_table(spark, data_dir, "fund_houses"), start, end)
 
 

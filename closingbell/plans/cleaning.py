@@ -31,17 +31,20 @@ def drop_zero_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_scale_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund NAV jumps between adjacent trading days that signal a unit-scale error."""
     bars, days = _store(spark, data_dir)
     return q.detect_scale_jumps(bars, days)
 
 
 def repair_scale_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars without zero NAVs, fund NAVs divided after each detected jump."""
     bars, days = _store(spark, data_dir)
     kept = q.drop_zero_nav(bars).kept
     return q.repair_scale_jumps(kept, q.detect_scale_jumps(bars, days))
 
 
 def prune_zero_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master without non-fund instruments that never traded before the last four trading days."""
     bars, days = _store(spark, data_dir)
     return q.prune_zero_volume(inputs.instrument_master(spark, data_dir), bars, days).kept
 
@@ -52,18 +55,21 @@ def _with_audit(spark: SparkSession, split: q.Split, reason: str) -> DataFrame:
 
 
 def prune_stale_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master without instruments lacking a bar in the last ten trading days; removals audited."""
     bars, days = _store(spark, data_dir)
     split = q.prune_stale(inputs.instrument_master(spark, data_dir), bars, days)
     return _with_audit(spark, split, "stale")
 
 
 def prune_flat_price(spark: SparkSession, data_dir: str, as_of: dt.date = FLAT_AS_OF) -> DataFrame:
+    """The master without instruments whose NAV did not move over twelve calendar days; removals audited."""
     bars, _ = _store(spark, data_dir)
     split = q.prune_flat_price(inputs.instrument_master(spark, data_dir), bars, as_of)
     return _with_audit(spark, split, "flat_price")
 
 
 def prune_unclaimed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master without instruments named for unclaimed amounts; removals audited."""
     split = q.prune_by_name(inputs.instrument_master(spark, data_dir))
     return _with_audit(spark, split, "unclaimed")
 

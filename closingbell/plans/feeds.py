@@ -30,10 +30,12 @@ def _quarantined(spark: SparkSession, parsed: feeds.Parsed, path: str | None = N
 
 
 def parse_index_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily index files as bars; bad lines quarantined."""
     return _quarantined(spark, feeds.parse_index_feed(_lines(spark, data_dir)))
 
 
 def parse_fund_nav_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund NAV files as bars, valid records only; invalid ones quarantined."""
     return _quarantined(spark, feeds.parse_fund_nav_feed(_lines(spark, data_dir)))
 
 
@@ -43,14 +45,17 @@ def fund_nav_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_nse_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """nse daily files as bars for series EQ and BE; bad lines quarantined."""
     return _quarantined(spark, feeds.parse_nse_daily_feed(_lines(spark, data_dir)))
 
 
 def parse_bse_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """bse daily files as bars; lines that are not bars quarantined."""
     return _quarantined(spark, feeds.parse_bse_daily_feed(_lines(spark, data_dir)))
 
 
 def parse_offset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-instrument history files (epoch anchors plus day offsets) as bars."""
     return feeds.parse_offset_feed(_lines(spark, data_dir))
 
 
@@ -64,6 +69,7 @@ def open_ended_codes(listings: DataFrame) -> DataFrame:
 
 
 def keep_known(fund_bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Fund bars whose code is a listed open-ended scheme."""
     return fund_bars.join(open_ended_codes(listings), "code", "left_semi").select(*fund_bars.columns)
 
 
@@ -119,6 +125,7 @@ def seed_store(bars: DataFrame, path: str) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The bar store with its ``is_filled`` flag."""
     return archive.read_archive(spark, path, FLAGGED_COLUMNS, archive.MONTHLY).select(*FLAGGED_COLUMNS)
 
 

@@ -15,10 +15,12 @@ from closingbell.sources.tables import read_table
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars."""
     return read_table(spark, data_dir, "price_history")
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered bars, in arrival order."""
     return read_table(spark, data_dir, "quotes")
 
 

@@ -24,26 +24,32 @@ def _listings(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 
 def parse_fund_house_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund houses (id and name) from the saved download page."""
     return src.parse_fund_house_page(_lines(spark, data_dir))
 
 
 def parse_fund_scheme_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open-ended fund schemes as instruments."""
     return src.parse_fund_scheme_listing(_lines(spark, data_dir))
 
 
 def parse_nse_equity_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """nse listing rows of series EQ, BE and BZ as instruments."""
     return src.parse_nse_equity_listing(_lines(spark, data_dir))
 
 
 def parse_bse_scrip_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equity rows of the pipe-delimited bse scrip master as instruments."""
     return src.parse_bse_scrip_listing(_lines(spark, data_dir))
 
 
 def parse_bse_listof_scrips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bse list of scrips as instruments, text escapes undone."""
     return src.parse_bse_listof_scrips(_lines(spark, data_dir))
 
 
 def bse_daily_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instrument attributes from the latest bse daily file."""
     return src.bse_daily_instruments(_lines(spark, data_dir))
 
 
@@ -54,6 +60,7 @@ def transliterate_listing_names(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def prefer_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nse listing row per code, preferring EQ over BZ over BE."""
     return ins.prefer_series(_listings(spark, data_dir, "nse_equity"))
 
 
@@ -66,19 +73,23 @@ def _bse_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def merge_bse_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bse row per code from scrip master, daily file and list by priority."""
     return ins.merge_bse_instruments(*_bse_sources(spark, data_dir))
 
 
 def bse_code_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bse code found in any bse instrument source."""
     listings = read_table(spark, data_dir, "listings")
     return ins.code_union(*[listings.where(F.col("source") == s) for s in BSE_SOURCES])
 
 
 def tag_fno_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master with category FNO on nse codes that have listed derivatives."""
     return ins.tag_derivatives(inputs.instrument_master(spark, data_dir), read_table(spark, data_dir, "fno_codes"))
 
 
 def refreshed_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master upserted with fresh nse, bse and fund listings, then derivative tags."""
     incoming = (
         ins.prefer_series(_listings(spark, data_dir, "nse_equity"))
         .unionByName(ins.merge_bse_instruments(*_bse_sources(spark, data_dir)).select(*INSTRUMENT_COLUMNS))

@@ -21,14 +21,17 @@ def _book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_watchlist_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist trade file as typed trades."""
     return src.parse_watchlist_trades(_lines(spark, data_dir))
 
 
 def parse_icici_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first broker's trade file as typed trades."""
     return src.parse_icici_trades(_lines(spark, data_dir))
 
 
 def parse_upstox_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second broker's trade file as typed trades, bonus and blank rows dropped."""
     return src.parse_upstox_trades(_lines(spark, data_dir))
 
 
@@ -50,17 +53,20 @@ def consolidate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_trade_isin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades with missing ISINs filled from the bse, then nse, listing."""
     resolved = pf.resolve_isin(_book(spark, data_dir), inputs.instrument_master(spark, data_dir))
     return resolved.select("txn_id", "market", "code", "isin")
 
 
 def resolve_trade_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades with broker codes replaced by the listed code for their market and ISIN."""
     master = inputs.instrument_master(spark, data_dir)
     resolved = pf.resolve_code(pf.resolve_isin(_book(spark, data_dir), master), master)
     return resolved.select("txn_id", "market", "code", "isin")
 
 
 def default_zero_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade prices with zero replaced by the default price."""
     return pf.default_zero_price(_book(spark, data_dir)).select("txn_id", "price")
 
 

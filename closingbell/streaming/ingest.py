@@ -17,6 +17,7 @@ from closingbell.plans.feeds import run_daily_batch
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, listings: DataFrame, root: str) -> None:
+    """One micro-batch of raw lines through the daily batch."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run_daily_batch(batch.sparkSession, batch, listings, root, batch_id=batch_id)

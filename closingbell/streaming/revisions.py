@@ -80,4 +80,5 @@ def start_revision_stream(
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The revision store's bars."""
     return archive.read_archive(spark, store_path, STORE_COLUMNS, archive.MONTHLY).select(*BAR_COLUMNS)
