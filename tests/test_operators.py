@@ -232,3 +232,26 @@ def test_windows_1252_listing_is_decoded_then_transliterated(spark, tmp_path):
     assert row["name"] == "Café Ltd’s"
     ascii_name = one(spark.range(1).select(listings.transliterate(F.lit(row["name"])).alias("a")))["a"]
     assert ascii_name == "Cafe Ltd's"
+
+
+def test_expected_daily_files_switch_to_codes_past_the_span(spark):
+    resume = spark.createDataFrame(
+        [("idx", dt.date(2024, 12, 30)), ("nse", dt.date(2024, 1, 1)), ("bse", dt.date(2024, 12, 30)), ("mf", dt.date(2024, 12, 30))],
+        "market string, from_date date",
+    )
+    days = spark.createDataFrame([(dt.date(2024, 12, 30),), (dt.date(2024, 12, 31),), (dt.date(2025, 1, 2),)], "trade_date date")
+    schema = ", ".join(f"{c} string" for c in INSTRUMENT_COLUMNS)
+    master = spark.createDataFrame([("nse", "AAA", "A", "I1", "EQ", None), ("nse", "BBB", "B", "I2", "EQ", None),
+                                    ("bse", "500001", "C", "I3", "A", None)], schema)
+    got = sorted((r["market"], r["file_date"], r["code"]) for r in
+                 cal.expected_daily_files(resume, days, master, dt.date(2025, 1, 2)).collect())
+    assert got == sorted([
+        ("idx", dt.date(2024, 12, 30), None), ("idx", dt.date(2024, 12, 31), None),
+        ("idx", dt.date(2025, 1, 1), None), ("idx", dt.date(2025, 1, 2), None),
+        ("bse", dt.date(2024, 12, 30), None), ("bse", dt.date(2024, 12, 31), None), ("bse", dt.date(2025, 1, 2), None),
+        ("nse", None, "AAA"), ("nse", None, "BBB"),
+    ], key=str)
+    # Exactly 183 days is still one file per trading day.
+    resume183 = spark.createDataFrame([("bse", dt.date(2025, 1, 2) - dt.timedelta(days=183))], "market string, from_date date")
+    rows = cal.expected_daily_files(resume183, days, master, dt.date(2025, 1, 2)).collect()
+    assert rows and all(r["code"] is None for r in rows)
