@@ -255,3 +255,16 @@ def test_expected_daily_files_switch_to_codes_past_the_span(spark):
     resume183 = spark.createDataFrame([("bse", dt.date(2025, 1, 2) - dt.timedelta(days=183))], "market string, from_date date")
     rows = cal.expected_daily_files(resume183, days, master, dt.date(2025, 1, 2)).collect()
     assert rows and all(r["code"] is None for r in rows)
+
+
+def test_resume_dates_fall_back_by_year_then_to_history_start(spark):
+    b = bars_df(spark, [
+        ("idx", "I", dt.date(2025, 1, 2), None, Decimal(1), Decimal(1), Decimal(1), 1, Decimal(1)),
+        ("nse", "A", dt.date(2024, 12, 20), None, Decimal(1), Decimal(1), Decimal(1), 1, Decimal(1)),
+        ("bse", "B", dt.date(2022, 5, 5), None, Decimal(1), Decimal(1), Decimal(1), 1, Decimal(1)),
+    ])
+    got = {r["market"]: r["from_date"] for r in cal.resume_dates(spark, b, dt.date(2025, 1, 2)).collect()}
+    assert got == {"idx": dt.date(2024, 12, 30), "nse": dt.date(2024, 12, 17),
+                   "bse": dt.date(2014, 1, 1), "mf": dt.date(2014, 1, 1)}
+    has = {r["market"]: r["has_rows"] for r in cal.market_has_rows(spark, b).collect()}
+    assert has == {"idx": True, "nse": True, "bse": True, "mf": False}
