@@ -112,3 +112,24 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "calendar")
     main(["trading_calendar", os.path.join(data_root(), "sf0.001"), out, "--master", "local[2]"])
     assert spark.read.parquet(out).where("seq = 1").count() == 1
+
+
+def test_newest_delivery_ignores_input_order_and_partitioning(spark):
+    from closingbell.operators.deliveries import latest_per_key
+
+    quotes = spark.read.parquet(os.path.join(data_root(), "odd", "quotes.parquet"))
+    shuffled = quotes.repartition(13).orderBy(F.rand(7))
+    one = sorted(map(tuple, latest_per_key(quotes).collect()), key=str)
+    two = sorted(map(tuple, latest_per_key(shuffled).collect()), key=str)
+    assert one == two
+
+
+def test_filled_history_keys_are_unique_and_real_bars_unchanged(spark):
+    data = os.path.join(data_root(), "sf0.01")
+    history = bars.history_with_fills(spark, data)
+    assert history.groupBy("market", "code", "trade_date").count().where("count > 1").count() == 0
+    stored = spark.read.parquet(os.path.join(data, "price_history.parquet"))
+    real = history.where(~F.col("is_filled")).drop("is_filled")
+    # Every stored bar is still there unless a delivery replaced its key.
+    missing = stored.join(real, ["market", "code", "trade_date"], "left_anti")
+    assert missing.count() == 0
