@@ -82,21 +82,28 @@ def find_passages(index: DataFrame, wanted: DataFrame, slack: int = 0) -> DataFr
         .where(F.size("terms") == F.col("n_terms"))
     )
     known = stage(known, "passages")
-    rarest = known.select("passage_id", F.col("terms")[0]["offset"].alias("offset"), F.col("terms")[0]["term_id"].alias("term_id"))
+
+    def place(term):
+        return known.select("passage_id", term["offset"].alias("offset"), term["term_id"].alias("term_id"))
+
+    def meet(starts: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
+        """``starts`` with each of ``terms`` that stands where its passage needs it."""
+        due = starts.join(terms, "passage_id").withColumn("position", F.col("start") + F.col("offset"))
+        if slack:
+            due = due.withColumn("position", F.explode(F.sequence(F.col("position") - slack, F.col("position") + slack)))
+        return due.join(postings, ["doc_id", "position", "term_id"])
+
+    rarest = place(F.col("terms")[0])
     starts = postings.join(rarest, "term_id").select("doc_id", "passage_id", (F.col("position") - F.col("offset")).alias("start"))
-    if slack == 0:
-        starts = starts.where("start >= 0")
-    others = known.select("passage_id", "n_terms", F.explode("terms").alias("t")).select(
-        "passage_id", "n_terms", F.col("t.offset").alias("offset"), F.col("t.term_id").alias("term_id")
-    )
-    due = starts.join(others, "passage_id").withColumn("position", F.col("start") + F.col("offset"))
-    if slack:
-        due = due.withColumn("position", F.explode(F.sequence(F.col("position") - slack, F.col("position") + slack)))
-    seen = F.bit_or(F.expr("shiftleft(1L, offset)"))
+    # Most starts fail at the next rarest term, whose postings are few; a single term is met again by itself.
+    second = place(F.element_at("terms", F.least(F.size("terms"), F.lit(2))))
+    listed = postings.join(second.select("term_id").distinct(), "term_id", "left_semi")
+    starts = meet(starts, second, listed).select("doc_id", "passage_id", "start").distinct()
+    every = known.select("passage_id", "n_terms", F.explode("terms").alias("t")).select("passage_id", "n_terms", "t.offset", "t.term_id")
     return (
-        due.join(postings, ["doc_id", "position", "term_id"])
+        meet(starts, every, postings)
         .groupBy("doc_id", "passage_id", "start", "n_terms")
-        .agg(seen.alias("seen"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("seen"))
         .where("seen = shiftleft(1L, n_terms) - 1")
         .select("doc_id", "passage_id", "start")
     )
