@@ -102,22 +102,22 @@ def learn_domains(documents: DataFrame, labels: DataFrame) -> Classifier:
 
     rows = sample.mapInArrow(described, "domain int, row array<float>").toPandas()
     width = len(terms) + LOOKS
-    x = np.stack(rows["row"].to_list()) if len(rows) else np.zeros((0, width))
-    centre, spread = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(width), np.ones(width))
-    x = np.hstack([(x - centre) / spread, np.ones((len(x), 1))])
-    y = np.eye(len(DOMAINS))[rows["domain"].to_numpy(int)]
+    x = np.stack(rows["row"].to_list()) if len(rows) else np.zeros((0, width), np.float32)
+    centre, spread = (x.mean(0), x.std(0) + np.float32(1e-3)) if len(x) else (np.zeros(width), np.ones(width))
+    x = np.hstack([(x - centre) / spread, np.ones((len(x), 1), x.dtype)])
+    y = np.eye(len(DOMAINS), dtype=x.dtype)[rows["domain"].to_numpy(int)]
     return Classifier(terms, centre, spread, _softmax_regression(x, y))
 
 
 def _softmax_regression(x: np.ndarray, y: np.ndarray, rounds: int = 400, decay: float = 1e-3) -> np.ndarray:
     """Weights by accelerated gradient descent; without rows all domains are equally likely."""
-    weights = ahead = np.zeros((x.shape[1], y.shape[1]))
+    weights = ahead = np.zeros((x.shape[1], y.shape[1]), x.dtype)
     if not len(x):
         return weights
-    step = 1 / (0.5 * np.linalg.norm(x.T @ x / len(x), 2) + decay)
+    step = x.dtype.type(1 / (0.5 * np.linalg.norm(x.T @ x / len(x), 2) + decay))
     for turn in range(rounds):
         new = ahead - step * (x.T @ (_softmax(x @ ahead) - y) / len(x) + decay * ahead)
-        ahead = new + turn / (turn + 3) * (new - weights)
+        ahead = new + x.dtype.type(turn / (turn + 3)) * (new - weights)
         weights = new
     return weights
 
