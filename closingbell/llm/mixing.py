@@ -21,7 +21,7 @@ from closingbell.sinks.staging import stage
 
 DOMAINS = ("clean", "poor", "toxic")
 TARGETS = {"clean": 0.94, "poor": 0.05, "toxic": 0.01}
-SAMPLE = 20_000  # labelled documents the classifier learns from, on average at most
+SAMPLE = 10_000  # labelled documents the classifier learns from, on average at most
 TERMS = 300  # words whose presence the classifier looks at
 STEPS = 25
 WORD = re.compile(rb"[a-z\x80-\xff]+")
