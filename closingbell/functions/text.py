@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closingbell.schemas import PRICE
+from closingbell.schemas import EXACT, PRICE
 
 
 def fields(line: Column | str, sep: str) -> Column:
@@ -25,11 +25,12 @@ def field(arr: Column, n: int) -> Column:
 def csv_fields(line: Column | str, n_fields: int, sep: str = ",") -> Column:
     """Quote-aware split into a struct ``f1..fN`` of strings.
 
-    Double quotes group a field and are removed; empty fields are NULL.
+    Double quotes group a field and are removed; a doubled quote inside them
+    is a quote.  Empty fields are NULL.
     """
     col = F.col(line) if isinstance(line, str) else line
     schema = ", ".join(f"f{i} STRING" for i in range(1, n_fields + 1))
-    return F.from_csv(col, schema, {"sep": sep, "quote": '"', "mode": "PERMISSIVE"})
+    return F.from_csv(col, schema, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
 
 
 def blank_to_null(c: Column, *sentinels: str) -> Column:
@@ -47,7 +48,7 @@ def to_decimal(c: Column, dtype: T.DecimalType = PRICE) -> Column:
 
 def is_number(c: Column) -> Column:
     """True when the field parses as a decimal number."""
-    return c.try_cast(T.DecimalType(38, 10)).isNotNull()
+    return c.try_cast(EXACT).isNotNull()
 
 
 def to_long(c: Column) -> Column:

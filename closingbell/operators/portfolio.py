@@ -116,6 +116,21 @@ def _sales_positions(trades: DataFrame, keys: list[str]) -> tuple[DataFrame, Dat
     return lots, sales
 
 
+def sale_coverage(trades: DataFrame, keys: list[str] = ("account_id", "code")) -> DataFrame:
+    """Per sale its sold units and those that no earlier lot could cover; lots are not matched for this."""
+    return _coverage(_sales_positions(trades, list(keys))[1], list(keys))
+
+
+def _coverage(sales: DataFrame, keys: list[str]) -> DataFrame:
+    return sales.select(
+        *keys,
+        "sell_txn_id",
+        "sell_date",
+        F.col("sold_qty").cast(QUANTITY).alias("sold_qty"),
+        (F.col("sold_qty") - (F.col("used_hi") - F.col("used_lo"))).cast(QUANTITY).alias("uncovered_qty"),
+    )
+
+
 def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"), halt: bool = False) -> LotMatches:
     """Match each sale to the oldest lots bought on or before its date.
 
@@ -160,14 +175,7 @@ def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"),
     matches = matched.withColumn("qty", qty.cast(QUANTITY)).where(F.col("qty") > 0).select(
         *keys, "sell_txn_id", "buy_txn_id", "sell_date", "buy_date", "qty", ret.alias("return_pct")
     )
-    report = sales.select(
-        *keys,
-        "sell_txn_id",
-        "sell_date",
-        F.col("sold_qty").cast(QUANTITY).alias("sold_qty"),
-        (F.col("sold_qty") - (F.col("used_hi") - F.col("used_lo"))).cast(QUANTITY).alias("uncovered_qty"),
-    )
-    return LotMatches(matches, report)
+    return LotMatches(matches, _coverage(sales, keys))
 
 
 def open_lots(trades: DataFrame, keys: list[str] = ("account_id", "code")) -> DataFrame:

@@ -87,8 +87,10 @@ def repair_scale_jumps(bars: DataFrame, jumps: DataFrame) -> DataFrame:
     )
     both = rows.unionByName(events, allowMissingColumns=True).withColumn("shift", F.sum("power").over(w))
     divisor = F.pow(F.lit(10), F.col("shift")).try_cast("decimal(20,0)")
-    repaired = F.when(F.col("shift") == 0, F.col("nav")).otherwise(
-        F.round(F.col("nav") / divisor, 4).try_cast("decimal(12,4)")
+    repaired = (
+        F.when(F.col("shift") == 0, F.col("nav"))
+        .when(F.col("nav").isNotNull() & (F.col("shift") > 12), F.lit(0).cast("decimal(12,4)"))  # any price rounds to 0
+        .otherwise(F.round(F.col("nav") / divisor, 4).try_cast("decimal(12,4)"))
     )
     fixed = both.where(F.col("kind") == 0).withColumn("nav", repaired).select(*BAR_COLUMNS)
     return fixed.unionByName(untouched.select(*BAR_COLUMNS))

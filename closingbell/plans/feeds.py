@@ -11,7 +11,7 @@ from closingbell.operators import calendar as cal
 from closingbell.operators import gaps as gap_ops
 from closingbell.operators.deliveries import latest_per_key, overlay
 from closingbell.plans import inputs
-from closingbell.schemas import BAR_COLUMNS
+from closingbell.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
 from closingbell.sinks.staging import stage
@@ -79,21 +79,31 @@ def keep_known_fund_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_known(parsed, read_table(spark, data_dir, "listings"))
 
 
-def normalise(lines: DataFrame, listings: DataFrame, provenance: bool = False) -> tuple[DataFrame, DataFrame]:
-    """All received bar files as one increment, plus every quarantined line.
-
-    The index feed goes first: its dates are the trading days that fund
-    bars must fall on.
-    """
+def parse_bar_files(lines: DataFrame, listings: DataFrame, provenance: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Bars of all received files, funds on any day, plus every quarantined line."""
     idx = feeds.parse_index_feed(lines, provenance=provenance)
-    days = cal.index_dates(idx.rows)
     nse = feeds.parse_nse_daily_feed(lines, provenance=provenance)
     bse = feeds.parse_bse_daily_feed(lines, provenance=provenance)
     mf = feeds.parse_fund_nav_feed(lines, provenance=provenance)
-    funds = cal.keep_trading_days(keep_known(mf.rows, listings), days)
-    rows = idx.rows.unionByName(nse.rows).unionByName(bse.rows).unionByName(funds)
+    rows = idx.rows.unionByName(nse.rows).unionByName(bse.rows).unionByName(keep_known(mf.rows, listings))
     rejects = idx.rejects.unionByName(nse.rejects).unionByName(bse.rejects).unionByName(mf.rejects)
-    return (rows if provenance else rows.distinct()), rejects
+    return rows, rejects
+
+
+def funds_on_index_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """``rows`` without the fund bars of days for which no index file came."""
+    fund = F.col("market") == "mf"
+    return rows.where(~fund).unionByName(cal.keep_trading_days(rows.where(fund), days))
+
+
+def normalise(lines: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All received bar files as one increment, plus every quarantined line.
+
+    The dates of the index feed are the trading days that fund bars must
+    fall on.
+    """
+    rows, rejects = parse_bar_files(lines, listings)
+    return funds_on_index_days(rows, cal.index_dates(rows)).distinct(), rejects
 
 
 def normalise_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +115,37 @@ def normalise_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/bars").select(*BAR_COLUMNS)
 
 
+STAMPED_COLUMNS = BAR_COLUMNS + feeds.PROVENANCE
+
+
 def latest_lines(rows: DataFrame) -> DataFrame:
-    """One bar per key: the one from the newest line (received_at, file_name, line_no)."""
+    """One bar per key with its origin: the one from the newest line (received_at, file_name, line_no)."""
     return latest_per_key(
-        rows.where(F.col("nav").isNotNull()),
-        order=["received_at", "file_name", "line_no"],
-        columns=BAR_COLUMNS[3:],
-    ).select(*BAR_COLUMNS)
+        rows.where(F.col("nav").isNotNull()), order=feeds.PROVENANCE, columns=MEASURES + feeds.PROVENANCE
+    ).select(*STAMPED_COLUMNS)
+
+
+def deliver(spark: SparkSession, arrived: DataFrame, path: str) -> DataFrame:
+    """Merge parsed bars into the raw archive and return the bars that a store needs now.
+
+    The archive keeps the origin of each bar, so the newest delivery of a key
+    wins in whatever order files are processed.  An index file can come after
+    other files of its day; the archived bars of that day are then returned
+    again, as only now they are known to fall on a trading day.
+    """
+    newest = lambda current, incoming: latest_lines(current.unionByName(incoming))
+    archive.merge_into_archive(spark, path, arrived, columns=STAMPED_COLUMNS, combine=newest)
+    if not archive.archive_exists(spark, path):
+        return arrived.select(*BAR_COLUMNS)
+    raw = archive.read_archive(spark, path)
+    years = [r.year for r in archive.with_year(arrived).select("year").distinct().collect()]
+    recent = raw.where(F.col("year").isin(years)).select(*BAR_COLUMNS)
+    new_days = F.broadcast(cal.index_dates(arrived).withColumn("new_day", F.lit(True)))
+    due = (
+        recent.join(arrived.select(*BAR_KEY).withColumn("new_bar", F.lit(True)), BAR_KEY, "left")
+        .join(new_days, "trade_date", "left").where("new_bar or new_day")
+    )
+    return funds_on_index_days(due.select(*BAR_COLUMNS), cal.index_dates(raw))
 
 
 FLAGGED_COLUMNS = BAR_COLUMNS + ["is_filled"]
@@ -141,13 +175,18 @@ def run_daily_batch(
     increment, the gaps and the filled rows are staged; the merges rewrite
     just the market-year partitions they touch.  The quarantined lines and
     the filled rows are side outputs.  Returns the store as merged.
+
+    Lines may be split into batches in any way: the real bars of the store
+    end up the same.  Rows filled earlier do not count as bars, so they are
+    made anew from the bars known now, and a repeated batch changes nothing.
     """
     run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
-    rows, rejects = normalise(lines, listings, provenance=True)
+    rows, rejects = parse_bar_files(lines, listings, provenance=True)
     rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}")
     # The increment is parsed once and written; every later step reads it.
-    increment = _written(latest_lines(rows), f"{root}/increment/batch={run}")
-    store = read_store(spark, f"{root}/store").select(*BAR_COLUMNS)
+    arrived = _written(latest_lines(rows), f"{root}/increment/batch={run}")
+    increment = stage(deliver(spark, arrived, f"{root}/raw"), "increment")
+    store = read_store(spark, f"{root}/store").where(~F.col("is_filled")).select(*BAR_COLUMNS)
     calendar = _written(cal.trading_calendar(cal.index_dates(store, increment)), f"{root}/calendar")
     days = calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date"))
     on_days = cal.keep_trading_days(increment, days)
@@ -158,7 +197,6 @@ def run_daily_batch(
     flagged = on_days.select(*BAR_COLUMNS, F.lit(False).alias("is_filled")).unionByName(
         fills.select(*BAR_COLUMNS, F.lit(True).alias("is_filled"))
     )
-    archive.merge_into_archive(spark, f"{root}/raw", increment)
     archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS)
     archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY)
     return read_store(spark, f"{root}/store")
@@ -198,10 +236,11 @@ _INDEX_LINES = f"""
 _FUND_RECORDS = """
   SELECT *, CASE WHEN NOT regexp_full_match(f[1], '[0-9]{6}') THEN 'bad_code'
                  WHEN d IS NULL THEN 'bad_date'
-                 WHEN NOT coalesce(nav >= 1, false) THEN 'bad_nav' END AS reason
+                 WHEN NOT coalesce(exact >= 1, false) OR nav IS NULL THEN 'bad_nav' END AS reason
   FROM (
     SELECT *, CAST(try_strptime(f[-1], '%d-%b-%Y') AS DATE) AS d,
-           TRY_CAST(replace(f[-4], ',', '') AS DECIMAL(12, 4)) AS nav
+           TRY_CAST(replace(f[-4], ',', '') AS DECIMAL(12, 4)) AS nav,
+           TRY_CAST(replace(f[-4], ',', '') AS DECIMAL(38, 10)) AS exact
     FROM (SELECT *, string_split(regexp_replace(line, '\\r$', ''), ';') AS f FROM feed_lines WHERE feed = 'mf')
     WHERE len(f) >= 6 AND f[1] IS DISTINCT FROM 'Scheme Code'
   )"""

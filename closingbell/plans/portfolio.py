@@ -82,7 +82,21 @@ def fifo_lot_returns_halt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fifo_uncovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that sold more units than the open lots could cover."""
-    return pf.match_lots_fifo(_book(spark, data_dir)).sales.where(F.col("uncovered_qty") > 0)
+    return pf.sale_coverage(_book(spark, data_dir)).where(F.col("uncovered_qty") > 0)
+
+
+def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From broker files to returns: load all trades, then match sales to lots per listed stock.
+
+    Trades without a market, code, action, date, price or positive quantity
+    take no part.  The uncovered units of each sale are written beside the
+    trades table.
+    """
+    trades = consolidate_portfolio(spark, data_dir)
+    usable = trades.dropna(subset=["market", "code", "action", "qty", "price", "trade_date"]).where("qty > 0")
+    found = pf.match_lots_fifo(usable, ["market", "code"])
+    found.sales.write.parquet(scratch_path(spark, "sale-coverage"))
+    return found.matches
 
 
 def open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,18 +225,25 @@ sales AS (
 _FIFO_CTE = _fifo_cte()
 
 
-def _pairs(sales: str) -> str:
+def _pairs(sales: str, keys: tuple[str, str] = ("account_id", "code")) -> str:
+    first, second = keys
     return f"""
-SELECT s.account_id, s.code, s.sell_txn_id, l.buy_txn_id, s.sell_date, l.buy_date,
+SELECT s.{first}, s.{second}, s.sell_txn_id, l.buy_txn_id, s.sell_date, l.buy_date,
        CAST(least(s.used_hi, l.hi) - greatest(s.used_lo, l.lo) AS DECIMAL(18, 4)) AS qty,
        CASE WHEN l.buy_price <> 0 THEN CAST((s.sell_price - l.buy_price) * 100 / l.buy_price AS DOUBLE) END AS return_pct
 FROM {sales} s JOIN lots l
-  ON s.account_id = l.account_id AND s.code = l.code AND l.hi > s.used_lo AND l.lo < s.used_hi
+  ON s.{first} = l.{first} AND s.{second} = l.{second} AND l.hi > s.used_lo AND l.lo < s.used_hi
 WHERE least(s.used_hi, l.hi) - greatest(s.used_lo, l.lo) > 0"""
 
 
 FIFO_LOT_RETURNS_SQL = f"WITH {_FIFO_CTE} {_pairs('sales')}"
 
+PORTFOLIO_RETURNS_SQL = f"""WITH usable AS (
+  SELECT * FROM ({CONSOLIDATE_PORTFOLIO_SQL})
+  WHERE market IS NOT NULL AND code IS NOT NULL AND action IS NOT NULL AND qty > 0 AND price IS NOT NULL AND trade_date IS NOT NULL
+),
+{_fifo_cte('usable', ('market', 'code'))} {_pairs('sales', ('market', 'code'))}"""
+
 FIFO_LOT_RETURNS_HALT_SQL = f"WITH {_FIFO_CTE} {_pairs('(SELECT * FROM sales WHERE NOT after_oversell)')}"
 
 FIFO_UNCOVERED_SALES_SQL = f"""WITH {_FIFO_CTE}

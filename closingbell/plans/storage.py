@@ -23,6 +23,13 @@ def typed_canonical_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.read_canonical(spark, path)
 
 
+def export_instrument_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instrument master written as fully quoted records, and those records."""
+    master = inputs.instrument_master(spark, data_dir)
+    text.export_instruments(master, scratch_path(spark, "instruments"))
+    return text.quoted_lines(master).select("line")
+
+
 # DuckDB statements over the stored tables that state what each job returns.
 
 def _txt(expr: str) -> str:
@@ -35,4 +42,11 @@ SELECT concat_ws(',', {_txt('market')}, {_txt('code')}, {_txt("strftime(trade_da
 FROM price_history
 """
 
+EXPORT_INSTRUMENT_CSV_SQL = """
+SELECT '"' || concat_ws('","', replace(coalesce(market, ''), '"', '""'), replace(coalesce(code, ''), '"', '""'),
+       replace(coalesce(name, ''), '"', '""'), replace(coalesce(isin, ''), '"', '""'), replace(coalesce(type, ''), '"', '""'),
+       replace(coalesce(category, ''), '"', '""')) || '"' AS line
+FROM (SELECT DISTINCT market, code, name, isin, type, category FROM instrument_master)
+"""
+
 TYPED_CANONICAL_SCAN_SQL = "SELECT market, code, trade_date, open, high, low, nav, volume, adjclose FROM price_history"

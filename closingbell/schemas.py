@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 PRICE = T.DecimalType(12, 4)
 QUANTITY = T.DecimalType(18, 4)
+EXACT = T.DecimalType(38, 10)  # numbers as written in files, before rounding
 
 # Markets in the order a daily run processes them; the index market goes
 # first because the others need its trading days.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
 
-from closingbell.schemas import BAR_SCHEMA
+from closingbell.schemas import BAR_SCHEMA, INSTRUMENT_COLUMNS
 
 NULL_WORD = "NULL"
 
@@ -41,9 +41,22 @@ def export_csv(bars: DataFrame, path: str) -> None:
     canonical_lines(bars).orderBy("market", "code", "trade_date").select("line").write.text(path)
 
 
+def quoted_lines(rows: DataFrame) -> DataFrame:
+    """One record ``line`` per row: every column between double quotes, quotes in values doubled, NULL as ``""``."""
+    quoted = [F.concat(F.lit('"'), F.replace(F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit('"'), F.lit('""')), F.lit('"')) for c in rows.columns]
+    return rows.select("*", F.concat_ws(",", *quoted).alias("line"))
+
+
+def export_instruments(instruments: DataFrame, path: str) -> None:
+    """Write fully quoted records, one sorted file per market, to a new folder."""
+    lines = quoted_lines(instruments.select(*INSTRUMENT_COLUMNS)).select("market", "code", "line")
+    lines.repartition("market").sortWithinPartitions("market", "code").select("market", "line").write.partitionBy("market").text(path)
+
+
 def read_canonical(spark: SparkSession, path: str, schema: StructType = BAR_SCHEMA, null_word: str = NULL_WORD) -> DataFrame:
     """Typed scan of canonical text with a fixed schema; nothing is inferred.
 
+    The text is written without quoting, so a quote is an ordinary character.
     Codes stay text even when all digits.  The default schema is the bar
     schema; instruments, the calendar and derivative lists pass their own.
     """
@@ -52,6 +65,7 @@ def read_canonical(spark: SparkSession, path: str, schema: StructType = BAR_SCHE
         .option("nullValue", null_word)
         .option("mode", "FAILFAST")
         .option("header", "false")
+        .option("quote", "")
         .csv(path)
         .select(*schema.fieldNames())
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from closingbell.functions.text import blank_to_null, field, fields, is_number, parse_date, to_decimal, to_long
 from closingbell.operators.scan import Running, prefix_scan
-from closingbell.schemas import BAR_COLUMNS, REJECT_COLUMNS
+from closingbell.schemas import BAR_COLUMNS, EXACT, REJECT_COLUMNS
 
 SECONDS_PER_DAY = 86400
 # Exchange time zone of the per-instrument history files: UTC+05:30.
@@ -99,21 +99,24 @@ def parse_index_feed(lines: DataFrame, provenance: bool = False) -> Parsed:
     return Parsed(_finish(rows, provenance), _rejects(tagged.where(F.col("reason").isNotNull()), F.col("reason")))
 
 
-def _fund_records(lines: DataFrame) -> DataFrame:
+def _fund_records(lines: DataFrame, min_nav: float) -> DataFrame:
     f = _feed(lines, "mf").withColumn("text", F.regexp_replace("line", "\r$", ""))
     f = f.withColumn("f", fields("text", ";"))
     records = f.where((F.size("f") >= 6) & ~field(F.col("f"), 1).eqNullSafe(F.lit("Scheme Code")))
     arr = F.col("f")
-    nav = to_decimal(F.replace(field(arr, -4), F.lit(","), F.lit("")))
+    number = F.replace(field(arr, -4), F.lit(","), F.lit(""))
+    nav = to_decimal(number)
+    # Compared before rounding to the stored decimals: 0.99996 is below 1.
+    enough = F.coalesce(to_decimal(number, EXACT) >= F.lit(str(min_nav)).cast(EXACT), F.lit(False)) & nav.isNotNull()
     reason = (
         F.when(~field(arr, 1).rlike("^[0-9]{6}$"), "bad_code")
         .when(parse_date(field(arr, -1), "dd-MMM-yyyy").isNull(), "bad_date")
-        .when(~F.coalesce(nav >= 1, F.lit(False)), "bad_nav")
+        .when(~enough, "bad_nav")
     )
     return records.withColumn("nav", nav).withColumn("reason", reason)
 
 
-def parse_fund_nav_feed(lines: DataFrame, min_nav: int = 1, provenance: bool = False) -> Parsed:
+def parse_fund_nav_feed(lines: DataFrame, min_nav: float = 1, provenance: bool = False) -> Parsed:
     """Fund NAV files: ``code;name;nav;repurchase;sale;dd-MMM-yyyy``.
 
     A record has at least six fields and is not the header.  Valid records
@@ -121,9 +124,7 @@ def parse_fund_nav_feed(lines: DataFrame, min_nav: int = 1, provenance: bool = F
     ``min_nav`` in the fourth field from the end (thousands commas removed).
     Invalid records are quarantined with the first rule they fail.
     """
-    recs = _fund_records(lines)
-    if min_nav != 1:
-        recs = recs.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("nav") < min_nav), "bad_nav").otherwise(F.col("reason")))
+    recs = _fund_records(lines, min_nav)
     good = recs.where(F.col("reason").isNull())
     arr = F.col("f")
     null_price = F.lit(None).cast("decimal(12,4)")

@@ -7,7 +7,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "path string, member string, line_no int, line string"
@@ -42,8 +42,11 @@ def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str, enco
         lines = raw.mapInPandas(
             lambda it: _decode(it, encoding), "path string, received_at timestamp, line_no int, line string"
         )
-    return lines.select(
-        F.xxhash64("path", "line_no").alias("line_id"),
+    # Ids rise with the files' age and the lines in them: they are the booking order of trades.
+    files = lines.where("line_no = 1").select("path", "received_at")
+    order = files.select("path", F.row_number().over(Window.orderBy("received_at", "path")).alias("file_no"))
+    return lines.join(order, "path").select(
+        (F.shiftleft(F.col("file_no").cast("bigint"), 32) + F.col("line_no")).alias("line_id"),
         F.lit(feed).alias("feed"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         "line_no",

@@ -61,10 +61,9 @@ def parse_icici_trades(lines: DataFrame) -> DataFrame:
 def parse_upstox_trades(lines: DataFrame) -> DataFrame:
     """Second broker: quote-aware fields; headers, bonus and blank rows are dropped."""
     f = _feed(lines, "upstox").where(~F.col("line").contains("Scrip Code") & ~F.col("line").contains("BONUS"))
-    f = f.withColumn("r", csv_fields("line", UPSTOX_FIELDS))
+    blank = F.col("line").rlike('^[,"]*$')  # no field of the line has content
+    f = f.where(~blank).withColumn("r", csv_fields("line", UPSTOX_FIELDS))
     r = F.col("r")
-    blank = F.coalesce(*[r[f"f{i}"] for i in range(1, UPSTOX_FIELDS + 1)]).isNull()
-    f = f.where(~blank)
     action = F.when(r.f10 == "B", F.lit("Buy")).when(r.f10 == "S", F.lit("Sell"))
     market = F.lower(F.replace(r.f2, F.lit(" CM"), F.lit("")))
     return _trades(

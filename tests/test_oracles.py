@@ -42,6 +42,8 @@ CASES = [
     (cleaning.prune_unclaimed, cleaning.PRUNE_UNCLAIMED_SQL),
     (cleaning.removal_audit, cleaning.REMOVAL_AUDIT_SQL),
     (cleaning.curate_store, cleaning.CURATE_STORE_SQL),
+    (portfolio.portfolio_returns, portfolio.PORTFOLIO_RETURNS_SQL),
+    (storage.export_instrument_csv, storage.EXPORT_INSTRUMENT_CSV_SQL),
     (instruments.parse_fund_house_page, instruments.PARSE_FUND_HOUSE_PAGE_SQL),
     (instruments.parse_fund_scheme_listing, instruments.PARSE_FUND_SCHEME_LISTING_SQL),
     (instruments.parse_nse_equity_listing, instruments.PARSE_NSE_EQUITY_LISTING_SQL),
