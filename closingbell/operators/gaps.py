@@ -21,15 +21,13 @@ def expected_grid(increment: DataFrame, days: DataFrame, skip_markets=("idx",))
     """Cells each delivered instrument should have.
 
     Per market, the range runs from the first to the last trading day among
-    the increment's dates.  Each instrument of the increment gets one cell per
-    trading day in its market's range.  The trading days of each market are
+    the increment's dates.  Each instrument of the increment, also one without
+    a bar on a trading day, gets one cell per trading day in its market's range.  The trading days of each market are
     packed into one array per market (bounded by the calendar) and exploded
     per instrument, so there is no cross join.
     """
-    inc = increment.where(~F.col("market").isin(*skip_markets)).join(
-        F.broadcast(days.select("trade_date")), "trade_date", "left_semi"
-    )
-    ranges = inc.groupBy("market").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
+    inc = increment.where(~F.col("market").isin(*skip_markets))
+    ranges = inc.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi").groupBy("market").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
     spans = ranges.select("market", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
     per_market = (
         spans.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi")

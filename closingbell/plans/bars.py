@@ -33,16 +33,13 @@ def _latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest deliveries into raw and processed yearly archives.
 
-    The archives start as the stored bars; only the market-year partitions
-    the increment touches are rewritten.  Returns the merged raw archive.
+    The stored bars are the archive so far and stay as they are; only the
+    market-year partitions the increment touches are written.  Returns the
+    merged raw archive.
     """
     root = scratch_path(spark, "archive")
-    store = inputs.price_history(spark, data_dir)
-    inc = _latest_deliveries(spark, data_dir)
-    for layer in ("raw", "processed"):
-        archive.write_archive(store, f"{root}/{layer}")
-        archive.merge_into_archive(spark, f"{root}/{layer}", inc)
-    return archive.read_archive(spark, f"{root}/raw").select(*BAR_COLUMNS)
+    inc = stage(_latest_deliveries(spark, data_dir), "increment")
+    return archive.merge_beside(inputs.price_history(spark, data_dir), inc, [f"{root}/raw", f"{root}/processed"])
 
 
 def bootstrap_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +86,18 @@ def upsert_store(spark: SparkSession, store_path: str, increment: DataFrame, qua
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars after upserting the newest non-NULL deliveries."""
+    """The stored bars after upserting the newest non-NULL deliveries.
+
+    Only the months that the deliveries touch are written; a market without
+    stored bars is loaded as it comes.  Deliveries without a NAV are
+    quarantined.
+    """
     root = scratch_path(spark, "store")
-    archive.write_archive(inputs.price_history(spark, data_dir), f"{root}/bars", parts=archive.MONTHLY)
-    upsert_store(spark, f"{root}/bars", inputs.quotes(spark, data_dir), f"{root}/quarantine")
-    return archive.read_archive(spark, f"{root}/bars", parts=archive.MONTHLY).select(*BAR_COLUMNS)
+    quotes = inputs.quotes(spark, data_dir)
+    quotes.where(F.col("nav").isNull()).write.parquet(f"{root}/quarantine")
+    valued = quotes.where(F.col("nav").isNotNull())
+    latest = stage(latest_per_key(valued, columns=BAR_COLUMNS[3:]).select(*BAR_COLUMNS), "increment")
+    return archive.merge_beside(inputs.price_history(spark, data_dir), latest, [f"{root}/bars"], archive.MONTHLY)
 
 
 def expected_grid(spark: SparkSession, data_dir: str) -> DataFrame:

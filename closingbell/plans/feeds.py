@@ -11,7 +11,7 @@ from closingbell.operators import calendar as cal
 from closingbell.operators import gaps as gap_ops
 from closingbell.operators.deliveries import latest_per_key, overlay
 from closingbell.plans import inputs
-from closingbell.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
+from closingbell.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, MEASURES
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
 from closingbell.sinks.staging import stage
@@ -163,22 +163,53 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return archive.read_archive(spark, path, FLAGGED_COLUMNS, archive.MONTHLY).select(*FLAGGED_COLUMNS)
 
 
+def merge_and_refill(
+    spark: SparkSession, root: str, increment: DataFrame, expected: DataFrame, run: int | str
+) -> DataFrame:
+    """Merge bars into the processed archive and the store, and fill what they leave open.
+
+    ``increment`` holds one real bar per key and ``expected`` the instrument
+    days that should have a row.  A day gets a filled row if it has none yet,
+    and a filled row is copied anew if an incoming bar of its instrument comes
+    before it, so no filled price outlives the bar it came from.  A filled row
+    is never a source, and a real bar takes the place of a filled one.  The
+    filled rows of this run are also written to ``gaps``, which a repeated run
+    writes again.  Returns the store as merged.
+    """
+    for layer, parts in ((f"{root}/processed", archive.YEARLY), (f"{root}/store", archive.MONTHLY)):
+        archive.finish_merges(spark, layer, parts)
+    store = read_store(spark, f"{root}/store")
+    bars = overlay(store.where(~F.col("is_filled")).select(*BAR_COLUMNS), increment)
+    filled = store.where("is_filled").select(*BAR_KEY)
+    first_change = increment.groupBy("market", "code").agg(F.min("trade_date").alias("since"))
+    outdated = filled.join(first_change, ["market", "code"]).where("trade_date > since").select(*BAR_KEY)
+    cells = expected.select(*BAR_KEY).join(filled, BAR_KEY, "left_anti").unionByName(outdated)
+    own = f"{root}/gaps/batch={run}"
+    if archive.archive_exists(spark, f"{own}/_SUCCESS"):
+        cells = cells.unionByName(spark.read.schema(BAR_SCHEMA).parquet(own).select(*BAR_KEY))
+    gaps = stage(gap_ops.find_gaps(stage(cells.distinct(), "cells"), bars), "gaps")
+    fills = _written(gap_ops.fill_gaps(bars, gaps), own)
+    flagged = stage(gap_ops.with_fills(increment, fills), "changes")
+    archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS)
+    archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY)
+    return read_store(spark, f"{root}/store")
+
+
 def run_daily_batch(
     spark: SparkSession, lines: DataFrame, listings: DataFrame, root: str, batch_id: int | str | None = None
 ) -> DataFrame:
     """The daily batch over a store kept under ``root`` (see :func:`seed_store`).
 
-    Normalises the received lines (index first), replaces the calendar,
-    finds and fills the gaps on trading days, and merges: every parsed bar
-    into the raw archive, and trading-day bars plus filled rows (flagged
-    ``is_filled``) into the processed archive and the store.  Only the
-    increment, the gaps and the filled rows are staged; the merges rewrite
-    just the market-year partitions they touch.  The quarantined lines and
-    the filled rows are side outputs.  Returns the store as merged.
-
-    Lines may be split into batches in any way: the real bars of the store
-    end up the same.  Rows filled earlier do not count as bars, so they are
-    made anew from the bars known now, and a repeated batch changes nothing.
+    Normalises the received lines (index first), replaces the calendar, and
+    merges every bar into the raw archive, the processed archive and the
+    store; only fund bars must fall on a day with an index file.  Instruments
+    delivered so far get a filled row, flagged ``is_filled``, on each trading
+    day they miss between the first and last delivered one of their market.
+    The quarantined lines and the filled rows are side outputs.  Returns the
+    store as merged.
+
+    Lines may be split into batches in any way: the store ends up the same.
+    A repeated batch changes nothing.
     """
     run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
     rows, rejects = parse_bar_files(lines, listings, provenance=True)
@@ -186,20 +217,30 @@ def run_daily_batch(
     # The increment is parsed once and written; every later step reads it.
     arrived = _written(latest_lines(rows), f"{root}/increment/batch={run}")
     increment = stage(deliver(spark, arrived, f"{root}/raw"), "increment")
-    store = read_store(spark, f"{root}/store").where(~F.col("is_filled")).select(*BAR_COLUMNS)
-    calendar = _written(cal.trading_calendar(cal.index_dates(store, increment)), f"{root}/calendar")
+    archive.finish_merges(spark, f"{root}/store", archive.MONTHLY)
+    days = cal.index_dates(read_store(spark, f"{root}/store").where(~F.col("is_filled")), increment)
+    calendar = _written(cal.trading_calendar(days), f"{root}/calendar")
     days = calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date"))
-    on_days = cal.keep_trading_days(increment, days)
-    keys = ["market", "code", "trade_date"]
-    present = store.select(*keys).unionByName(on_days.select(*keys))
-    gaps = stage(gap_ops.find_gaps(gap_ops.expected_grid(on_days, days), present), "gaps")
-    fills = _written(gap_ops.fill_gaps(overlay(store, on_days), gaps), f"{root}/gaps/batch={run}")
-    flagged = on_days.select(*BAR_COLUMNS, F.lit(False).alias("is_filled")).unionByName(
-        fills.select(*BAR_COLUMNS, F.lit(True).alias("is_filled"))
+    delivered = increment
+    if archive.archive_exists(spark, f"{root}/raw"):
+        raw = archive.read_archive(spark, f"{root}/raw")
+        delivered = funds_on_index_days(raw.select(*BAR_KEY), cal.index_dates(raw))
+    return merge_and_refill(spark, root, increment, gap_ops.expected_grid(delivered, days), run)
+
+
+def refill_after_revisions(
+    spark: SparkSession, root: str, increment: DataFrame, days: DataFrame, run: int | str = "revisions"
+) -> DataFrame:
+    """Apply revised and late bars to the store under ``root`` and renew its filled rows.
+
+    Returns every filled row of the store, with the NAV it had before
+    (``old_nav``, NULL for a new row).
+    """
+    before = stage(
+        read_store(spark, f"{root}/store").where("is_filled").select(*BAR_KEY, F.col("nav").alias("old_nav")), "filled-before"
     )
-    archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS)
-    archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY)
-    return read_store(spark, f"{root}/store")
+    store = merge_and_refill(spark, root, increment, gap_ops.expected_grid(increment, days), run)
+    return store.where("is_filled").select(*BAR_COLUMNS).join(before, BAR_KEY, "left")
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -328,15 +369,15 @@ inc_all AS (
 ),
 td AS (SELECT DISTINCT trade_date FROM (SELECT market, trade_date FROM price_history
                                         UNION ALL SELECT market, trade_date FROM inc_all) WHERE market = 'idx'),
-inc AS (SELECT * FROM inc_all WHERE trade_date IN (SELECT trade_date FROM td)),
 bars AS (
-  SELECT {_BARS} FROM inc
+  SELECT {_BARS} FROM inc_all
   UNION ALL
   SELECT {_BARS} FROM price_history b WHERE NOT EXISTS (
-    SELECT 1 FROM inc i WHERE i.market = b.market AND i.code = b.code AND i.trade_date = b.trade_date)
+    SELECT 1 FROM inc_all i WHERE i.market = b.market AND i.code = b.code AND i.trade_date = b.trade_date)
 ),
-grid_inc AS (SELECT * FROM inc WHERE market <> 'idx'),
-rng AS (SELECT market, min(trade_date) AS lo, max(trade_date) AS hi FROM grid_inc GROUP BY market),
+grid_inc AS (SELECT * FROM inc_all WHERE market <> 'idx'),
+rng AS (SELECT market, min(trade_date) AS lo, max(trade_date) AS hi FROM grid_inc
+        WHERE trade_date IN (SELECT trade_date FROM td) GROUP BY market),
 grid AS (
   SELECT g.market, g.code, td.trade_date
   FROM (SELECT DISTINCT market, code FROM grid_inc) g JOIN rng ON rng.market = g.market
