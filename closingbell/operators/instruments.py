@@ -46,12 +46,15 @@ def clean_bse_listing(listing: DataFrame) -> DataFrame:
 
 
 def merge_bse_instruments(scrip: DataFrame, daily: DataFrame, listing: DataFrame) -> DataFrame:
-    """One bse row per code: the whole row from scrip, else daily, else listing."""
+    """One bse row per code, names and types cleaned: the whole row from scrip, else daily, else listing."""
+    return first_listed(*[clean_bse_listing(rows.select(*INSTRUMENT_COLUMNS)) for rows in (scrip, daily, listing)])
+
+
+def first_listed(scrip: DataFrame, daily: DataFrame, listing: DataFrame) -> DataFrame:
+    """The bse row of each code from the first source that lists it, with that ``source``."""
     tagged = None
     for rank, (source, df) in enumerate(zip(BSE_SOURCE_PRIORITY, (scrip, daily, listing))):
-        part = clean_bse_listing(df.select(*INSTRUMENT_COLUMNS)).withColumn("source", F.lit(source)).withColumn(
-            "priority", F.lit(rank)
-        )
+        part = df.select(*INSTRUMENT_COLUMNS, F.lit(source).alias("source"), F.lit(rank).alias("priority"))
         tagged = part if tagged is None else tagged.unionByName(part)
     order = [
         F.col("priority"),

@@ -9,6 +9,7 @@ from closingbell.operators import instruments as ins
 from closingbell.plans import inputs
 from closingbell.schemas import INSTRUMENT_COLUMNS
 from closingbell.session import scratch_path
+from closingbell.sinks import text
 from closingbell.sources import listings as src
 from closingbell.sources.tables import read_table
 
@@ -106,6 +107,40 @@ def refresh_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*INSTRUMENT_COLUMNS)
 
 
+def listed_instruments(lines: DataFrame) -> DataFrame:
+    """One row per (market, code) from raw listing files.
+
+    nse and bse listings are turned into ASCII first.  Empty fields become
+    NULL and rows without a code are left out, before one row per code is
+    chosen: for nse by series, for bse by source, for funds by name.
+    """
+    ascii_feeds = F.col("feed").isin("nse_listing", "bse_listing")
+    lines = lines.withColumn("line", F.when(ascii_feeds, src.transliterate(F.col("line"))).otherwise(F.col("line")))
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in INSTRUMENT_COLUMNS]).where("code IS NOT NULL")
+
+    bse = [src.parse_bse_scrip_listing(lines), src.bse_daily_instruments(lines), src.parse_bse_listof_scrips(lines)]
+    return (
+        ins.prefer_series(usable(src.parse_nse_equity_listing(lines)))
+        .unionByName(ins.first_listed(*[usable(rows) for rows in bse]).select(*INSTRUMENT_COLUMNS))
+        .unionByName(ins.fund_instruments(usable(src.parse_fund_scheme_listing(lines))))
+    )
+
+
+def master_from_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw vendor listing files to the instrument master.
+
+    Writes the refreshed master and one sorted, fully quoted file per market.
+    """
+    root = scratch_path(spark, "master")
+    upserted = ins.upsert_instruments(inputs.instrument_master(spark, data_dir), listed_instruments(_lines(spark, data_dir)))
+    ins.tag_derivatives(upserted, read_table(spark, data_dir, "fno_codes")).write.parquet(f"{root}/instruments")
+    master = spark.read.parquet(f"{root}/instruments")
+    text.export_instruments(master, f"{root}/export")
+    return master
+
+
 # DuckDB statements over the stored tables that state what each job returns.
 
 _FEED = "SELECT * FROM feed_lines WHERE feed = '{}'"
@@ -238,3 +273,44 @@ SELECT market, code, name, isin, type,
        CASE WHEN market = 'nse' AND code IN (SELECT code FROM fno_codes) THEN 'FNO' ELSE category END AS category
 FROM merged
 """
+
+_ASCII_LINES = """
+SELECT * REPLACE (CASE WHEN feed IN ('nse_listing', 'bse_listing') THEN regexp_replace(
+  replace(replace(replace(replace(replace(replace(replace(replace(line,
+    'é', 'e'), 'ü', 'u'), 'Ä', 'A'), 'ñ', 'n'), 'ô', 'o'), 'ß', 'ss'), '’', ''''), '–', '-'),
+  '[^\\x00-\\x7F]', '?', 'g') ELSE line END AS line) FROM feed_lines
+"""
+
+
+def _usable(sql: str, priority: int) -> str:
+    cells = ", ".join(f"nullif({c}, '') AS {c}" for c in INSTRUMENT_COLUMNS)
+    return f"SELECT {cells}, {priority} AS priority FROM ({sql.replace('FROM feed_lines', 'FROM ascii_lines')}) WHERE code <> ''"
+
+
+MASTER_FROM_LISTING_FILES_SQL = f"""
+WITH ascii_lines AS ({_ASCII_LINES}),
+listed AS (
+  {_usable(PARSE_NSE_EQUITY_LISTING_SQL, 0)}
+  UNION ALL {_usable(PARSE_BSE_SCRIP_LISTING_SQL, 0)}
+  UNION ALL {_usable(BSE_DAILY_INSTRUMENTS_SQL, 1)}
+  UNION ALL {_usable(PARSE_BSE_LISTOF_SCRIPS_SQL, 2)}
+  UNION ALL {_usable(PARSE_FUND_SCHEME_LISTING_SQL, 0)}
+),
+incoming AS (
+  SELECT {_INSTRUMENTS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY market, code
+      ORDER BY priority, CASE WHEN market = 'nse' THEN type END DESC NULLS LAST,
+               name NULLS LAST, isin NULLS LAST, type NULLS LAST, category NULLS LAST) AS rn
+    FROM listed
+  ) WHERE rn = 1
+),
+merged AS (
+  SELECT * FROM incoming
+  UNION ALL
+  SELECT DISTINCT {_INSTRUMENTS} FROM instrument_master m
+  WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.market = m.market AND i.code = m.code)
+)
+SELECT market, code, name, isin, type,
+       CASE WHEN market = 'nse' AND code IN (SELECT code FROM fno_codes) THEN 'FNO' ELSE category END AS category
+FROM merged
+"""

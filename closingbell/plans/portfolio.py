@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.operators import calendar as cal
 from closingbell.operators import portfolio as pf
+from closingbell.operators import quality, valuation
 from closingbell.plans import inputs
+from closingbell.plans.cleaning import REPAIR_SCALE_JUMPS_SQL
 from closingbell.session import scratch_path
+from closingbell.sinks.staging import stage
 from closingbell.sources import trades as src
 from closingbell.sources.tables import read_table
 
@@ -109,6 +113,16 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.positions(_book(spark, data_dir), inputs.instrument_master(spark, data_dir), inputs.price_history(spark, data_dir))
 
 
+def portfolio_value_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's holdings were worth on every trading day, at repaired prices."""
+    bars = inputs.price_history(spark, data_dir)
+    days = stage(cal.index_dates(bars), "trading-days")
+    prices = quality.repair_scale_jumps(quality.drop_zero_nav(bars).kept, quality.detect_scale_jumps(bars, days))
+    master = inputs.instrument_master(spark, data_dir)
+    trades = pf.resolve_code(pf.resolve_isin(_book(spark, data_dir), master), master)
+    return valuation.value_by_day(trades, prices, days)
+
+
 # DuckDB statements over the stored tables that state what each job returns.
 
 _TRADE_COLS = "txn_id, channel, market, code, isin, action, qty, price, trade_date"
@@ -282,3 +296,38 @@ SELECT h.account_id, h.market, h.code, h.open_qty, h.cost, l.close_date, l.close
        CAST(h.open_qty * l.close AS DECIMAL(38, 8)) AS value
 FROM held h LEFT JOIN latest l ON l.market = h.market AND l.code = h.code
 """
+
+PORTFOLIO_VALUE_BY_DAY_SQL = f"""
+WITH listed AS ({RESOLVE_TRADE_CODE_SQL}),
+prices AS (SELECT market, code, trade_date, nav FROM ({REPAIR_SCALE_JUMPS_SQL})),
+days AS (SELECT DISTINCT trade_date AS day FROM price_history WHERE market = 'idx'),
+net AS (
+  SELECT b.account_id, l.market, l.code, b.trade_date,
+         sum(CASE b.action WHEN 'Buy' THEN b.qty WHEN 'Sell' THEN -b.qty END) AS net
+  FROM trade_book b JOIN listed l USING (txn_id) WHERE b.action IN ('Buy', 'Sell') GROUP BY ALL
+),
+running AS (SELECT *, sum(net) OVER (PARTITION BY account_id, market, code ORDER BY trade_date) AS total FROM net),
+units AS (
+  SELECT account_id, market, code, trade_date,
+         total - least(0, min(total) OVER (PARTITION BY account_id, market, code ORDER BY trade_date)) AS units
+  FROM running
+),
+accounts AS (SELECT account_id, min(trade_date) AS first_trade FROM trade_book GROUP BY account_id),
+grid AS (
+  SELECT h.account_id, h.market, h.code, d.day
+  FROM (SELECT DISTINCT account_id, market, code FROM units) h CROSS JOIN days d
+),
+held AS (
+  SELECT g.*, u.units FROM grid g ASOF JOIN units u
+    ON g.account_id = u.account_id AND g.market = u.market AND g.code = u.code AND g.day >= u.trade_date
+),
+valued AS (
+  SELECT h.*, p.nav FROM (SELECT * FROM held WHERE units > 0) h ASOF LEFT JOIN prices p
+    ON h.market = p.market AND h.code = p.code AND h.day >= p.trade_date
+)
+SELECT a.account_id, d.day AS trade_date, coalesce(CAST(sum(CAST(v.units AS DECIMAL(22, 4)) * v.nav) AS DOUBLE), 0.0) AS value,
+       CAST(count(v.units) - count(v.nav) AS INTEGER) AS unpriced
+FROM accounts a JOIN days d ON d.day >= a.first_trade
+LEFT JOIN valued v ON v.account_id = a.account_id AND v.day = d.day
+GROUP BY a.account_id, d.day
+"""

@@ -56,6 +56,8 @@ CASES = [
     (instruments.bse_code_union, instruments.BSE_CODE_UNION_SQL),
     (instruments.tag_fno_instruments, instruments.TAG_FNO_INSTRUMENTS_SQL),
     (instruments.refresh_instrument_master, instruments.REFRESH_INSTRUMENT_MASTER_SQL),
+    (instruments.master_from_listing_files, instruments.MASTER_FROM_LISTING_FILES_SQL),
+    (portfolio.portfolio_value_by_day, portfolio.PORTFOLIO_VALUE_BY_DAY_SQL),
     (feeds.parse_index_feed, feeds.PARSE_INDEX_FEED_SQL),
     (feeds.parse_fund_nav_feed, feeds.PARSE_FUND_NAV_FEED_SQL),
     (feeds.fund_nav_rejects, feeds.FUND_NAV_REJECTS_SQL),
