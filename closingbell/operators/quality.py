@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.operators.calendar import attach_seq, rank_trading_days
-from closingbell.schemas import BAR_COLUMNS, INSTRUMENT_COLUMNS, INSTRUMENT_KEY
+from closingbell.schemas import INSTRUMENT_COLUMNS, INSTRUMENT_KEY
 
 AUDIT_COLUMNS = ["reason", "market", "code", "trade_date"]
 
@@ -69,7 +69,8 @@ def repair_scale_jumps(bars: DataFrame, jumps: DataFrame) -> DataFrame:
     A jump applies to the rows of its instrument dated after its
     ``prev_date``.  Jumps become events in the instrument's date order and a
     running sum of their powers of ten gives each row's divisor; there is no
-    range join.  The quotient is exact and rounded once to 4 decimals.
+    range join.  The quotient is exact and rounded once to 4 decimals.  All
+    columns of ``bars`` are kept.
     """
     markets = jumps.select("market").distinct()
     affected = bars.join(F.broadcast(markets), "market", "left_semi")
@@ -81,7 +82,7 @@ def repair_scale_jumps(bars: DataFrame, jumps: DataFrame) -> DataFrame:
         F.lit(1).alias("kind"),
         (F.length(F.col("factor").cast("string")) - 1).alias("power"),
     )
-    rows = affected.select(*BAR_COLUMNS, F.lit(0).alias("kind"), F.lit(0).alias("power"))
+    rows = affected.select(*bars.columns, F.lit(0).alias("kind"), F.lit(0).alias("power"))
     w = Window.partitionBy("market", "code").orderBy("trade_date", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -92,8 +93,8 @@ def repair_scale_jumps(bars: DataFrame, jumps: DataFrame) -> DataFrame:
         .when(F.col("nav").isNotNull() & (F.col("shift") > 12), F.lit(0).cast("decimal(12,4)"))  # any price rounds to 0
         .otherwise(F.round(F.col("nav") / divisor, 4).try_cast("decimal(12,4)"))
     )
-    fixed = both.where(F.col("kind") == 0).withColumn("nav", repaired).select(*BAR_COLUMNS)
-    return fixed.unionByName(untouched.select(*BAR_COLUMNS))
+    fixed = both.where(F.col("kind") == 0).withColumn("nav", repaired).select(*bars.columns)
+    return fixed.unionByName(untouched)
 
 
 def _remove(instruments: DataFrame, matched: DataFrame) -> Split:

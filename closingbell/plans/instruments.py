@@ -65,8 +65,8 @@ def prefer_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ins.prefer_series(_listings(spark, data_dir, "nse_equity"))
 
 
-def _bse_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    bse = read_table(spark, data_dir, "listings").where(F.col("market") == "bse")
+def _bse_sources(listings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    bse = listings.where(F.col("market") == "bse")
     scrip = bse.where(F.col("source") == "bse_scrip")
     daily = src.latest_snapshot(bse.where(F.col("source") == "bse_daily"))
     listing = bse.where(F.col("source") == "bse_listing")
@@ -75,7 +75,7 @@ def _bse_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def merge_bse_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bse row per code from scrip master, daily file and list by priority."""
-    return ins.merge_bse_instruments(*_bse_sources(spark, data_dir))
+    return ins.merge_bse_instruments(*_bse_sources(read_table(spark, data_dir, "listings")))
 
 
 def bse_code_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +89,19 @@ def tag_fno_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ins.tag_derivatives(inputs.instrument_master(spark, data_dir), read_table(spark, data_dir, "fno_codes"))
 
 
+def listing_choices(listings: DataFrame) -> DataFrame:
+    """One row per (market, code) from the nse, bse and fund listings."""
+    source = F.col("source")
+    return (
+        ins.prefer_series(listings.where(source == "nse_equity"))
+        .unionByName(ins.merge_bse_instruments(*_bse_sources(listings)).select(*INSTRUMENT_COLUMNS))
+        .unionByName(ins.fund_instruments(listings.where(source == "fund_scheme")))
+    )
+
+
 def refreshed_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master upserted with fresh nse, bse and fund listings, then derivative tags."""
-    incoming = (
-        ins.prefer_series(_listings(spark, data_dir, "nse_equity"))
-        .unionByName(ins.merge_bse_instruments(*_bse_sources(spark, data_dir)).select(*INSTRUMENT_COLUMNS))
-        .unionByName(ins.fund_instruments(_listings(spark, data_dir, "fund_scheme")))
-    )
+    incoming = listing_choices(read_table(spark, data_dir, "listings"))
     upserted = ins.upsert_instruments(inputs.instrument_master(spark, data_dir), incoming)
     return ins.tag_derivatives(upserted, read_table(spark, data_dir, "fno_codes"))
 
