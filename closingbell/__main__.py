@@ -5,10 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from closingbell.plans import bars, calendar, cleaning, feeds, instruments, portfolio, storage
+from closingbell.plans import bars, calendar, cleaning, feeds, instruments, nightly, portfolio, storage
 from closingbell.session import build_session
 
-MODULES = (calendar, bars, cleaning, feeds, instruments, portfolio, storage)
+MODULES = (calendar, bars, cleaning, feeds, instruments, nightly, portfolio, storage)
 
 
 def jobs() -> dict:
