@@ -14,7 +14,7 @@ from closingbell.plans import inputs
 from closingbell.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, MEASURES
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
-from closingbell.sinks.staging import stage
+from closingbell.sinks.staging import at_once, stage
 from closingbell.sources import feeds
 from closingbell.sources.tables import read_table
 
@@ -190,8 +190,10 @@ def merge_and_refill(
     gaps = stage(gap_ops.find_gaps(stage(cells.distinct(), "cells"), bars), "gaps")
     fills = _written(gap_ops.fill_gaps(bars, gaps), own)
     flagged = stage(gap_ops.with_fills(increment, fills), "changes")
-    archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS)
-    archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY)
+    at_once(
+        lambda: archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS),
+        lambda: archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY),
+    )
     return read_store(spark, f"{root}/store")
 
 
@@ -213,9 +215,11 @@ def run_daily_batch(
     """
     run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
     rows, rejects = parse_bar_files(lines, listings, provenance=True)
-    rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}")
     # The increment is parsed once and written; every later step reads it.
-    arrived = _written(latest_lines(rows), f"{root}/increment/batch={run}")
+    _, arrived = at_once(
+        lambda: rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}"),
+        lambda: _written(latest_lines(rows), f"{root}/increment/batch={run}"),
+    )
     increment = stage(deliver(spark, arrived, f"{root}/raw"), "increment")
     archive.finish_merges(spark, f"{root}/store", archive.MONTHLY)
     days = cal.index_dates(read_store(spark, f"{root}/store").where(~F.col("is_filled")), increment)

@@ -22,7 +22,7 @@ from closingbell.plans import cleaning, feeds, inputs
 from closingbell.plans.instruments import listing_choices
 from closingbell.plans.portfolio import consolidate
 from closingbell.session import scratch_path
-from closingbell.sinks.staging import stage
+from closingbell.sinks.staging import at_once, stage
 from closingbell.sinks.versions import read_version, write_version
 from closingbell.sources.tables import read_table
 
@@ -64,21 +64,32 @@ def run_night(
     A repeated or restarted night gives the same tables.
     """
     run = night.isoformat()
-    feeds.run_daily_batch(spark, lines, listings, root, batch_id=run)
-
+    tagged, _ = at_once(
+        lambda: refresh_instruments(spark, root, run, lines, listings, derivatives),
+        lambda: feeds.run_daily_batch(spark, lines, listings, root, batch_id=run),
+    )
     bars, removed = clean_bars(spark, root)
     bars = stage(bars.select("market", "code", "trade_date", "nav", "volume"), "clean-bars")
-    upserted = ins.upsert_instruments(read_version(spark, f"{root}/instruments", before=run), listing_choices(listings))
-    tagged = stage(ins.tag_derivatives(upserted, derivatives), "tagged")
     master, pruned = cleaning.prune_master(tagged, bars, trading_days(spark, root), night)
-    quality.audit_bars(removed, "zero_nav").unionByName(pruned).write.mode("overwrite").parquet(f"{root}/audit/batch={run}")
-    write_version(master, f"{root}/instruments", run)
+    audit = quality.audit_bars(removed, "zero_nav").unionByName(pruned)
+    at_once(
+        lambda: audit.write.mode("overwrite").parquet(f"{root}/audit/batch={run}"),
+        lambda: write_version(master, f"{root}/instruments", run),
+    )
 
+
+def refresh_instruments(
+    spark: SparkSession, root: str, run: str, lines: DataFrame, listings: DataFrame, derivatives: DataFrame
+) -> DataFrame:
+    """The last master with fresh listings and derivative tags, not yet pruned; replaces the trades if broker files came."""
+    upserted = ins.upsert_instruments(read_version(spark, f"{root}/instruments", before=run), listing_choices(listings))
+    tagged = stage(ins.tag_derivatives(upserted, derivatives), "tagged")
     broker_lines = lines.where(F.col("feed").isin(*BROKER_FEEDS))
     if not broker_lines.isEmpty():
         write_version(broker_lines, f"{root}/broker-files", run)
         # Brokers send their files on different nights; the trades are always made from all of them.
         write_version(consolidate(spark.read.parquet(f"{root}/broker-files"), tagged), f"{root}/trades", run)
+    return tagged
 
 
 def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ real size of the table for its broadcast decisions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from closingbell.session import scratch_path
@@ -19,3 +22,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def at_once(*steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time and return their results.
+
+    Each step starts its own Spark jobs, so small ones share the executors
+    instead of waiting for each other.  All steps end before an error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [step.result() for step in [pool.submit(step) for step in steps]]
