@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closingbell.operators.scan import Running, prefix_scan
 from closingbell.schemas import QUANTITY
+from closingbell.sinks.staging import at_once, stage
 
 DEFAULT_PRICE = "10.0000"
 
@@ -143,6 +144,8 @@ def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"),
     """
     keys = list(keys)
     lots, sales = _sales_positions(trades, keys)
+    # Counting and pairing read both several times; the running totals are computed once.
+    lots, sales = at_once(lambda: stage(lots, "lots"), lambda: stage(sales, "sales"))
     if halt:
         sales = sales.where(~F.col("after_oversell"))
     consuming = sales.where(F.col("used_hi") > F.col("used_lo"))
