@@ -20,19 +20,39 @@ from pyspark.sql import functions as F
 
 from closingbell.llm.shared import table
 
-SYMBOLS = 64  # 0: never seen in a sample, 1: anything but letters, others: the most frequent letters
+SYMBOLS = 64  # 0: a letter of no sample, 1: anything but letters, from 2 on: letters, the most frequent first; those below SYMBOLS have dense transitions
+CODES = 1 << 16  # code points with a symbol of their own; others are letters of no sample
 STRETCH = 512  # symbols parsed side by side; a phrase does not cross the end of a stretch
 UNDETERMINED = "und"
 
 
+class Moves(NamedTuple):
+    """Transitions between states, which are numbered in units of SYMBOLS; 0 if there is none."""
+
+    dense: np.ndarray  # by state + symbol, for symbols below SYMBOLS
+    keys: np.ndarray  # state << 21 | symbol of the transitions by other symbols, ascending
+    targets: np.ndarray
+
+    def follow(self, state: np.ndarray, symbols: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The states after ``symbols``; ``rare`` holds the places of those from SYMBOLS on."""
+        if not len(rare):
+            return self.dense[state + symbols]
+        following = self.dense[state + np.where(symbols < SYMBOLS, symbols, 0)]
+        if len(self.keys):
+            wanted = state[rare].astype(np.int64) << 21 | symbols[rare]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            following[rare] = np.where(self.keys[at] == wanted, self.targets[at], 0)
+        return following
+
+
 class Automata(NamedTuple):
     languages: list[str]
-    symbol_of: np.ndarray  # by code point up to U+FFFF; other letters count as unseen
-    moves: list[np.ndarray]  # moves[l][state + symbol]: next state, in units of SYMBOLS; 0 if none
+    symbol_of: np.ndarray  # by code point
+    moves: list[Moves]
     bits: list[float]  # log2 of the sample's length: the cost of one phrase
 
 
-def suffix_automaton(symbols: list[int]) -> np.ndarray:
+def suffix_automaton(symbols: list[int]) -> Moves:
     """Transitions of the smallest automaton that reads every substring of ``symbols``."""
     moves, link, longest = [{}], [-1], [0]
     last = 0
@@ -59,11 +79,15 @@ def suffix_automaton(symbols: list[int]) -> np.ndarray:
                 target = split
             link[new] = target
         last = new
-    dense = np.zeros((len(moves), SYMBOLS), np.int32)
+    dense, others = np.zeros((len(moves), SYMBOLS), np.int32), {}
     for state, row in enumerate(moves):
         for symbol, target in row.items():
-            dense[state, symbol] = target * SYMBOLS
-    return dense.ravel()
+            if symbol < SYMBOLS:
+                dense[state, symbol] = target * SYMBOLS
+            else:
+                others[state * SYMBOLS << 21 | symbol] = target * SYMBOLS
+    keys = sorted(others)
+    return Moves(dense.ravel(), np.array(keys, np.int64), np.array([others[k] for k in keys], np.int32))
 
 
 def sample_texts(labelled: DataFrame, passages: int, length: int) -> dict[str, list[str]]:
@@ -87,12 +111,12 @@ def sample_texts(labelled: DataFrame, passages: int, length: int) -> dict[str, l
 def learn(labelled: DataFrame, passages: int = 120, length: int = 250) -> Automata:
     """Automata from a sample of ``labelled`` (``doc_id, text, lang``) of at most ``2 * passages * length`` characters per language on average."""
     sample = sample_texts(labelled, passages, length)
-    seen = Counter(c for texts in sample.values() for text in texts for c in text.lower() if c.isalpha() and ord(c) < 1 << 16)
-    letters = {c: i for i, (c, _) in enumerate(seen.most_common(SYMBOLS - 2), 2)}
-    symbol_of = np.ones(1 << 16, np.uint8)
-    for code in range(1 << 16):
+    seen = Counter(c.lower()[0] for texts in sample.values() for text in texts for c in text if c.isalpha())
+    letters = {c: i for i, (c, _) in enumerate(seen.most_common(), 2)}
+    symbol_of = np.ones(CODES, np.int32)
+    for code in range(CODES):
         if (c := chr(code)).isalpha():
-            symbol_of[code] = letters.get(c.lower(), 0)
+            symbol_of[code] = letters.get(c.lower()[0], 0)
     moves, bits, languages = [], [], sorted(sample)
     for language in languages:
         symbols = np.concatenate([_symbols(" " + text, symbol_of) for text in sample[language]])
@@ -104,22 +128,29 @@ def learn(labelled: DataFrame, passages: int = 120, length: int = 250) -> Automa
 def _symbols(text: str, symbol_of: np.ndarray) -> np.ndarray:
     """The symbols of ``text``; a run of anything but letters becomes one separator."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.where(codes < 1 << 16, symbol_of[np.minimum(codes, (1 << 16) - 1)], 0).astype(np.uint8)
+    symbols = np.where(codes < CODES, symbol_of[np.minimum(codes, CODES - 1)], 0)
     gap = symbols == 1
     repeated = np.zeros(len(symbols), bool)
     repeated[1:] = gap[1:] & gap[:-1]
     return symbols[~repeated]
 
 
-def phrases(stretches: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """How many phrases each column of ``stretches`` is cut into; an unseen symbol is a phrase."""
+def phrases(stretches: np.ndarray, moves: Moves, sizes: np.ndarray | None = None) -> np.ndarray:
+    """How many phrases each column of ``stretches`` is cut into; an unseen symbol is a phrase.
+
+    Only the first ``sizes`` symbols of the columns count, all if it is not
+    given; the longest columns come first.
+    """
     state = np.zeros(stretches.shape[1], np.int32)
     count = np.zeros(stretches.shape[1], np.int32)
-    for symbols in stretches:
-        following = moves[state + symbols]
+    filled = np.full(len(stretches), len(state)) if sizes is None else np.searchsorted(-sizes, -np.arange(len(stretches)))
+    for symbols, n in zip(stretches, filled):
+        symbols, before = symbols[:n], state[:n]
+        rare = np.flatnonzero(symbols >= SYMBOLS)
+        following = moves.follow(before, symbols, rare)
         stuck = following == 0
-        count += stuck | (state == 0)
-        state = np.where(stuck, moves[symbols], following)
+        count[:n] += stuck | (before == 0)
+        state[:n] = np.where(stuck, moves.follow(np.zeros_like(before), symbols, rare), following)
     return count
 
 
@@ -127,16 +158,18 @@ def identify(texts: list[str], automata: Automata) -> list[tuple[str, float]]:
     """The language of each text and a confidence: by which part the winner undercuts the runner-up."""
     parsed = [_symbols(text, automata.symbol_of) for text in texts]
     columns = [-(-len(s) // STRETCH) for s in parsed]
-    padded = np.zeros(sum(columns) * STRETCH, np.uint8)
+    padded = np.zeros(sum(columns) * STRETCH, np.int32)
+    sizes = np.full(sum(columns), STRETCH)
     first = np.concatenate([[0], np.cumsum(columns)]).astype(int)
-    for symbols, at in zip(parsed, first):
+    for symbols, at, end in zip(parsed, first, first[1:]):
         padded[at * STRETCH : at * STRETCH + len(symbols)] = symbols
-    stretches = np.ascontiguousarray(padded.reshape(-1, STRETCH).T)
+        sizes[end - 1 : end] -= (end - at) * STRETCH - len(symbols)
+    order = np.argsort(-sizes, kind="stable")
+    stretches = np.ascontiguousarray(padded.reshape(-1, STRETCH)[order].T)
+    owner = np.repeat(np.arange(len(texts)), columns)[order]
     costs = np.zeros((len(automata.languages), len(texts)))
     for row, moves, bits in zip(costs, automata.moves, automata.bits):
-        totals = np.concatenate([[0], np.cumsum(phrases(stretches, moves))])
-        filling = np.array(columns) * STRETCH - np.array([len(s) for s in parsed])
-        row[:] = (totals[first[1:]] - totals[first[:-1]] - filling) * bits
+        row[:] = np.bincount(owner, phrases(stretches, moves, sizes[order]), len(texts)) * bits
     found = []
     for cost, symbols in zip(costs.T, parsed):
         if not len(cost) or not np.any(symbols != 1):

@@ -38,3 +38,17 @@ def test_held_out_texts_and_odd_rows(spark):
     assert got[:3] == [(1, "und", True), (2, "und", True), (3, "und", True)] and all(ok for *_, ok in got)
     assert {r.lang_pred for r in language.predict_language(odd, learned.limit(0)).collect()} == {"und"}
     assert language.predict_language(odd.limit(0), learned).count() == 0
+
+
+def test_scripts_with_many_letters(spark):
+    """Made-up words over 300 Chinese letters, 300 Korean ones and the Latin alphabet."""
+    rng = np.random.default_rng(7)
+    words = {
+        lang: ["".join(chr(first + c) for c in rng.integers(0, kinds, size)) for size in rng.integers(2, 7, 200)]
+        for lang, first, kinds in (("en", ord("a"), 26), ("ko", 0xAC00, 300), ("zh", 0x4E00, 300))
+    }
+    text = lambda lang, n: " ".join(rng.choice(words[lang], n))
+    learned = spark.createDataFrame([(i, text(lang, 80), lang) for i, lang in enumerate(sorted(words) * 60)], "doc_id long, text string, lang string")
+    asked = [(i, text(lang, 1 + i % 9), lang) for i, lang in enumerate(sorted(words) * 30)]
+    found = language.predict_language(spark.createDataFrame(asked, "doc_id long, text string, lang string"), learned).collect()
+    assert [r for r in found if r.lang_pred != r.lang or not 0 < r.score <= 1] == []
