@@ -9,6 +9,7 @@ the size of its sample, wins.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from closingbell.llm.shared import table
 
 SYMBOLS = 64  # 0: a letter of no sample, 1: anything but letters, from 2 on: letters, the most frequent first; those below SYMBOLS have dense transitions
-CODES = 1 << 16  # code points with a symbol of their own; others are letters of no sample
 STRETCH = 512  # symbols parsed side by side; a phrase does not cross the end of a stretch
 UNDETERMINED = "und"
 
@@ -113,8 +113,8 @@ def learn(labelled: DataFrame, passages: int = 120, length: int = 250) -> Automa
     sample = sample_texts(labelled, passages, length)
     seen = Counter(c.lower()[0] for texts in sample.values() for text in texts for c in text if c.isalpha())
     letters = {c: i for i, (c, _) in enumerate(seen.most_common(), 2)}
-    symbol_of = np.ones(CODES, np.int32)
-    for code in range(CODES):
+    symbol_of = np.ones(sys.maxunicode + 1, np.int32)
+    for code in range(len(symbol_of)):
         if (c := chr(code)).isalpha():
             symbol_of[code] = letters.get(c.lower()[0], 0)
     moves, bits, languages = [], [], sorted(sample)
@@ -128,7 +128,7 @@ def learn(labelled: DataFrame, passages: int = 120, length: int = 250) -> Automa
 def _symbols(text: str, symbol_of: np.ndarray) -> np.ndarray:
     """The symbols of ``text``; a run of anything but letters becomes one separator."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.where(codes < CODES, symbol_of[np.minimum(codes, CODES - 1)], 0)
+    symbols = symbol_of[codes]
     gap = symbols == 1
     repeated = np.zeros(len(symbols), bool)
     repeated[1:] = gap[1:] & gap[:-1]

@@ -52,3 +52,9 @@ def test_scripts_with_many_letters(spark):
     asked = [(i, text(lang, 1 + i % 9), lang) for i, lang in enumerate(sorted(words) * 30)]
     found = language.predict_language(spark.createDataFrame(asked, "doc_id long, text string, lang string"), learned).collect()
     assert [r for r in found if r.lang_pred != r.lang or not 0 < r.score <= 1] == []
+
+
+def test_emoji_are_no_letters(spark):
+    learned = spark.createDataFrame([(1, "some plain words", "en"), (2, "einige andere Worte", "de")], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "\U0001f600\U0001f680 \U0001f600"), (2, "12 \U0001f600"), (3, "plain \U0001f600")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.predict_language(asked, learned).orderBy("doc_id").collect()] == ["und", "und", "en"]
