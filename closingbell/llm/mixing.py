@@ -186,8 +186,8 @@ def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = TAR
     if not set(targets) <= set(DOMAINS) or min(targets.values()) < 0 or not sum(targets.values()):
         raise ValueError(f"targets need nonnegative shares of {DOMAINS}, not all zero")
     members = stage(memberships(documents, learn_domains(documents, labels)), "memberships")
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    return fit_rates(members, targets).withColumn("copies", F.floor(F.round("rate", 2) + chance).cast("int"))
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / float(1 << 53)
+    return fit_rates(members, targets).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:

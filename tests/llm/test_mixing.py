@@ -40,3 +40,12 @@ def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert len({round(r.rate, 6) for r in mix(docs, none).collect()}) == 1
     assert mix(docs.limit(0), none).count() == 0
+
+
+def test_copies_meet_targets_beside_a_dominant_domain(spark):
+    """Made-up texts, 95 % of them poor: those are needed less than once in 300 times."""
+    text = "if(id % 20 = 0, concat('the morning sun rose over quiet hills ', id), concat('BUY NOW !!! cheap $$$ pills ', id))"
+    docs = spark.range(40_000).selectExpr("id as doc_id", f"{text} as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 20 = 0) as quality", "0 as toxic")
+    got = shares(mix(docs, labels, {"clean": 0.95, "poor": 0.05}), "copies")
+    assert abs(got[0] - 0.95) < 0.02 and abs(got[1] - 0.05) < 0.02
