@@ -8,6 +8,7 @@ starts, so a failure repeats one stage only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell.llm import decontamination, language, mixing, packing, simhash
 from closingbell.llm.shared import table
@@ -33,9 +34,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out overrepresented domains until the targets are met; no document is repeated."""
+    """Repeat each document as often as the domain targets ask for, which is not at all for many of overrepresented domains."""
     rates = mixing.mix(docs, table(spark, data_dir, "labels"))
-    return docs.join(rates.where("copies = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Most documents are used once; only the others take part in the join.
+    changed = rates.groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies")).where("__copies != 1")
+    used = docs.join(changed, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    return used.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("__copies", F.lit(1))))).select(docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,3 +31,12 @@ def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_are_used_as_often_as_the_mix_says(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    copies = {1: 0, 2: 1, 3: 3, None: 2}
+    docs = spark.createDataFrame([(i, f"text {i}") for i in copies], "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline.mixing, "mix", lambda *_: spark.createDataFrame([*copies.items()], "doc_id long, copies int"))
+    used = [r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()]
+    assert {i: used.count(i) for i in copies} == copies
