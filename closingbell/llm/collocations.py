@@ -1,38 +1,143 @@
 """Words that belong together: phrases that occur more often than their parts suggest.
 
 Only the longest runs of words are counted.  Sums over their first words give
-the counts of all shorter phrases, so the text is taken apart once whatever
-the phrase length.
+the counts of all shorter phrases, whatever the phrase length.  Most runs in a
+text are rare and cannot be part of a result.  A map of hashes, of fixed size,
+tells where a run would become rare, and it ends there.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closingbell.llm.shared import ascii_lower, table
+from closingbell.llm.shared import slices, table, text_bytes
 from closingbell.session import shuffle_partitions
 from closingbell.sinks.staging import stage
 
-BREAKS = r"[.,;:!?\n\x0B\f\r]"  # no phrase goes across these
+BREAK = b"."
+MAP_BITS = 27  # the map of frequent runs has 2 to this power bits
+# A-Z in lower case, white space within a piece of text as spaces, and all signs that no phrase crosses as line ends.
+LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * b"\n")
 LONGEST = 3  # words in a phrase
 LEAST = 10  # occurrences of a phrase
 BEST = 2000  # phrases returned for each language
 COVERED = 50  # percent of a phrase's occurrences within one longer phrase that make it part of that one
 
 
-def run_counts(documents: DataFrame, longest: int) -> DataFrame:
+def _mix(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return keys ^ (keys >> np.uint64(29))
+
+
+class Words:
+    """The words of some texts in one language, numbered, with a break after each piece of text."""
+
+    def __init__(self, lang: str, texts: list[bytes], longest: int) -> None:
+        tokens = b" . ".join(text.translate(LETTERS).replace(b"\n", b" . ") for text in texts).split() + [BREAK] * longest
+        encoded = pa.array(tokens, pa.binary()).dictionary_encode()
+        self.codes, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+        self.end = words.index(BREAK).as_py()
+        self.words = pc.if_else(pc.equal(words, BREAK), b"", words).cast(pa.string())
+        seed = lang.encode() + b" "
+        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(seed + word) for word in words.to_pylist()), np.uint64, len(words))
+
+    def lengths(self, longest: int, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 2, 3, ... words from each place: their hash, and whether all shorter runs among them are frequent."""
+        keys, possible = _mix(self.hashes[self.codes]), self.codes != self.end
+        for size in range(2, longest + 1):
+            keys = _mix(keys[:-1] + self.hashes[self.codes[size - 1 :]])
+            possible = possible[:-1] & possible[1:]
+            yield keys, possible
+            possible = possible & _marked(frequent, keys)
+
+    def runs(self, longest: int, frequent: np.ndarray) -> tuple[list[pa.Array], np.ndarray]:
+        """The distinct runs as columns of words, and their counts.
+
+        A run starts at every word and ends where its piece of text does, or
+        before it would become rare; it is then filled up with empty words.
+        """
+        starts = np.flatnonzero(self.codes[: len(self.codes) - longest] != self.end)
+        columns = [self.codes[starts]]
+        for i, (keys, possible) in enumerate(self.lengths(longest, frequent), 1):
+            goes_on = (possible & _marked(frequent, keys))[starts]
+            columns.append(np.where(goes_on, self.codes[starts + i], self.end))
+        keys = columns[0]
+        for column in columns[1:]:
+            keys = np.unique(keys, return_inverse=True)[1] * len(self.words) + column
+        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        return [self.words.take(pa.array(column[first])) for column in columns], counts
+
+
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    spots = keys >> np.uint64(64 - MAP_BITS)
+    return (bitmap[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _by_language(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[str, Words]]:
+    for batch in batches:
+        for part in slices(batch, 1 << 24):
+            texts = defaultdict(list)
+            for lang, text in zip(part.column("lang").to_pylist(), part.column("content")):
+                texts[lang].append(text.as_py())
+            for lang, found in texts.items():
+                yield lang, Words(lang, found, longest)
+
+
+def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
+    """A bitmap of fixed size with the bits of all runs of 2 to ``longest`` words that occur ``least`` times.
+
+    Rare runs may share a bit with frequent ones, so the map only spares work.
+    A longer run is looked at only if the shorter ones in it are frequent.
+    """
+    part_bits = MAP_BITS - 12
+
+    def packed(spots: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << part_bits, bool)
+        bits[spots.column("bit").to_numpy()] = True
+        return pa.table({"part": spots.column("part")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    bitmap = np.zeros((1 << 12, 1 << part_bits - 3), np.uint8)
+    for size in range(2, longest + 1):
+        found = texts.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, words in _by_language(batches, longest):
+                *_, (keys, possible) = words.lengths(size, found.value)
+                keys, counts = np.unique(keys[possible], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["run", "n"])
+
+        runs = texts.mapInArrow(counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        spot = F.shiftrightunsigned("run", 64 - MAP_BITS)
+        spots = runs.select(F.shiftright(spot, part_bits).alias("part"), spot.bitwiseAND(F.lit((1 << part_bits) - 1)).alias("bit")).distinct()
+        for row in spots.groupBy("part").applyInArrow(packed, "part long, bits binary").collect():
+            bitmap[row["part"]] |= np.frombuffer(row["bits"], np.uint8)
+    return bitmap.reshape(-1)
+
+
+def run_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
     """How often each run of ``longest`` words occurs: ``lang``, its words ``w0, w1, ...`` and ``n``.
 
-    A run starts at every word; runs that reach the end of their piece of text
-    are filled up with empty words.
+    Runs end early where no frequent phrase goes on; see :meth:`Words.runs`.
     """
-    pieces = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(ascii_lower(F.col("text")), BREAKS)).alias("piece"))
-    words = pieces.select("lang", F.split(F.btrim("piece", F.lit(" \t")), "[ \t]+").alias("w0")).where("w0[0] != ''")
     names = [f"w{i}" for i in range(longest)]
-    following = words.select("lang", "w0", *[F.slice("w0", i + 1, F.size("w0")).alias(name) for i, name in enumerate(names) if i])
-    runs = following.select("lang", F.inline(F.arrays_zip(*names)))
-    return runs.select("lang", *[F.coalesce(name, F.lit("")).alias(name) for name in names]).groupBy("lang", *names).agg(F.count("*").alias("n"))
+    texts = text_bytes(documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), "lang")
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_runs(texts, longest, least))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _by_language(batches, longest):
+            columns, counts = words.runs(longest, frequent.value)
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), *columns, pa.array(counts, pa.int64())], ["lang", *names, "n"])
+
+    runs = texts.mapInArrow(counted, f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
+    return runs.groupBy("lang", *names).agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
@@ -41,9 +146,8 @@ def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
     The row without words holds the number of all words of the language.
     """
     names = [f"w{i}" for i in range(longest)]
-    sums = run_counts(documents, longest).rollup("lang", *names).agg(F.sum("n").alias("f")).where("lang is not null")
-    words = F.array_compact(F.array(*names))
-    return sums.select("lang", words.alias("words"), "f").where((F.size("words") == 0) | (F.col("f") >= least) & ~F.array_contains("words", ""))
+    sums = run_counts(documents, longest, least).rollup("lang", *names).agg(F.sum("n").alias("f")).where((F.col("f") >= least) & F.col("lang").isNotNull())
+    return sums.select("lang", F.array_compact(F.array(*names)).alias("words"), "f").where(~F.array_contains("words", ""))
 
 
 def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, best: int = BEST, covered: int = COVERED) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closingbell.llm.shared import table, text_bytes
+from closingbell.llm.shared import slices, table, text_bytes
 from closingbell.sinks.staging import stage
 
 LEAST = 10  # documents that make a line a repeated one
@@ -26,7 +26,6 @@ SHARD = 1_000_000  # lines in a shard of the index, on average
 MEMORY = 128 << 20  # bytes of the index that a worker holds at a time
 LINE_BYTES = 16  # bytes of the index per line, at most
 SPACE = b" \t\n\x0b\x0c\r"
-TOGETHER = 1 << 22  # bytes of text looked up at once
 
 
 class Shard(NamedTuple):
@@ -145,7 +144,7 @@ def _without_lines(texts: DataFrame, index: DataFrame, shards: int) -> DataFrame
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch):
+            for part in slices(batch):
                 texts = part.column("content").to_pylist()
                 keys = [_line_keys(text) for text in texts]
                 hits = iter(repeated(_as_numbers([key for line in keys for key in line if key])).tolist())
@@ -159,16 +158,6 @@ def _without_lines(texts: DataFrame, index: DataFrame, shards: int) -> DataFrame
     return texts.mapInArrow(cleaned, texts.schema)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``TOGETHER`` bytes of text; a longer text is a slice of its own."""
-    ends = np.cumsum([len(text.as_buffer()) for text in batch.column("content")])
-    start = 0
-    while start < len(batch):
-        upto = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + TOGETHER, "right"))
-        yield batch.slice(start, max(upto - start, 1))
-        start = max(upto, start + 1)
-
-
 def drop_repeated_lines(documents: DataFrame, least: int = LEAST, memory: int = MEMORY) -> DataFrame:
     """The texts without the lines that at least ``least`` documents hold.
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,17 @@ def text_bytes(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.select(*columns, content)
 
 
+def slices(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of ``content`` each; a longer text is a part of its own."""
+    ends = pc.cumulative_sum(pc.binary_length(batch.column("content")).cast(pa.int64())).to_numpy()
+    start = 0
+    while start < len(batch):
+        upto = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right"))
+        upto = max(upto, start + 1)
+        yield batch.slice(start, upto - start)
+        start = upto
+
+
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast if the staged table ``df`` has at most ``rows`` rows.
 

@@ -43,7 +43,6 @@ def test_same_as_plain_counting(spark):
 
 def test_many_shards_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "SHARD", 20)
-    monkeypatch.setattr(repeated_lines, "TOGETHER", 1000)
     documents = sample()
     frame = spark.createDataFrame(documents, "doc_id long, text string")
     assert sorted(map(tuple, drop_repeated_lines(frame, 3, memory=20 * 16 * 2).collect()), key=str) == plain_drop(documents, 3)
