@@ -135,7 +135,7 @@ def deliver(spark: SparkSession, arrived: DataFrame, path: str) -> DataFrame:
     """
     newest = lambda current, incoming: latest_lines(current.unionByName(incoming))
     archive.merge_into_archive(spark, path, arrived, columns=STAMPED_COLUMNS, combine=newest)
-    if not archive.archive_exists(spark, path):
+    if not archive.has_rows(spark, path):
         return arrived.select(*BAR_COLUMNS)
     raw = archive.read_archive(spark, path)
     years = [r.year for r in archive.with_year(arrived).select("year").distinct().collect()]
@@ -226,7 +226,7 @@ def run_daily_batch(
     calendar = _written(cal.trading_calendar(days), f"{root}/calendar")
     days = calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date"))
     delivered = increment
-    if archive.archive_exists(spark, f"{root}/raw"):
+    if archive.has_rows(spark, f"{root}/raw"):
         raw = archive.read_archive(spark, f"{root}/raw")
         delivered = funds_on_index_days(raw.select(*BAR_KEY), cal.index_dates(raw))
     return merge_and_refill(spark, root, increment, gap_ops.expected_grid(delivered, days), run)

@@ -2,91 +2,83 @@
 
 from __future__ import annotations
 
+import codecs
 import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closingbell.sinks.staging import stage
+
 LINE_SCHEMA = "path string, member string, line_no int, line string"
 
 
-FEED_LINE_SCHEMA = "line_id bigint, feed string, file_name string, line_no int, line string, received_at timestamp_ntz"
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files as ``path, received_at, line_no, line``, numbered from 1 in each file.
+
+    A file larger than a split is read by several tasks.  Each counts the lines
+    of its blocks; the number of a line is its place in its block after the
+    lines of all earlier blocks.  Lines end at ``\\n``; a carriage return before
+    it stays.  The lines are written to the work folder, so that places and
+    counts come from one reading of the files.
+    """
+    order = F.monotonically_increasing_id()  # rises along the lines of a block
+    read = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("block"), order.alias("place"), F.col("value").alias("line"),
+    )
+    lines = stage(read, "lines")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        .select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    )
+    return lines.join(blocks, ["path", "block"]).select("path", "received_at", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
+def decoded(line: Column, encoding: str) -> Column:
+    """Text that was read as UTF-8 but is in a one-byte ``encoding`` such as ``windows-1252``."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return line
+    upper = bytes(range(128, 256))
+    if b"\n".decode(encoding) != "\n" or len(upper.decode(encoding, "replace")) != 128:
+        raise ValueError(f"{encoding} is not a one-byte encoding")
+    return F.translate(F.decode(line.cast("binary"), "ISO-8859-1"), upper.decode("latin-1"), upper.decode(encoding, "replace"))
 
 
-def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str, encoding: str = "utf-8") -> DataFrame:
-    """Lines of whole text files with their file name and 1-based line number.
+def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str | None = None, encoding: str = "utf-8", files_before: int = 0) -> DataFrame:
+    """Lines of text files with their file name and 1-based line number; see :func:`numbered_lines`.
 
-    Each file is read as one value and split on line ends inside its task,
-    so line numbers are exact; files are the unit of parallelism, as vendor
-    files are small and many.  A trailing carriage return is kept.  UTF-8
-    files are read by the text source; files in another encoding (such as
-    ``windows-1252`` listings) are read as bytes and decoded per file.
+    Without a ``feed``, the folder that holds a file names it.  Line ids rise
+    with the files' age and the lines in them, as they are the booking order of
+    trades; ``files_before`` is the number of files read earlier.
     """
-    if encoding.lower().replace("_", "-") in ("utf-8", "utf8"):
-        files = spark.read.text(paths, wholetext=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            "value",
-        )
-        lines = files.select(
-            "path", "received_at",
-            F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line"),
-        ).select("path", "received_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    else:
-        raw = spark.read.format("binaryFile").load(paths).select(
-            "path", F.col("modificationTime").alias("received_at"), "content"
-        )
-        lines = raw.mapInPandas(
-            lambda it: _decode(it, encoding), "path string, received_at timestamp, line_no int, line string"
-        )
-    # Ids rise with the files' age and the lines in them: they are the booking order of trades.
-    files = lines.where("line_no = 1").select("path", "received_at")
-    order = files.select("path", F.row_number().over(Window.orderBy("received_at", "path")).alias("file_no"))
+    lines = numbered_lines(spark, paths)
+    files = lines.select("path", "received_at").distinct()
+    order = files.select("path", (F.row_number().over(Window.orderBy("received_at", "path")) + files_before).alias("file_no"))
+    folder, name = (F.try_element_at(F.split("path", "/"), F.lit(i)) for i in (-2, -1))
     return lines.join(order, "path").select(
         (F.shiftleft(F.col("file_no").cast("bigint"), 32) + F.col("line_no")).alias("line_id"),
-        F.lit(feed).alias("feed"),
-        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        (F.lit(feed) if feed else folder).alias("feed"),
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         "line_no",
-        "line",
+        decoded(F.col("line"), encoding).alias("line"),
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
     )
 
 
-def _decode(batches: Iterator[pd.DataFrame], encoding: str) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = {"path": [], "received_at": [], "line_no": [], "line": []}
-        for path, when, content in zip(batch["path"], batch["received_at"], batch["content"]):
-            lines = bytes(content).decode(encoding, errors="replace").split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
-            for n, line in enumerate(lines, start=1):
-                out["path"].append(path)
-                out["received_at"].append(when)
-                out["line_no"].append(n)
-                out["line"].append(line)
-        yield pd.DataFrame(out, columns=["path", "received_at", "line_no", "line"]).astype({"line_no": "int32"})
-
-
 def _expand(batches: Iterator[pd.DataFrame], member_prefix: str | None) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = {"path": [], "member": [], "line_no": [], "line": []}
         for path, content in zip(batch["path"], batch["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for member in archive.namelist():
                     if member_prefix and not member.split("/")[-1].startswith(member_prefix):
                         continue
-                    lines = archive.read(member).decode("utf-8", errors="replace").split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    for n, line in enumerate(lines, start=1):
-                        out["path"].append(path)
-                        out["member"].append(member)
-                        out["line_no"].append(n)
-                        out["line"].append(line)
-        yield pd.DataFrame(out, columns=["path", "member", "line_no", "line"]).astype({"line_no": "int32"})
+                    lines = archive.read(member).decode("utf-8", errors="replace").removesuffix("\n").split("\n")
+                    yield pd.DataFrame({"path": path, "member": member, "line_no": pd.RangeIndex(1, len(lines) + 1).astype("int32"), "line": lines})
 
 
 def expand_zip_members(archives: DataFrame, member_prefix: str | None = None) -> DataFrame:

@@ -222,6 +222,22 @@ def test_raw_vendor_files_become_numbered_lines(spark, tmp_path):
     assert parsed == [(4, Decimal("101.5")), (5, Decimal("102"))]
 
 
+def test_lines_of_a_file_in_many_splits_are_numbered_as_in_one(spark, tmp_path):
+    from closingbell.sources.files import read_feed_files
+
+    texts = {"long.csv": [f"line {n}" * (n % 7) for n in range(5000)], "short+1 %.csv": ["a", "", "b\r", ""], "empty.csv": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode().removesuffix(b"\n" if name == "long.csv" else b""))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        lines = read_feed_files(spark, str(tmp_path), "idx").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = sorted((name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1))
+    assert sorted((r.file_name, r.line_no, r.line) for r in lines) == want
+
+
 def test_windows_1252_listing_is_decoded_then_transliterated(spark, tmp_path):
     from closingbell.sources.files import read_feed_files
 
