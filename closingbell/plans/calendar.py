@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closingbell.operators import calendar as cal
 from closingbell.plans import inputs
 from closingbell.session import scratch_path
+from closingbell.sinks.versions import replace_table
 from closingbell.sources.feeds import feed_file_dates
 from closingbell.sources.tables import read_table
 
@@ -23,15 +24,12 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return cal.trading_calendar(inputs.trading_days(spark, data_dir))
 
 
-def write_calendar(calendar: DataFrame, path: str) -> DataFrame:
-    """Replace the calendar table as a whole and return it as written."""
-    calendar.coalesce(1).write.mode("overwrite").parquet(path)
-    return calendar.sparkSession.read.parquet(path)
+def trading_calendar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Calendar days from the first to the last index date with trading-day age.
 
-
-def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar days from the first to the last index date with trading-day age."""
-    return write_calendar(build_calendar(spark, data_dir), scratch_path(spark, "calendar"))
+    Replaces the calendar table at ``target`` (default: a new one) as a whole.
+    """
+    return replace_table(build_calendar(spark, data_dir).coalesce(1), target or scratch_path(spark, "calendar"))
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.operators import calendar as cal
@@ -15,6 +13,7 @@ from closingbell.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, MEASURES
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
 from closingbell.sinks.staging import at_once, stage
+from closingbell.sinks.versions import read_version, version_name, write_version
 from closingbell.sources import feeds
 from closingbell.sources.tables import read_table
 
@@ -68,32 +67,32 @@ def open_ended_codes(listings: DataFrame) -> DataFrame:
     )
 
 
-def keep_known(fund_bars: DataFrame, listings: DataFrame) -> DataFrame:
-    """Fund bars whose code is a listed open-ended scheme."""
-    return fund_bars.join(open_ended_codes(listings), "code", "left_semi").select(*fund_bars.columns)
+def keep_known(fund_bars: DataFrame, codes: DataFrame) -> DataFrame:
+    """Fund bars with one of the listed ``codes``."""
+    return fund_bars.join(codes, "code", "left_semi").select(*fund_bars.columns)
 
 
 def keep_known_fund_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed fund NAV bars of listed open-ended schemes only."""
     parsed = feeds.parse_fund_nav_feed(_lines(spark, data_dir)).rows
-    return keep_known(parsed, read_table(spark, data_dir, "listings"))
+    return keep_known(parsed, open_ended_codes(read_table(spark, data_dir, "listings")))
 
 
-def parse_bar_files(lines: DataFrame, listings: DataFrame, provenance: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Bars of all received files, funds on any day, plus every quarantined line."""
+def parse_bar_files(lines: DataFrame, provenance: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Bars of all received files, any fund on any day, plus every quarantined line."""
     idx = feeds.parse_index_feed(lines, provenance=provenance)
     nse = feeds.parse_nse_daily_feed(lines, provenance=provenance)
     bse = feeds.parse_bse_daily_feed(lines, provenance=provenance)
     mf = feeds.parse_fund_nav_feed(lines, provenance=provenance)
-    rows = idx.rows.unionByName(nse.rows).unionByName(bse.rows).unionByName(keep_known(mf.rows, listings))
+    rows = idx.rows.unionByName(nse.rows).unionByName(bse.rows).unionByName(mf.rows)
     rejects = idx.rejects.unionByName(nse.rejects).unionByName(bse.rejects).unionByName(mf.rejects)
     return rows, rejects
 
 
-def funds_on_index_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """``rows`` without the fund bars of days for which no index file came."""
+def listed_funds_on_index_days(rows: DataFrame, codes: DataFrame, days: DataFrame) -> DataFrame:
+    """``rows`` without fund bars of unlisted codes or of days for which no index file came."""
     fund = F.col("market") == "mf"
-    return rows.where(~fund).unionByName(cal.keep_trading_days(rows.where(fund), days))
+    return rows.where(~fund).unionByName(cal.keep_trading_days(keep_known(rows.where(fund), codes), days))
 
 
 def normalise(lines: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,8 +101,8 @@ def normalise(lines: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFra
     The dates of the index feed are the trading days that fund bars must
     fall on.
     """
-    rows, rejects = parse_bar_files(lines, listings)
-    return funds_on_index_days(rows, cal.index_dates(rows)).distinct(), rejects
+    rows, rejects = parse_bar_files(lines)
+    return listed_funds_on_index_days(rows, open_ended_codes(listings), cal.index_dates(rows)).distinct(), rejects
 
 
 def normalise_increment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +124,13 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     ).select(*STAMPED_COLUMNS)
 
 
-def deliver(spark: SparkSession, arrived: DataFrame, path: str) -> DataFrame:
+def deliver(spark: SparkSession, arrived: DataFrame, path: str, fund_codes: DataFrame, new_codes: DataFrame) -> DataFrame:
     """Merge parsed bars into the raw archive and return the bars that a store needs now.
 
     The archive keeps the origin of each bar, so the newest delivery of a key
     wins in whatever order files are processed.  An index file can come after
-    other files of its day; the archived bars of that day are then returned
-    again, as only now they are known to fall on a trading day.
+    other files of its day, and a fund's bars before its listing; archived bars
+    that had to wait for either are then returned again.
     """
     newest = lambda current, incoming: latest_lines(current.unionByName(incoming))
     archive.merge_into_archive(spark, path, arrived, columns=STAMPED_COLUMNS, combine=newest)
@@ -139,13 +138,17 @@ def deliver(spark: SparkSession, arrived: DataFrame, path: str) -> DataFrame:
         return arrived.select(*BAR_COLUMNS)
     raw = archive.read_archive(spark, path)
     years = [r.year for r in archive.with_year(arrived).select("year").distinct().collect()]
-    recent = raw.where(F.col("year").isin(years)).select(*BAR_COLUMNS)
+    concerned = F.col("year").isin(years)
+    if not new_codes.isEmpty():
+        concerned = concerned | (F.col("market") == "mf")
     new_days = F.broadcast(cal.index_dates(arrived).withColumn("new_day", F.lit(True)))
     due = (
-        recent.join(arrived.select(*BAR_KEY).withColumn("new_bar", F.lit(True)), BAR_KEY, "left")
-        .join(new_days, "trade_date", "left").where("new_bar or new_day")
+        raw.where(concerned).select(*BAR_COLUMNS)
+        .join(arrived.select(*BAR_KEY).withColumn("new_bar", F.lit(True)), BAR_KEY, "left")
+        .join(new_codes.select(F.lit("mf").alias("market"), "code", F.lit(True).alias("new_code")), ["market", "code"], "left")
+        .join(new_days, "trade_date", "left").where("new_bar or new_day or new_code")
     )
-    return funds_on_index_days(due.select(*BAR_COLUMNS), cal.index_dates(raw))
+    return listed_funds_on_index_days(due.select(*BAR_COLUMNS), fund_codes, cal.index_dates(raw))
 
 
 FLAGGED_COLUMNS = BAR_COLUMNS + ["is_filled"]
@@ -200,38 +203,68 @@ def merge_and_refill(
 def run_daily_batch(
     spark: SparkSession, lines: DataFrame, listings: DataFrame, root: str, batch_id: int | str | None = None
 ) -> DataFrame:
-    """The daily batch over a store kept under ``root`` (see :func:`seed_store`).
-
-    Normalises the received lines (index first), replaces the calendar, and
-    merges every bar into the raw archive, the processed archive and the
-    store; only fund bars must fall on a day with an index file.  Instruments
-    delivered so far get a filled row, flagged ``is_filled``, on each trading
-    day they miss between the first and last delivered one of their market.
-    The quarantined lines and the filled rows are side outputs.  Returns the
-    store as merged.
-
-    Lines may be split into batches in any way: the store ends up the same.
-    A repeated batch changes nothing.
+    """The daily batch over a store kept under ``root``; see :func:`ingest_bars`.
+
+    ``listings`` tells which funds are open-ended; the bars of others are left out.
+    """
+    return ingest_bars(spark, lines, open_ended_codes(listings), root, version_name(batch_id))
+
+
+def ingest_bars(spark: SparkSession, lines: DataFrame, fund_codes: DataFrame, root: str, run: str) -> DataFrame:
+    """Take the received lines into a store kept under ``root`` (see :func:`seed_store`).
+
+    Normalises the lines (index first), replaces the calendar, and merges every
+    bar into the raw archive, the processed archive and the store; only fund
+    bars must have a listed code and fall on a day with an index file.
+    Instruments delivered so far get a filled row, flagged ``is_filled``, on
+    each trading day they miss between the first and last delivered one of
+    their market.  The quarantined lines and the filled rows are side outputs.
+    Returns the store as merged.
+
+    Lines may be split into runs in any way: the store ends up the same.
+    A repeated run changes nothing.  Names of runs rise with time.
     """
-    run = batch_id if batch_id is not None else uuid.uuid4().hex[:12]
-    rows, rejects = parse_bar_files(lines, listings, provenance=True)
+    rows, rejects = parse_bar_files(lines, provenance=True)
     # The increment is parsed once and written; every later step reads it.
-    _, arrived = at_once(
+    _, arrived, fund_codes = at_once(
         lambda: rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}"),
         lambda: _written(latest_lines(rows), f"{root}/increment/batch={run}"),
+        lambda: write_version(fund_codes, f"{root}/fund-codes", run),
     )
-    increment = stage(deliver(spark, arrived, f"{root}/raw"), "increment")
+    known = read_version(spark, f"{root}/fund-codes", before=run)
+    new_codes = fund_codes if known is None else fund_codes.join(known, "code", "left_anti")
+    increment = stage(deliver(spark, arrived, f"{root}/raw", fund_codes, new_codes), "increment")
     archive.finish_merges(spark, f"{root}/store", archive.MONTHLY)
     days = cal.index_dates(read_store(spark, f"{root}/store").where(~F.col("is_filled")), increment)
-    calendar = _written(cal.trading_calendar(days), f"{root}/calendar")
+    calendar = write_version(cal.trading_calendar(days), f"{root}/calendar", run)
     days = calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date"))
     delivered = increment
     if archive.has_rows(spark, f"{root}/raw"):
         raw = archive.read_archive(spark, f"{root}/raw")
-        delivered = funds_on_index_days(raw.select(*BAR_KEY), cal.index_dates(raw))
+        delivered = listed_funds_on_index_days(raw.select(*BAR_KEY), fund_codes, cal.index_dates(raw))
     return merge_and_refill(spark, root, increment, gap_ops.expected_grid(delivered, days), run)
 
 
+def traced_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store under ``root`` with ``file_name`` and ``line_no`` of the vendor line each price comes from.
+
+    A filled row names the line of the bar it copies; both are NULL for bars
+    that were in the store from its start.
+    """
+    store = read_store(spark, f"{root}/store")
+    if not archive.has_rows(spark, f"{root}/raw"):
+        return store.select("*", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"))
+    raw = archive.read_archive(spark, f"{root}/raw", BAR_KEY + ["file_name", "line_no"])
+    origins = listed_funds_on_index_days(raw.drop("year"), read_version(spark, f"{root}/fund-codes"), cal.index_dates(raw))
+    own = F.struct("file_name", F.col("line_no").cast("bigint").alias("line_no"))
+    earlier = Window.partitionBy("market", "code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        store.join(origins, BAR_KEY, "left")
+        .withColumn("origin", F.last(F.when(~F.col("is_filled"), own), ignorenulls=True).over(earlier))
+        .select(*FLAGGED_COLUMNS, "origin.file_name", "origin.line_no")
+    )
+
+
 def refill_after_revisions(
     spark: SparkSession, root: str, increment: DataFrame, days: DataFrame, run: int | str = "revisions"
 ) -> DataFrame:
@@ -331,14 +364,14 @@ FUND_NAV_REJECTS_SQL = f"SELECT line_id, file_name, line_no, reason FROM ({_FUND
 
 KEEP_KNOWN_FUND_CODES_SQL = f"SELECT DISTINCT {_BARS} FROM ({_FUND_LINES}) WHERE code IN ({_OPEN_ENDED})"
 
-_NORMALISED_LINES = f"""
+NORMALISED_LINES = f"""
   SELECT * FROM ({_INDEX_LINES})
   UNION ALL SELECT * FROM ({_NSE_LINES})
   UNION ALL SELECT * FROM ({_BSE_LINES})
   UNION ALL SELECT * FROM ({_FUND_LINES}) WHERE code IN ({_OPEN_ENDED})
     AND trade_date IN (SELECT trade_date FROM ({_INDEX_LINES}))"""
 
-NORMALISE_INCREMENT_SQL = f"SELECT DISTINCT {_BARS} FROM ({_NORMALISED_LINES})"
+NORMALISE_INCREMENT_SQL = f"SELECT DISTINCT {_BARS} FROM ({NORMALISED_LINES})"
 
 PARSE_OFFSET_FEED_SQL = """
 WITH l AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM feed_lines WHERE feed = 'offset'),
@@ -363,7 +396,7 @@ WHERE dd IS NOT NULL AND dd IS DISTINCT FROM prev_dd AND TRY_CAST(f[2] AS DECIMA
 """
 
 DAILY_INGEST_BATCH_SQL = f"""
-WITH n AS ({_NORMALISED_LINES}),
+WITH n AS ({NORMALISED_LINES}),
 inc_all AS (
   SELECT {_BARS} FROM (
     SELECT *, row_number() OVER (PARTITION BY market, code, trade_date

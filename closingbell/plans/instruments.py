@@ -10,6 +10,7 @@ from closingbell.plans import inputs
 from closingbell.schemas import INSTRUMENT_COLUMNS
 from closingbell.session import scratch_path
 from closingbell.sinks import text
+from closingbell.sinks.versions import replace_table
 from closingbell.sources import listings as src
 from closingbell.sources.tables import read_table
 
@@ -106,11 +107,12 @@ def refreshed_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return ins.tag_derivatives(upserted, read_table(spark, data_dir, "fno_codes"))
 
 
-def refresh_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instrument job: upsert fresh listings into the master, re-tag derivatives, write it."""
-    path = scratch_path(spark, "instruments")
-    refreshed_master(spark, data_dir).write.mode("overwrite").partitionBy("market").parquet(path)
-    return spark.read.parquet(path).select(*INSTRUMENT_COLUMNS)
+def refresh_instrument_master(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Instrument job: upsert fresh listings into the master and re-tag derivatives.
+
+    Replaces the master at ``target`` (default: a new one) as a whole.
+    """
+    return replace_table(refreshed_master(spark, data_dir).select(*INSTRUMENT_COLUMNS), target or scratch_path(spark, "instruments"))
 
 
 def listed_instruments(lines: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ earlier runs left:
 
 - ``raw``, ``processed``: archives of all delivered bars, never cleaned
 - ``store``: real and filled bars, read cleaned through :func:`clean_bars`
-- ``calendar``, ``instruments``, ``trades``: replaced as a whole; ``broker-files`` keeps what trades are made from
+- ``calendar``, ``instruments``, ``trades``, ``returns``: replaced as a whole; ``broker-files`` keeps what trades are made from
+- ``files``, ``fund-codes``: vendor files taken in and fund codes listed so far
 - ``rejects``, ``gaps``, ``audit``: what each run set aside, filled or removed
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +21,27 @@ from pyspark.sql import functions as F
 from closingbell.operators import instruments as ins
 from closingbell.operators import quality
 from closingbell.plans import cleaning, feeds, inputs
-from closingbell.plans.instruments import listing_choices
-from closingbell.plans.portfolio import consolidate
+from closingbell.plans.instruments import listed_instruments, listing_choices
+from closingbell.plans.portfolio import consolidate, match_trades
 from closingbell.session import scratch_path
 from closingbell.sinks.staging import at_once, stage
 from closingbell.sinks.versions import read_version, write_version
+from closingbell.sources.files import read_feed_files
+from closingbell.sources.listings import parse_fund_scheme_listing
 from closingbell.sources.tables import read_table
 
 BROKER_FEEDS = ("watchlist", "icici", "upstox")
 
 
-def clean_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def clean_bars(spark: SparkSession, root: str, traced: bool = False) -> tuple[DataFrame, DataFrame]:
     """The bars that users read, filled rows flagged, and the removed ones.
 
     Bars with NAV 0 are left out and fund NAVs after a scale jump are divided
     by its factor.  The stored bars keep their values, so a revision that
-    undoes a jump also undoes its repair.
+    undoes a jump also undoes its repair.  ``traced`` adds the vendor line of
+    each price; see :func:`closingbell.plans.feeds.traced_store`.
     """
-    store = feeds.read_store(spark, f"{root}/store")
+    store = feeds.traced_store(spark, root) if traced else feeds.read_store(spark, f"{root}/store")
     days = trading_days(spark, root)
     split = quality.drop_zero_nav(store)
     return quality.repair_scale_jumps(split.kept, quality.detect_scale_jumps(split.kept, days)), split.removed
@@ -44,7 +49,7 @@ def clean_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def trading_days(spark: SparkSession, root: str) -> DataFrame:
     """The trading days in the calendar of the last run."""
-    return spark.read.parquet(f"{root}/calendar").where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date"))
+    return read_version(spark, f"{root}/calendar").where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date"))
 
 
 def start_store(bars: DataFrame, master: DataFrame, root: str) -> None:
@@ -56,17 +61,52 @@ def start_store(bars: DataFrame, master: DataFrame, root: str) -> None:
 def run_night(
     spark: SparkSession, root: str, night: dt.date, lines: DataFrame, listings: DataFrame, derivatives: DataFrame
 ) -> None:
-    """Bring the store under ``root`` up to date with the files received for one night.
+    """Bring the store under ``root`` up to date with the lines and parsed listings received for one night."""
+    update_store(spark, root, night, lines, listing_choices(listings), feeds.open_ended_codes(listings), derivatives)
 
-    Ingests the bars and fills gaps, then refreshes the instrument master from
-    the listings and prunes it, and replaces the trades if broker files came.
-    Every removed bar and instrument is listed in the audit with its reason.
-    A repeated or restarted night gives the same tables.
+
+def run_folder(
+    spark: SparkSession, root: str, incoming: str, night: dt.date, derivatives: DataFrame, encoding: str = "utf-8"
+) -> None:
+    """Take in the vendor files that came into a folder up to one night.
+
+    ``incoming`` holds a folder per feed.  Files that an earlier night took are
+    not read again unless they have changed since.  Instruments and open-ended
+    fund codes come from the listing files among them.
+    """
+    run = night.isoformat()
+    taken = read_version(spark, f"{root}/files", before=run)
+    files = spark.read.format("binaryFile").load(f"{incoming}/*/*").select("path", F.col("modificationTime").alias("received_at"))
+    new = files.where(F.to_date("received_at") <= F.lit(night))
+    if taken is not None:
+        new = new.join(taken, ["path", "received_at"], "left_anti")
+    new = stage(new, "new-files")
+    # File names of one night; signs with a meaning in path patterns are taken literally.
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in new.select("path").collect()]
+    if not paths:
+        return
+    lines = stage(read_feed_files(spark, paths, encoding=encoding, files_before=taken.count() if taken is not None else 0), "vendor-lines")
+    codes = parse_fund_scheme_listing(lines).select("code")
+    known = read_version(spark, f"{root}/fund-codes", before=run)
+    codes = (codes if known is None else codes.union(known)).distinct()
+    update_store(spark, root, night, lines, listed_instruments(lines), codes, derivatives)
+    write_version(new if taken is None else taken.union(new), f"{root}/files", run)
+
+
+def update_store(
+    spark: SparkSession, root: str, night: dt.date, lines: DataFrame, instruments: DataFrame, fund_codes: DataFrame, derivatives: DataFrame
+) -> None:
+    """One night's work on the store under ``root``.
+
+    Ingests the bars and fills gaps, then refreshes the instrument master with
+    ``instruments`` and prunes it, and replaces the trades and their returns if
+    broker files came.  Every removed bar and instrument is listed in the audit
+    with its reason.  A repeated or restarted night gives the same tables.
     """
     run = night.isoformat()
     tagged, _ = at_once(
-        lambda: refresh_instruments(spark, root, run, lines, listings, derivatives),
-        lambda: feeds.run_daily_batch(spark, lines, listings, root, batch_id=run),
+        lambda: refresh_instruments(spark, root, run, lines, instruments, derivatives),
+        lambda: feeds.ingest_bars(spark, lines, fund_codes, root, run),
     )
     bars, removed = clean_bars(spark, root)
     bars = stage(bars.select("market", "code", "trade_date", "nav", "volume"), "clean-bars")
@@ -79,16 +119,17 @@ def run_night(
 
 
 def refresh_instruments(
-    spark: SparkSession, root: str, run: str, lines: DataFrame, listings: DataFrame, derivatives: DataFrame
+    spark: SparkSession, root: str, run: str, lines: DataFrame, instruments: DataFrame, derivatives: DataFrame
 ) -> DataFrame:
-    """The last master with fresh listings and derivative tags, not yet pruned; replaces the trades if broker files came."""
-    upserted = ins.upsert_instruments(read_version(spark, f"{root}/instruments", before=run), listing_choices(listings))
+    """The last master with fresh instruments and derivative tags, not yet pruned; replaces trades and returns if broker files came."""
+    upserted = ins.upsert_instruments(read_version(spark, f"{root}/instruments", before=run), instruments)
     tagged = stage(ins.tag_derivatives(upserted, derivatives), "tagged")
     broker_lines = lines.where(F.col("feed").isin(*BROKER_FEEDS))
     if not broker_lines.isEmpty():
         write_version(broker_lines, f"{root}/broker-files", run)
         # Brokers send their files on different nights; the trades are always made from all of them.
-        write_version(consolidate(spark.read.parquet(f"{root}/broker-files"), tagged), f"{root}/trades", run)
+        trades = write_version(consolidate(spark.read.parquet(f"{root}/broker-files"), tagged), f"{root}/trades", run)
+        write_version(match_trades(trades).matches, f"{root}/returns", run)
     return tagged
 
 

@@ -12,6 +12,7 @@ from closingbell.plans import inputs
 from closingbell.plans.cleaning import REPAIR_SCALE_JUMPS_SQL
 from closingbell.session import scratch_path
 from closingbell.sinks.staging import stage
+from closingbell.sinks.versions import replace_table
 from closingbell.sources import trades as src
 from closingbell.sources.tables import read_table
 
@@ -49,11 +50,10 @@ def consolidate(lines: DataFrame, instruments: DataFrame) -> DataFrame:
     return pf.default_zero_price(pf.resolve_code(pf.resolve_isin(trades, instruments), instruments))
 
 
-def consolidate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Portfolio job: replace the trades table as a whole and return it."""
-    path = scratch_path(spark, "trades")
-    consolidate(_lines(spark, data_dir), inputs.instrument_master(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def consolidate_portfolio(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Portfolio job: replace the trades table at ``target`` (default: a new one) as a whole and return it."""
+    trades = consolidate(_lines(spark, data_dir), inputs.instrument_master(spark, data_dir))
+    return replace_table(trades, target or scratch_path(spark, "trades"))
 
 
 def resolve_trade_isin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +89,22 @@ def fifo_uncovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.sale_coverage(_book(spark, data_dir)).where(F.col("uncovered_qty") > 0)
 
 
-def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From broker files to returns: load all trades, then match sales to lots per listed stock.
+def match_trades(trades: DataFrame):
+    """Match sales to lots per listed stock.
 
     Trades without a market, code, action, date, price or positive quantity
-    take no part.  The uncovered units of each sale are written beside the
-    trades table.
+    take no part.
     """
-    trades = consolidate_portfolio(spark, data_dir)
     usable = trades.dropna(subset=["market", "code", "action", "qty", "price", "trade_date"]).where("qty > 0")
-    found = pf.match_lots_fifo(usable, ["market", "code"])
+    return pf.match_lots_fifo(usable, ["market", "code"])
+
+
+def portfolio_returns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """From broker files to returns: load all trades, then match sales to lots per listed stock.
+
+    The uncovered units of each sale are written beside the trades table.
+    """
+    found = match_trades(consolidate_portfolio(spark, data_dir, target))
     found.sales.write.parquet(scratch_path(spark, "sale-coverage"))
     return found.matches
 

@@ -6,6 +6,7 @@ import codecs
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 from closingbell.sinks.staging import stage
 
-LINE_SCHEMA = "path string, member string, line_no int, line string"
-
 
 def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of text files as ``path, received_at, line_no, line``, numbered from 1 in each file.
@@ -52,11 +51,15 @@ def decoded(line: Column, encoding: str) -> Column:
 def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str | None = None, encoding: str = "utf-8", files_before: int = 0) -> DataFrame:
     """Lines of text files with their file name and 1-based line number; see :func:`numbered_lines`.
 
+    Archives among listed ``paths`` (``.zip``) are read as the files in them.
     Without a ``feed``, the folder that holds a file names it.  Line ids rise
     with the files' age and the lines in them, as they are the booking order of
     trades; ``files_before`` is the number of files read earlier.
     """
-    lines = numbered_lines(spark, paths)
+    zips = [path for path in paths if path.endswith(".zip")] if isinstance(paths, list) else []
+    plain = [path for path in paths if path not in zips] if zips else paths
+    read = ([numbered_lines(spark, plain)] if plain else []) + ([stage(zipped_lines(spark, zips), "zipped-lines")] if zips else [])
+    lines = reduce(DataFrame.unionByName, read)
     files = lines.select("path", "received_at").distinct()
     order = files.select("path", (F.row_number().over(Window.orderBy("received_at", "path")) + files_before).alias("file_no"))
     folder, name = (F.try_element_at(F.split("path", "/"), F.lit(i)) for i in (-2, -1))
@@ -70,27 +73,23 @@ def read_feed_files(spark: SparkSession, paths: str | list[str], feed: str | Non
     )
 
 
-def _expand(batches: Iterator[pd.DataFrame], member_prefix: str | None) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if member_prefix and not member.split("/")[-1].startswith(member_prefix):
-                        continue
-                    lines = archive.read(member).decode("utf-8", errors="replace").removesuffix("\n").split("\n")
-                    yield pd.DataFrame({"path": path, "member": member, "line_no": pd.RangeIndex(1, len(lines) + 1).astype("int32"), "line": lines})
-
+def zipped_lines(spark: SparkSession, paths: list[str], member_prefix: str = "") -> DataFrame:
+    """Lines of the files in zip archives, shaped as by :func:`numbered_lines`, as if they lay beside the archive.
 
-def expand_zip_members(archives: DataFrame, member_prefix: str | None = None) -> DataFrame:
-    """Member lines of zip archives given as ``(path, content)`` rows.
-
-    Zip archives cannot be split, so each archive is expanded whole inside
-    one task with Python's ``zipfile``; tasks run in parallel over archives.
+    An archive cannot be split, so one task unpacks it, a member at a time.
     ``member_prefix`` keeps only members whose name starts with it.
     """
-    return archives.select("path", "content").mapInPandas(lambda it: _expand(it, member_prefix), LINE_SCHEMA)
-
 
-def read_zip_files(spark: SparkSession, paths: str | list[str], member_prefix: str | None = None) -> DataFrame:
-    """Member lines of zip archives on storage, read with the binary file source."""
-    return expand_zip_members(spark.read.format("binaryFile").load(paths), member_prefix)
+    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, received_at, content in batch.itertuples(index=False):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for member in archive.namelist():
+                        name = member.split("/")[-1]
+                        if name and name.startswith(member_prefix):
+                            lines = archive.read(member).decode("utf-8", errors="replace").removesuffix("\n").split("\n")
+                            yield pd.DataFrame({"path": path.rsplit("/", 1)[0] + "/" + name, "received_at": received_at,
+                                                "line_no": pd.RangeIndex(1, len(lines) + 1).astype("int32"), "line": lines})
+
+    archives = spark.read.format("binaryFile").load(paths).select("path", F.col("modificationTime").alias("received_at"), "content")
+    return archives.mapInPandas(unpacked, "path string, received_at timestamp, line_no int, line string")
