@@ -1,19 +1,21 @@
 """Mix a corpus so that its domains reach target shares of the tokens.
 
 A classifier learned from a labelled table gives each document a soft
-membership in every domain.  Projected-gradient steps then fit a nonnegative
-rate per document, so that the expected tokens of each domain meet its target.
+membership in every domain.  Projected-gradient steps then fit a bounded,
+nonnegative rate per document, so that the expected tokens of each domain meet
+its target while most documents are used once.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm.shared import table, text_bytes
@@ -23,7 +25,10 @@ DOMAINS = ("clean", "poor", "toxic")
 TARGETS = {"clean": 0.94, "poor": 0.05, "toxic": 0.01}
 SAMPLE = 10_000  # labelled documents the classifier learns from, on average at most
 TERMS = 300  # words whose presence the classifier looks at
+MOST = 4.0  # how often a document may be used
 STEPS = 25
+log = logging.getLogger(__name__)
+
 WORD = re.compile(rb"[a-z\x80-\xff]+")
 LOOKS = 8  # numbers that describe how a text is written
 
@@ -143,34 +148,61 @@ def memberships(documents: DataFrame, model: Classifier) -> DataFrame:
     return text_bytes(documents, F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(judged, schema)
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """``members`` with a ``rate``: how often to use each document, 0 or more.
+def fit_rates(members: DataFrame, targets: dict[str, float], most: float = MOST) -> DataFrame:
+    """``members`` with a ``rate``: how often to use each document, between 0 and ``most``.
 
-    The total is as large as the scarcest domain allows without repeating it.
-    Each step adds up the expected tokens of every domain over all documents
-    and moves all rates against the gap to the targets; gaps are weighed by
-    how much the domains overlap.  A rate is an expression of the gaps so far,
-    so no state per document is kept between steps.
+    The domain with the largest target keeps its tokens, and the others get
+    their shares beside it.  A domain too rare to reach its share at the
+    highest rate has no target, so its documents are neither dropped nor
+    multiplied for it.  Among all rates that meet the targets, those closest to
+    1 in the least squares are sought: steps against the gaps to the targets
+    add up, and what they ask of a document is projected to the allowed range.
+    All that is kept between steps is a number per domain.
     """
-    domains = list(targets)
+    share = np.array(list(targets.values()), float)
     weight = F.col("n_tokens").cast("double")
-    overlaps = members.agg(*[F.coalesce(F.sum(weight * F.col(a) * F.col(b)), F.lit(0.0)) for a in domains for b in domains]).first()
-    overlap = np.array(overlaps, float).reshape(len(domains), -1)
-    share = np.array([targets[d] for d in domains]) / sum(targets.values())
-    present = overlap.sum(1)
-    wanted = share * min((p / s for p, s in zip(present, share) if s), default=0)
-    inverse = np.linalg.pinv(overlap)
-    rate = F.lit(1.0)
+
+    def asked(steps: np.ndarray, domains: list[str]) -> Column:
+        return F.lit(1.0) + sum((F.col(d) * float(s) for d, s in zip(domains, steps)), F.lit(0.0))
+
+    def totals(steps: np.ndarray, domains: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how they change with the steps."""
+        rate = asked(steps, domains)
+        free = F.when((rate > 0) & (rate < most), weight).otherwise(0.0)
+        sums = [weight * F.col(d) * _within(rate, most) for d in domains] + [free * F.col(a) * F.col(b) for a in domains for b in domains]
+        found = np.array(members.agg(*[F.coalesce(F.sum(s), F.lit(0.0)) for s in sums]).first(), float)
+        return found[: len(domains)], found[len(domains) :].reshape(len(domains), -1)
+
+    present, _ = totals(np.zeros(len(share)), list(targets))
+    wanted = share / share.max() * present[share.argmax()]
+    reachable = wanted <= most * present
+    if not reachable.all():
+        log.warning("Too rare for their targets: %s", ", ".join(d for d, r in zip(targets, reachable) if not r))
+    domains, wanted = [d for d, r in zip(targets, reachable) if r], wanted[reachable]
+
+    steps, length = np.zeros(len(domains)), 1.0
+    now, change = totals(steps, domains)
     for _ in range(STEPS):
-        now = np.array(members.agg(*[F.coalesce(F.sum(weight * F.col(d) * rate), F.lit(0.0)) for d in domains]).first(), float)
-        if np.abs(now - wanted).sum() <= 1e-4 * max(wanted.sum(), 1):
+        gap = now - wanted
+        if np.abs(gap).sum() <= 1e-4 * wanted.sum() or length < 1e-3:
             break
-        move = inverse @ (now - wanted)
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col(d) * float(m) for d, m in zip(domains, move)), F.lit(0.0)))
-    return members.withColumn("rate", rate)
+        steady = change + 1e-6 * np.trace(change) * np.eye(len(domains)) + 1e-9 * np.eye(len(domains))
+        ahead = steps - length * np.linalg.solve(steady, gap)
+        then, then_change = totals(ahead, domains)
+        if np.linalg.norm(then - wanted) < np.linalg.norm(gap):
+            steps, now, change, length = ahead, then, then_change, min(2 * length, 1.0)
+        else:
+            length /= 4
+    if np.abs(now - wanted).sum() > 0.01 * wanted.sum():
+        log.warning("Targets not met; tokens by domain: %s, wanted: %s", dict(zip(domains, now.round())), wanted.round())
+    return members.withColumn("rate", _within(asked(steps, domains), most))
+
+
+def _within(rate: Column, most: float) -> Column:
+    return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(most)))
 
 
-def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, most: float = MOST) -> DataFrame:
     """How often each document should be used to give the domains their target shares of tokens.
 
     ``labels`` names the domain of some documents: toxic (``toxic`` = 1), else
@@ -180,14 +212,16 @@ def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = TAR
     a hash of ``doc_id``, so that its mean is kept.
 
     Null and empty texts have no tokens and follow the rates of their domains.
-    Without labels all domains are equally likely everywhere and targets
-    cannot be met: all rates are then equal.
+    Without labelled documents nothing tells the domains apart, and every
+    document is used once.  Targets that cannot be met are logged.
     """
     if not set(targets) <= set(DOMAINS) or min(targets.values()) < 0 or not sum(targets.values()):
         raise ValueError(f"targets need nonnegative shares of {DOMAINS}, not all zero")
-    members = stage(memberships(documents, learn_domains(documents, labels)), "memberships")
+    model = learn_domains(documents, labels)
+    members = stage(memberships(documents, model), "memberships")
+    rates = fit_rates(members, targets, most) if model.weights.any() else members.withColumn("rate", F.lit(1.0))
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / float(1 << 53)
-    return fit_rates(members, targets).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
