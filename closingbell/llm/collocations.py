@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm.shared import slices, table, text_bytes
@@ -23,6 +23,7 @@ from closingbell.session import shuffle_partitions
 from closingbell.sinks.staging import stage
 
 BREAK = b"."
+HASH_BITS = 40  # of a run while frequent ones are looked for
 MAP_BITS = 27  # the map of frequent runs has 2 to this power bits
 # A-Z in lower case, white space within a piece of text as spaces, and all signs that no phrase crosses as line ends.
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * b"\n")
@@ -58,8 +59,8 @@ class Words:
             yield keys, possible
             possible = possible & _marked(frequent, keys)
 
-    def runs(self, longest: int, frequent: np.ndarray) -> tuple[list[pa.Array], np.ndarray]:
-        """The distinct runs as columns of words, and their counts.
+    def runs(self, longest: int, frequent: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The distinct runs, their words divided by spaces, and their counts.
 
         A run starts at every word and ends where its piece of text does, or
         before it would become rare; it is then filled up with empty words.
@@ -73,7 +74,7 @@ class Words:
         for column in columns[1:]:
             keys = np.unique(keys, return_inverse=True)[1] * len(self.words) + column
         _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        return [self.words.take(pa.array(column[first])) for column in columns], counts
+        return pc.binary_join_element_wise(*[self.words.take(pa.array(column[first])) for column in columns], " "), counts
 
 
 def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -111,11 +112,11 @@ def frequent_runs(texts: DataFrame, longest: int, least: int) -> np.ndarray:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, words in _by_language(batches, longest):
                 *_, (keys, possible) = words.lengths(size, found.value)
-                keys, counts = np.unique(keys[possible], return_counts=True)
+                keys, counts = np.unique(keys[possible] >> np.uint64(64 - HASH_BITS), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["run", "n"])
 
         runs = texts.mapInArrow(counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        spot = F.shiftrightunsigned("run", 64 - MAP_BITS)
+        spot = F.shiftright("run", HASH_BITS - MAP_BITS)
         spots = runs.select(F.shiftright(spot, part_bits).alias("part"), spot.bitwiseAND(F.lit((1 << part_bits) - 1)).alias("bit")).distinct()
         for row in spots.groupBy("part").applyInArrow(packed, "part long, bits binary").collect():
             bitmap[row["part"]] |= np.frombuffer(row["bits"], np.uint8)
@@ -127,27 +128,34 @@ def run_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
 
     Runs end early where no frequent phrase goes on; see :meth:`Words.runs`.
     """
-    names = [f"w{i}" for i in range(longest)]
     texts = text_bytes(documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), "lang")
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_runs(texts, longest, least))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _by_language(batches, longest):
-            columns, counts = words.runs(longest, frequent.value)
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), *columns, pa.array(counts, pa.int64())], ["lang", *names, "n"])
+            runs, counts = words.runs(longest, frequent.value)
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), runs, pa.array(counts, pa.int64())], ["lang", "run", "n"])
 
-    runs = texts.mapInArrow(counted, f"lang string, {', '.join(f'{name} string' for name in names)}, n long")
-    return runs.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    runs = texts.mapInArrow(counted, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    words = runs.select("lang", F.split("run", " ").alias("words"), "n")
+    return words.select("lang", *[F.col("words")[i].alias(f"w{i}") for i in range(longest)], "n")
 
 
 def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
-    """``lang, words, f`` of all phrases up to ``longest`` words with at least ``least`` occurrences.
+    """``lang, phrase, size, f`` of all phrases up to ``longest`` words with at least ``least`` occurrences.
 
-    The row without words holds the number of all words of the language.
+    The empty phrase of size 0 stands for all words of the language.
     """
     names = [f"w{i}" for i in range(longest)]
     sums = run_counts(documents, longest, least).rollup("lang", *names).agg(F.sum("n").alias("f")).where((F.col("f") >= least) & F.col("lang").isNotNull())
-    return sums.select("lang", F.array_compact(F.array(*names)).alias("words"), "f").where(~F.array_contains("words", ""))
+    words = F.array_compact(F.array(*names))
+    return sums.where(~F.array_contains(words, "")).select("lang", F.array_join(words, " ").alias("phrase"), F.size(words).alias("size"), "f")
+
+
+def _words_of(phrase: Column, first: Column, size: Column) -> Column:
+    """``size`` words of a phrase, beginning with the ``first`` (from 1)."""
+    upto = lambda text, count: F.call_function("substring_index", text, F.lit(" "), count)
+    return upto(upto(phrase, first + size - 1), -size)
 
 
 def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, best: int = BEST, covered: int = COVERED) -> DataFrame:
@@ -164,26 +172,24 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     words of the language.
     """
     phrases = stage(phrase_counts(documents, longest, least), "phrases")
-    candidates = phrases.where(F.size("words") > 1)
+    candidates = phrases.where(F.col("size") > 1)
+    size, phrase = F.col("size"), F.col("phrase")
 
-    part = lambda side, count: phrases.select("lang", F.col("words").alias(side), F.col("f").alias(count))
-    size = F.size("words")
+    part = lambda name, count: phrases.select(F.col("lang").alias(f"{name}_lang"), phrase.alias(name), F.col("f").alias(count))
+    within = lambda name, words: (F.col("lang") == F.col(f"{name}_lang")) & (F.col(name) == words)
     cuts = (
-        candidates.select("lang", "words", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
-        .select("*", F.slice("words", F.lit(1), F.col("k")).alias("first"), F.slice("words", F.col("k") + 1, size).alias("rest"))
-        .join(part("first", "l"), ["lang", "first"]).join(part("rest", "r"), ["lang", "rest"])
+        candidates.select("lang", "phrase", "size", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
+        .join(part("first", "l"), within("first", _words_of(phrase, F.lit(1), F.col("k")))).select("lang", "phrase", "size", "a", "k", "l")
+        .join(part("rest", "r"), within("rest", _words_of(phrase, F.col("k") + 1, size - F.col("k"))))
     )
     exact = lambda name: f"cast({name} as decimal(19, 0))"  # products can exceed 64 bits
     score = F.expr(f"(1000000 * {exact('a')} * {exact('a')}) div ({exact('l')} * {exact('r')})")
-    lowest = cuts.groupBy("lang", "words", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
-    within = F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda m: F.transform(F.sequence(F.lit(1), size - m + 1), lambda i: F.slice("words", i, m))))
-    longer = (
-        candidates.where(size > 2).select("lang", F.explode(within).alias("words"), "f")
-        .groupBy("lang", "words").agg(F.max("f").alias("longer"))
-    )
-    kept = lowest.join(longer, ["lang", "words"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
-    rows = kept.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
+    inside = F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda m: F.transform(F.sequence(F.lit(1), size - m + 1), lambda i: _words_of(phrase, i, m))))
+    longer = candidates.where(size > 2).select("lang", F.explode(inside).alias("phrase"), "f").groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
+    kept = lowest.join(longer, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
+    rows = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
     # The best of each share of a language first, so that no task ranks all phrases of one.
     share = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(documents.sparkSession)))
@@ -192,7 +198,7 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
         rows.withColumn("share", share).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).where(F.col("rank") <= best)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= best)
     )
-    totals = phrases.where(size == 0).select("lang", F.col("f").alias("n"))
+    totals = phrases.where("size = 0").select("lang", F.col("f").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
