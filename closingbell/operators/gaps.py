@@ -8,6 +8,7 @@ groups are bounded by the calendar span, not by data volume.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,27 +18,78 @@ from closingbell.schemas import BAR_COLUMNS
 FILLED_MEASURES = ["open", "high", "low", "nav", "adjclose"]
 
 
+def expected_days(delivered: DataFrame, days: DataFrame) -> DataFrame:
+    """The trading days of each market from its first to its last delivered one.
+
+    ``delivered`` has ``market, trade_date``.  One row per market and day.
+    """
+    on_days = delivered.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi")
+    ranges = on_days.groupBy("market").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
+    spans = ranges.select("market", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
+    return spans.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi").select("market", "trade_date")
+
+
+def cells(instruments: DataFrame, market_days: DataFrame) -> DataFrame:
+    """Each instrument on each day of its market.
+
+    The days of a market are packed into one array (bounded by the calendar)
+    and exploded per instrument, so there is no cross join.
+    """
+    per_market = market_days.groupBy("market").agg(F.array_sort(F.collect_list("trade_date")).alias("days"))
+    return instruments.join(F.broadcast(per_market), "market").select("market", "code", F.explode("days").alias("trade_date"))
+
+
 def expected_grid(increment: DataFrame, days: DataFrame, skip_markets=("idx",)) -> DataFrame:
     """Cells each delivered instrument should have.
 
     Per market, the range runs from the first to the last trading day among
     the increment's dates.  Each instrument of the increment, also one without
-    a bar on a trading day, gets one cell per trading day in its market's range.  The trading days of each market are
-    packed into one array per market (bounded by the calendar) and exploded
-    per instrument, so there is no cross join.
+    a bar on a trading day, gets one cell per trading day in its market's range.
     """
     inc = increment.where(~F.col("market").isin(*skip_markets))
-    ranges = inc.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi").groupBy("market").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    spans = ranges.select("market", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
-    per_market = (
-        spans.join(F.broadcast(days.select("trade_date")), "trade_date", "left_semi")
-        .groupBy("market")
-        .agg(F.array_sort(F.collect_list("trade_date")).alias("days"))
-    )
-    instruments = inc.select("market", "code").distinct()
-    return instruments.join(F.broadcast(per_market), "market").select(
-        "market", "code", F.explode("days").alias("trade_date")
-    )
+    return cells(inc.select("market", "code").distinct(), expected_days(inc, days))
+
+
+class Delivered(NamedTuple):
+    """What has been delivered so far, so that a run looks for gaps only where it has not looked before.
+
+    All three stay small: they grow with the calendar and the number of
+    instruments, not with the bars.
+    """
+
+    instruments: DataFrame  # market, code
+    dates: DataFrame  # market, trade_date of any bar
+    expected: DataFrame  # market, trade_date on which all these instruments were looked for
+
+    def add(self, increment: DataFrame, days: DataFrame, skip_markets=("idx",)) -> tuple[Delivered, DataFrame]:
+        """The state after an increment, and the cells that were not expected before."""
+        inc = increment.where(~F.col("market").isin(*skip_markets))
+        new = inc.select("market", "code").distinct().join(self.instruments, ["market", "code"], "left_anti")
+        dates = self.dates.union(inc.select("market", "trade_date")).distinct()
+        expected = expected_days(dates, days)
+        fresh = expected.join(self.expected, ["market", "trade_date"], "left_anti")
+        return Delivered(self.instruments.union(new), dates, expected), cells(self.instruments, fresh).union(cells(new, expected))
+
+    def table(self) -> DataFrame:
+        """All three as one table, so that they are replaced together."""
+        none = F.lit(None)
+        rows = [
+            self.instruments.select("market", "code", none.cast("date").alias("trade_date"), F.lit(False).alias("expected")),
+            self.dates.select("market", none.cast("string").alias("code"), "trade_date", F.lit(False).alias("expected")),
+            self.expected.select("market", none.cast("string").alias("code"), "trade_date", F.lit(True).alias("expected")),
+        ]
+        return rows[0].union(rows[1]).union(rows[2])
+
+    @staticmethod
+    def of(table: DataFrame) -> Delivered:
+        return Delivered(
+            table.where("code is not null").select("market", "code"),
+            table.where("code is null and not expected").select("market", "trade_date"),
+            table.where("expected").select("market", "trade_date"),
+        )
+
+
+DELIVERED_SCHEMA = "market string, code string, trade_date date, expected boolean"
 
 
 def _market_bounds(cells: DataFrame) -> DataFrame:
@@ -49,7 +101,7 @@ def market_ranges(cells: DataFrame) -> list[tuple[str, dt.date, dt.date]]:
     return [(r["market"], r["lo"], r["hi"]) for r in _market_bounds(cells).collect()]
 
 
-def _dated_within(ranges, before_days: int = 0, upto_hi: bool = True, below_lo: bool = False) -> Column:
+def dated_within(ranges, before_days: int = 0, upto_hi: bool = True, below_lo: bool = False) -> Column:
     """Literal date conditions per market, so they reach the Parquet scan."""
     cond = F.lit(False)
     for market, lo, hi in ranges:
@@ -72,7 +124,7 @@ def find_gaps(grid: DataFrame, bars: DataFrame) -> DataFrame:
     shuffled for the anti join.
     """
     ranges = market_ranges(grid)
-    in_range = bars.select("market", "code", "trade_date").where(_dated_within(ranges))
+    in_range = bars.select("market", "code", "trade_date").where(dated_within(ranges))
     return grid.join(in_range, ["market", "code", "trade_date"], "left_anti")
 
 
@@ -103,7 +155,7 @@ def fill_gaps(bars: DataFrame, gaps: DataFrame, lookback_days: int = 31) -> Data
     if not ranges:
         return _carry(_as_rows(bars).limit(0), gaps)
     owners = _as_rows(bars_with_gaps(bars, gaps))
-    recent = owners.where(_dated_within(ranges, lookback_days))
+    recent = owners.where(dated_within(ranges, lookback_days))
     first_bar = recent.groupBy("market", "code").agg(F.min("trade_date").alias("first_bar"))
     first_gap = gaps.groupBy("market", "code").agg(F.min("trade_date").alias("first_gap"))
     deep = first_gap.join(first_bar, ["market", "code"], "left").where(
@@ -112,7 +164,7 @@ def fill_gaps(bars: DataFrame, gaps: DataFrame, lookback_days: int = 31) -> Data
     history = recent
     if not deep.isEmpty():
         seeds = (
-            owners.where(_dated_within(ranges, lookback_days, below_lo=True))
+            owners.where(dated_within(ranges, lookback_days, below_lo=True))
             .join(deep, ["market", "code"], "left_semi")
             .groupBy("market", "code")
             .agg(F.max(F.struct("trade_date", *FILLED_MEASURES)).alias("s"))

@@ -171,6 +171,8 @@ def merge_and_refill(
 ) -> DataFrame:
     """Merge bars into the processed archive and the store, and fill what they leave open.
 
+    Reads the store from the first day that is changed or expected on.
+
     ``increment`` holds one real bar per key and ``expected`` the instrument
     days that should have a row.  A day gets a filled row if it has none yet,
     and a filled row is copied anew if an incoming bar of its instrument comes
@@ -183,7 +185,9 @@ def merge_and_refill(
         archive.finish_merges(spark, layer, parts)
     store = read_store(spark, f"{root}/store")
     bars = overlay(store.where(~F.col("is_filled")).select(*BAR_COLUMNS), increment)
-    filled = store.where("is_filled").select(*BAR_KEY)
+    # Only filled rows from the first changed or expected day on can matter.
+    changes = gap_ops.market_ranges(increment.select(*BAR_KEY).union(expected.select(*BAR_KEY)))
+    filled = store.where(F.col("is_filled") & gap_ops.dated_within(changes, upto_hi=False)).select(*BAR_KEY)
     first_change = increment.groupBy("market", "code").agg(F.min("trade_date").alias("since"))
     outdated = filled.join(first_change, ["market", "code"]).where("trade_date > since").select(*BAR_KEY)
     cells = expected.select(*BAR_KEY).join(filled, BAR_KEY, "left_anti").unionByName(outdated)
@@ -229,7 +233,7 @@ def ingest_bars(spark: SparkSession, lines: DataFrame, fund_codes: DataFrame, ro
     _, arrived, fund_codes = at_once(
         lambda: rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}"),
         lambda: _written(latest_lines(rows), f"{root}/increment/batch={run}"),
-        lambda: write_version(fund_codes, f"{root}/fund-codes", run),
+        lambda: stage(fund_codes, "fund-codes"),
     )
     known = read_version(spark, f"{root}/fund-codes", before=run)
     new_codes = fund_codes if known is None else fund_codes.join(known, "code", "left_anti")
@@ -238,11 +242,16 @@ def ingest_bars(spark: SparkSession, lines: DataFrame, fund_codes: DataFrame, ro
     days = cal.index_dates(read_store(spark, f"{root}/store").where(~F.col("is_filled")), increment)
     calendar = write_version(cal.trading_calendar(days), f"{root}/calendar", run)
     days = calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date"))
-    delivered = increment
-    if archive.has_rows(spark, f"{root}/raw"):
-        raw = archive.read_archive(spark, f"{root}/raw")
-        delivered = listed_funds_on_index_days(raw.select(*BAR_KEY), fund_codes, cal.index_dates(raw))
-    return merge_and_refill(spark, root, increment, gap_ops.expected_grid(delivered, days), run)
+    before = read_version(spark, f"{root}/delivered", before=run)
+    before = spark.createDataFrame([], gap_ops.DELIVERED_SCHEMA) if before is None else before
+    delivered, expected = gap_ops.Delivered.of(before).add(increment, days)
+    store = merge_and_refill(spark, root, increment, expected, run)
+    # What later runs build on is replaced last, so that they make up for a run that stopped and was never repeated.
+    at_once(
+        lambda: write_version(delivered.table(), f"{root}/delivered", run),
+        lambda: write_version(fund_codes, f"{root}/fund-codes", run),
+    )
+    return store
 
 
 def traced_store(spark: SparkSession, root: str) -> DataFrame:
@@ -252,10 +261,11 @@ def traced_store(spark: SparkSession, root: str) -> DataFrame:
     that were in the store from its start.
     """
     store = read_store(spark, f"{root}/store")
-    if not archive.has_rows(spark, f"{root}/raw"):
+    fund_codes = read_version(spark, f"{root}/fund-codes")
+    if fund_codes is None or not archive.has_rows(spark, f"{root}/raw"):
         return store.select("*", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"))
     raw = archive.read_archive(spark, f"{root}/raw", BAR_KEY + ["file_name", "line_no"])
-    origins = listed_funds_on_index_days(raw.drop("year"), read_version(spark, f"{root}/fund-codes"), cal.index_dates(raw))
+    origins = listed_funds_on_index_days(raw.drop("year"), fund_codes, cal.index_dates(raw))
     own = F.struct("file_name", F.col("line_no").cast("bigint").alias("line_no"))
     earlier = Window.partitionBy("market", "code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
