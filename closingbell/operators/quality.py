@@ -63,6 +63,24 @@ def detect_scale_jumps(bars: DataFrame, days: DataFrame, market: str = "mf", thr
     )
 
 
+JUMP = ["market", "code", "prev_date", "factor"]
+
+
+def renew_scale_jumps(bars: DataFrame, days: DataFrame, changed: DataFrame, known: DataFrame, known_days: DataFrame, market: str = "mf") -> DataFrame:
+    """All scale jumps (columns ``JUMP``) after some bars have ``changed`` and trading days were added.
+
+    A jump lies between two adjacent trading days, so only bars from the
+    trading day before the first change on are read; ``known`` tells the rest.
+    """
+    touched = changed.where(F.col("market") == market).select("trade_date").union(days.join(known_days, "trade_date", "left_anti").select("trade_date"))
+    since = touched.agg(F.min("trade_date")).first()[0]
+    if since is None:
+        return known.select(*JUMP)
+    start = days.where(F.col("trade_date") < F.lit(since)).agg(F.max("trade_date")).first()[0] or since
+    recent = bars.where((F.col("market") == market) & (F.col("trade_date") >= F.lit(start)))
+    return known.select(*JUMP).where(F.col("prev_date") < F.lit(start)).union(detect_scale_jumps(recent, days, market).select(*JUMP))
+
+
 def repair_scale_jumps(bars: DataFrame, jumps: DataFrame) -> DataFrame:
     """Divide NAVs after each jump by its factor, compounding several jumps.
 

@@ -94,13 +94,17 @@ def curate_bars(bars: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]
     return repaired, q.audit_bars(zero.removed, "zero_nav")
 
 
-def prune_master(master: DataFrame, bars: DataFrame, days: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+def prune_master(
+    master: DataFrame, bars: DataFrame, days: DataFrame, as_of: dt.date, volumes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The instrument rules in order, each on the master left by the one before.
 
+    With ``volumes`` (bars or sums of them) for the rule on idle instruments,
+    ``bars`` need only reach as far back as the other rules look.
     Returns the surviving instruments and the audit of removed ones.
     """
     steps = [
-        ("zero_volume", lambda m: q.prune_zero_volume(m, bars, days)),
+        ("zero_volume", lambda m: q.prune_zero_volume(m, bars if volumes is None else volumes, days)),
         ("stale", lambda m: q.prune_stale(m, bars, days)),
         ("flat_price", lambda m: q.prune_flat_price(m, bars, as_of)),
         ("unclaimed", q.prune_by_name),

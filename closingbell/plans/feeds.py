@@ -179,7 +179,7 @@ def merge_and_refill(
     before it, so no filled price outlives the bar it came from.  A filled row
     is never a source, and a real bar takes the place of a filled one.  The
     filled rows of this run are also written to ``gaps``, which a repeated run
-    writes again.  Returns the store as merged.
+    writes again, and all merged rows to ``changes``.  Returns the store as merged.
     """
     for layer, parts in ((f"{root}/processed", archive.YEARLY), (f"{root}/store", archive.MONTHLY)):
         archive.finish_merges(spark, layer, parts)
@@ -196,7 +196,7 @@ def merge_and_refill(
         cells = cells.unionByName(spark.read.schema(BAR_SCHEMA).parquet(own).select(*BAR_KEY))
     gaps = stage(gap_ops.find_gaps(stage(cells.distinct(), "cells"), bars), "gaps")
     fills = _written(gap_ops.fill_gaps(bars, gaps), own)
-    flagged = stage(gap_ops.with_fills(increment, fills), "changes")
+    flagged = _written(gap_ops.with_fills(increment, fills), f"{root}/changes/batch={run}")
     at_once(
         lambda: archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS),
         lambda: archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY),

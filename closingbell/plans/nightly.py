@@ -7,7 +7,8 @@ earlier runs left:
 - ``store``: real and filled bars, read cleaned through :func:`clean_bars`
 - ``calendar``, ``instruments``, ``trades``, ``returns``: replaced as a whole; ``broker-files`` keeps what trades are made from
 - ``files``, ``fund-codes``: vendor files taken in and fund codes listed so far
-- ``rejects``, ``gaps``, ``audit``: what each run set aside, filled or removed
+- ``jumps``, ``volumes``: what cleaning needs to know about older bars
+- ``rejects``, ``gaps``, ``changes``, ``audit``: what each run set aside, filled, merged or removed
 """
 
 from __future__ import annotations
@@ -18,18 +19,23 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell.operators import calendar as cal
 from closingbell.operators import instruments as ins
 from closingbell.operators import quality
 from closingbell.plans import cleaning, feeds, inputs
 from closingbell.plans.instruments import listed_instruments, listing_choices
 from closingbell.plans.portfolio import consolidate, match_trades
+from closingbell.schemas import BAR_KEY
 from closingbell.session import scratch_path
+from closingbell.sinks import archive
+from closingbell.sinks.archive import folder_names
 from closingbell.sinks.staging import at_once, stage
-from closingbell.sinks.versions import read_version, write_version
+from closingbell.sinks.versions import last_version, read_version, write_version
 from closingbell.sources.files import read_feed_files
 from closingbell.sources.listings import parse_fund_scheme_listing
 from closingbell.sources.tables import read_table
 
+STALE_DAYS, FLAT_DAYS = 10, 12  # how far the rules on instruments look back, in trading and in calendar days
 BROKER_FEEDS = ("watchlist", "icici", "upstox")
 
 
@@ -42,9 +48,58 @@ def clean_bars(spark: SparkSession, root: str, traced: bool = False) -> tuple[Da
     each price; see :func:`closingbell.plans.feeds.traced_store`.
     """
     store = feeds.traced_store(spark, root) if traced else feeds.read_store(spark, f"{root}/store")
-    days = trading_days(spark, root)
     split = quality.drop_zero_nav(store)
-    return quality.repair_scale_jumps(split.kept, quality.detect_scale_jumps(split.kept, days)), split.removed
+    return quality.repair_scale_jumps(split.kept, read_version(spark, f"{root}/jumps")), split.removed
+
+
+def renew_checks(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Bring what cleaning knows about older bars up to date; returns the merged rows it had not seen.
+
+    ``jumps`` holds the scale jumps of fund prices and ``volumes`` the traded
+    volume per instrument and month.  Only months with merged rows or new
+    trading days are read again.  Merged rows of earlier runs that stopped are
+    made up for.
+    """
+    store = archive.read_archive(spark, f"{root}/store", feeds.FLAGGED_COLUMNS, archive.MONTHLY)
+    bars, days = quality.drop_zero_nav(store).kept, trading_days(spark, root)
+    last = last_version(spark, f"{root}/jumps", before=run)
+    if last is None:
+        changes = store.select(*feeds.FLAGGED_COLUMNS)
+        jumps = quality.detect_scale_jumps(bars, days).select(*quality.JUMP)
+    else:
+        names = [name for name in folder_names(spark, f"{root}/changes") if f"batch={last}" < name <= f"batch={run}"]
+        changes = spark.read.parquet(*[f"{root}/changes/{name}" for name in names])
+        known_days = spark.read.parquet(f"{root}/calendar/version={last}").where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date"))
+        jumps = quality.renew_scale_jumps(bars, days, changes, spark.read.parquet(f"{root}/jumps/version={last}"), known_days)
+        dates = changes.select("trade_date").union(days.join(known_days, "trade_date", "left_anti"))
+        bars = bars.where(archive.partition_filter(archive.touched_partitions(dates, ("year", "month")), ("year", "month")))
+    volumes = (
+        bars.join(F.broadcast(days), "trade_date", "left_semi")
+        .groupBy("market", "code", F.trunc("trade_date", "month").alias("month")).agg(F.sum("volume").alias("volume"))
+        .withColumnRenamed("month", "trade_date")
+    )
+    at_once(
+        lambda: archive.merge_into_archive(spark, f"{root}/volumes", volumes, columns=[*BAR_KEY, "volume"]),
+        lambda: write_version(jumps, f"{root}/jumps", run),
+    )
+    return changes
+
+
+def bars_for_rules(spark: SparkSession, root: str, night: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The recent clean bars, and the volumes of all time, that the rules on instruments need.
+
+    Volumes before the month of the fifth latest trading day come as one sum
+    per instrument and month, dated on that day.
+    """
+    days = [row.trade_date for row in cal.last_trading_days(trading_days(spark, root), STALE_DAYS).orderBy("seq").collect()] or [night]
+    fifth = days[min(4, len(days) - 1)]
+    since = min(days[-1], night - dt.timedelta(days=FLAT_DAYS), fifth.replace(day=1))
+    store = feeds.read_store(spark, f"{root}/store").where(F.col("trade_date") >= F.lit(since))
+    recent = quality.repair_scale_jumps(quality.drop_zero_nav(store).kept, read_version(spark, f"{root}/jumps"))
+    recent = stage(recent.select(*BAR_KEY, "nav", "volume"), "recent-bars")
+    older = archive.read_archive(spark, f"{root}/volumes", [*BAR_KEY, "volume"]).where(F.col("trade_date") < F.lit(fifth.replace(day=1)))
+    volumes = recent.where(F.col("trade_date") >= F.lit(fifth.replace(day=1))).select(*BAR_KEY, "volume")
+    return recent, volumes.union(older.select("market", "code", F.lit(fifth).alias("trade_date"), "volume"))
 
 
 def trading_days(spark: SparkSession, root: str) -> DataFrame:
@@ -100,18 +155,18 @@ def update_store(
 
     Ingests the bars and fills gaps, then refreshes the instrument master with
     ``instruments`` and prunes it, and replaces the trades and their returns if
-    broker files came.  Every removed bar and instrument is listed in the audit
-    with its reason.  A repeated or restarted night gives the same tables.
+    broker files came.  Every instrument removed, and every bar left out since the
+    last night, is listed in the audit with its reason.  A repeated or restarted night gives the same tables.
     """
     run = night.isoformat()
     tagged, _ = at_once(
         lambda: refresh_instruments(spark, root, run, lines, instruments, derivatives),
         lambda: feeds.ingest_bars(spark, lines, fund_codes, root, run),
     )
-    bars, removed = clean_bars(spark, root)
-    bars = stage(bars.select("market", "code", "trade_date", "nav", "volume"), "clean-bars")
-    master, pruned = cleaning.prune_master(tagged, bars, trading_days(spark, root), night)
-    audit = quality.audit_bars(removed, "zero_nav").unionByName(pruned)
+    changes = renew_checks(spark, root, run)
+    bars, volumes = bars_for_rules(spark, root, night)
+    master, pruned = cleaning.prune_master(tagged, bars, trading_days(spark, root), night, volumes)
+    audit = quality.audit_bars(quality.drop_zero_nav(changes).removed, "zero_nav").unionByName(pruned)
     at_once(
         lambda: audit.write.mode("overwrite").parquet(f"{root}/audit/batch={run}"),
         lambda: write_version(master, f"{root}/instruments", run),

@@ -24,7 +24,6 @@ from closingbell.sinks.versions import read_version, version_name, write_version
 from closingbell.streaming import revisions
 
 MEASURES = ["open", "high", "low", "close", "min_nav", "max_nav", "volume", "bars", "last_date"]
-JUMP = ["market", "code", "prev_date", "factor"]
 
 
 def month(date: str) -> Column:
@@ -47,26 +46,11 @@ def start_summaries(bars: DataFrame, root: str) -> None:
     revisions.seed_store(bars, f"{root}/store")
     store = revisions.read_store(spark, f"{root}/store")
     days = write_version(cal.index_dates(store), f"{root}/days", "")
-    jumps = write_version(quality.detect_scale_jumps(store, days).select(*JUMP), f"{root}/jumps", "")
+    jumps = write_version(quality.detect_scale_jumps(store, days).select(*quality.JUMP), f"{root}/jumps", "")
     rows = summarise(quality.repair_scale_jumps(quality.drop_zero_nav(store).kept, jumps))
     archive.write_archive(rows, f"{root}/summary", columns=BAR_KEY + MEASURES)
 
 
-def renewed_jumps(store: DataFrame, days: DataFrame, changed: DataFrame, known: DataFrame, known_days: DataFrame) -> DataFrame:
-    """All scale jumps after some fund bars have ``changed`` and trading days were added.
-
-    A jump lies between two adjacent trading days, so only bars from the
-    trading day before the first change on are read.
-    """
-    touched = changed.where("market = 'mf'").select("trade_date").union(days.join(known_days, "trade_date", "left_anti").select("trade_date"))
-    since = touched.agg(F.min("trade_date")).first()[0]
-    if since is None:
-        return known
-    start = days.where(F.col("trade_date") < F.lit(since)).agg(F.max("trade_date")).first()[0] or since
-    recent = store.where((F.col("market") == "mf") & (F.col("trade_date") >= F.lit(start)))
-    return known.where(F.col("prev_date") < F.lit(start)).union(quality.detect_scale_jumps(recent, days).select(*JUMP))
-
-
 def update_summaries(spark: SparkSession, root: str, deliveries: DataFrame, batch_id: int) -> None:
     """Apply delivered bars to the store and renew the summaries that they change.
 
@@ -79,7 +63,7 @@ def update_summaries(spark: SparkSession, root: str, deliveries: DataFrame, batc
     changed = stage(deliveries.where("nav is not null").select(*BAR_KEY).distinct(), "changed")
     known, known_days = (read_version(spark, f"{root}/{name}", before=run) for name in ("jumps", "days"))
     days = stage(known_days.union(cal.index_dates(changed)).distinct(), "days")
-    jumps = stage(renewed_jumps(store, days, changed, known, known_days), "jumps")
+    jumps = stage(quality.renew_scale_jumps(store, days, changed, known, known_days), "jumps")
 
     # A new or vanished jump changes all later prices of its fund.
     shifted = jumps.exceptAll(known).union(known.exceptAll(jumps)).groupBy("market", "code").agg(F.min("prev_date").alias("since"))

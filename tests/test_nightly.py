@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from closingbell.plans import inputs, nightly, portfolio
+from closingbell.plans import cleaning, inputs, nightly, portfolio
 from closingbell.session import scratch_path
 from closingbell.sinks.versions import read_version
 from closingbell.sources.tables import read_table
@@ -25,3 +25,9 @@ def test_two_nights_and_a_repeat(spark):
     assert read_version(spark, f"{root}/trades").count() == trades > 0
     master = read_version(spark, f"{root}/instruments")
     assert master.count() == master.select("market", "code").distinct().count() > 0
+    # The kept sums and jumps serve the rules as well as all bars do.
+    given, days, last = inputs.instrument_master(spark, folder), nightly.trading_days(spark, root), dt.date(2025, 1, 1)
+    recent, volumes = nightly.bars_for_rules(spark, root, last)
+    found = cleaning.prune_master(given, recent, days, last, volumes)[1].collect()
+    assert sorted(found, key=str) == sorted(cleaning.prune_master(given, nightly.clean_bars(spark, root)[0], days, last)[1].collect(), key=str)
+    assert {r.reason for r in found} >= {"zero_volume", "stale"}
