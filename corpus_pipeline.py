@@ -3,6 +3,10 @@
 Each stage takes the session, the documents its predecessor kept and the
 folder with the other tables.  Stages write their result before the next one
 starts, so a failure repeats one stage only.
+
+``doc_id`` names a document: rows that share it, or have none, stay or go
+together.  Nulls in other columns are kept as they are, and extra columns are
+carried along up to the last stage.  An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -16,13 +20,13 @@ from closingbell.sinks.staging import stage
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
+    """Drop documents without any recognisable language, such as null and empty texts."""
     found = language.predict_language(docs, docs, "__language", "__confidence")
     return found.where(found["__language"] != language.UNDETERMINED).drop("__language", "__confidence")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
     groups = simhash.simhash_groups(docs)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
