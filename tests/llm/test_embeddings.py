@@ -61,5 +61,20 @@ def test_recall_beyond_one_window(spark):
     assert (found <= want).all() and found.sum() >= 0.97 * want.sum()
 
 
+def test_every_link_of_a_dense_group_counts(spark):
+    rng = np.random.default_rng(2)
+    centre = rng.standard_normal(32)
+    # Most pairs lie near the threshold, and the group fills many windows and several tasks.
+    vectors = np.float32(centre + 0.14 * np.linalg.norm(centre) / np.sqrt(32) * rng.standard_normal((12_000, 32)))
+    frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    got = near_duplicates(frame).toPandas().sort_values("vec_id")
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    want = np.concatenate([(unit[i : i + 1000] @ unit.T >= 0.98).sum(1) for i in range(0, len(unit), 1000)]) - 1
+    assert 1000 < want.mean() < 11_000
+    linked = want > 0
+    assert (got["n_links"].to_numpy() == want)[linked].mean() > 0.999 and (got["component_id"].to_numpy()[linked] == got["component_id"].min()).mean() > 0.999
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
