@@ -5,10 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from closingbell.plans import bars, calendar, cleaning, feeds, instruments, nightly, portfolio, storage, summaries
+from closingbell.plans import bars, calendar, cleaning, feeds, instruments, nightly, portfolio, research, storage, summaries
 from closingbell.session import build_session
 
-MODULES = (calendar, bars, cleaning, feeds, instruments, nightly, portfolio, storage, summaries)
+MODULES = (calendar, bars, cleaning, feeds, instruments, nightly, portfolio, research, storage, summaries)
 
 
 def jobs() -> dict:

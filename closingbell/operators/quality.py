@@ -20,6 +20,11 @@ from closingbell.schemas import INSTRUMENT_COLUMNS, INSTRUMENT_KEY
 AUDIT_COLUMNS = ["reason", "market", "code", "trade_date"]
 
 
+IDLE_SEQ = 5  # volume counts from this trading-day age on
+STALE_DAYS = 10  # trading days within which a live instrument has a bar
+FLAT_DAYS = 12  # calendar days over which a live price moves
+
+
 class Split(NamedTuple):
     kept: DataFrame
     removed: DataFrame
@@ -123,7 +128,7 @@ def _remove(instruments: DataFrame, matched: DataFrame) -> Split:
     )
 
 
-def prune_zero_volume(instruments: DataFrame, bars: DataFrame, days: DataFrame, min_seq: int = 5) -> Split:
+def prune_zero_volume(instruments: DataFrame, bars: DataFrame, days: DataFrame, min_seq: int = IDLE_SEQ) -> Split:
     """Non-fund instruments whose volume sums to 0 over trading days with ``seq >= min_seq``.
 
     A sum over only NULL volumes, or over no rows, does not match.
@@ -133,7 +138,7 @@ def prune_zero_volume(instruments: DataFrame, bars: DataFrame, days: DataFrame,
     return _remove(instruments, matched)
 
 
-def prune_stale(instruments: DataFrame, bars: DataFrame, days: DataFrame, recent_days: int = 10) -> Split:
+def prune_stale(instruments: DataFrame, bars: DataFrame, days: DataFrame, recent_days: int = STALE_DAYS) -> Split:
     """Instruments with no bar on the latest ``recent_days`` trading days are removed.
 
     The first of those days is read from the calendar (one value), so the bar
@@ -148,7 +153,7 @@ def prune_stale(instruments: DataFrame, bars: DataFrame, days: DataFrame, recent
     return Split(kept, removed)
 
 
-def prune_flat_price(instruments: DataFrame, bars: DataFrame, as_of: dt.date, calendar_days: int = 12) -> Split:
+def prune_flat_price(instruments: DataFrame, bars: DataFrame, as_of: dt.date, calendar_days: int = FLAT_DAYS) -> Split:
     """Instruments whose NAV did not move over bars dated after ``as_of - calendar_days``."""
     since = as_of - dt.timedelta(days=calendar_days)
     recent = bars.where(F.col("trade_date") > F.lit(since))
@@ -166,6 +171,38 @@ def prune_by_name(instruments: DataFrame, text: str = "unclaimed") -> Split:
     return Split(instruments.where(~hit), instruments.where(hit))
 
 
+def instrument_activity(bars: DataFrame, days: DataFrame, as_of: dt.date, volumes: DataFrame | None = None) -> DataFrame:
+    """What all instrument rules need to know, one row per instrument, from one pass over ``bars``.
+
+    ``traded`` is the volume the rule on idle instruments sums (from
+    ``volumes`` where given), ``fresh`` whether a recent trading day has a
+    bar, ``hi`` and ``lo`` bound the NAVs of the last days before ``as_of``.
+    """
+    rows = bars.select(*INSTRUMENT_KEY, "trade_date", "nav", F.lit(True).alias("is_bar"), (F.col("volume") if volumes is None else F.lit(None).cast("long")).alias("volume"))
+    if volumes is not None:
+        rows = rows.unionByName(volumes.select(*INSTRUMENT_KEY, "trade_date", F.lit(None).cast("decimal(12,4)").alias("nav"), F.lit(False).alias("is_bar"), "volume"))
+    aged = rows.join(F.broadcast(rank_trading_days(days)), "trade_date", "left")
+    late_nav = F.when(F.col("trade_date") > F.lit(as_of - dt.timedelta(days=FLAT_DAYS)), F.col("nav"))
+    return aged.groupBy(*INSTRUMENT_KEY).agg(
+        F.sum(F.when((F.col("market") != "mf") & (F.col("seq") >= IDLE_SEQ), F.col("volume"))).alias("traded"),
+        F.max(F.col("is_bar") & (F.col("seq") <= STALE_DAYS)).alias("fresh"),
+        F.max(late_nav).alias("hi"),
+        F.min(late_nav).alias("lo"),
+    )
+
+
+def broken_rules(instruments: DataFrame, activity: DataFrame) -> DataFrame:
+    """``instruments`` with ``reasons``: the rules that remove each one, in the order in which they apply."""
+    rules = {
+        "zero_volume": F.col("traded") == 0,
+        "stale": ~F.coalesce("fresh", F.lit(False)),
+        "flat_price": F.col("hi") == F.col("lo"),
+        "unclaimed": F.lower("name").contains("unclaimed"),
+    }
+    reasons = F.array_compact(F.array(*[F.when(broken, reason) for reason, broken in rules.items()]))
+    return instruments.join(activity, INSTRUMENT_KEY, "left").select(*INSTRUMENT_COLUMNS, reasons.alias("reasons"))
+
+
 def audit_bars(removed: DataFrame, reason: str) -> DataFrame:
     """Audit rows for removed bars."""
     return removed.select(F.lit(reason).alias("reason"), "market", "code", "trade_date")

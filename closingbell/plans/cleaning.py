@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closingbell.operators import calendar as cal
 from closingbell.operators import quality as q
 from closingbell.plans import inputs
-from closingbell.schemas import BAR_COLUMNS
+from closingbell.schemas import BAR_COLUMNS, INSTRUMENT_COLUMNS
 from closingbell.session import scratch_path
 from closingbell.sinks.staging import stage
 
@@ -77,14 +78,9 @@ def prune_unclaimed(spark: SparkSession, data_dir: str) -> DataFrame:
 def removal_audit(spark: SparkSession, data_dir: str, as_of: dt.date = FLAT_AS_OF) -> DataFrame:
     """Every row a cleaning rule removes when applied alone, with the rule."""
     bars, days = _store(spark, data_dir)
-    master = inputs.instrument_master(spark, data_dir)
-    return (
-        q.audit_bars(q.drop_zero_nav(bars).removed, "zero_nav")
-        .unionByName(q.audit_instruments(q.prune_zero_volume(master, bars, days).removed, "zero_volume"))
-        .unionByName(q.audit_instruments(q.prune_stale(master, bars, days).removed, "stale"))
-        .unionByName(q.audit_instruments(q.prune_flat_price(master, bars, as_of).removed, "flat_price"))
-        .unionByName(q.audit_instruments(q.prune_by_name(master).removed, "unclaimed"))
-    )
+    judged = q.broken_rules(inputs.instrument_master(spark, data_dir), q.instrument_activity(bars, days, as_of))
+    removed = judged.select(F.explode("reasons").alias("reason"), "market", "code", F.lit(None).cast("date").alias("trade_date"))
+    return q.audit_bars(q.drop_zero_nav(bars).removed, "zero_nav").unionByName(removed)
 
 
 def curate_bars(bars: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,25 +93,16 @@ def curate_bars(bars: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]
 def prune_master(
     master: DataFrame, bars: DataFrame, days: DataFrame, as_of: dt.date, volumes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The instrument rules in order, each on the master left by the one before.
+    """The instrument rules, which share one pass over ``bars``.
 
     With ``volumes`` (bars or sums of them) for the rule on idle instruments,
     ``bars`` need only reach as far back as the other rules look.
-    Returns the surviving instruments and the audit of removed ones.
+    Returns the surviving instruments and the audit of removed ones, each
+    under the first rule that removes it.
     """
-    steps = [
-        ("zero_volume", lambda m: q.prune_zero_volume(m, bars if volumes is None else volumes, days)),
-        ("stale", lambda m: q.prune_stale(m, bars, days)),
-        ("flat_price", lambda m: q.prune_flat_price(m, bars, as_of)),
-        ("unclaimed", q.prune_by_name),
-    ]
-    audit = None
-    for reason, rule in steps:
-        split = rule(master)
-        removed = q.audit_instruments(split.removed, reason)
-        audit = removed if audit is None else audit.unionByName(removed)
-        master = split.kept
-    return master, audit
+    judged = stage(q.broken_rules(master, q.instrument_activity(bars, days, as_of, volumes)), "judged-instruments")
+    removed = judged.where(F.size("reasons") > 0).select(F.get("reasons", F.lit(0)).alias("reason"), "market", "code", F.lit(None).cast("date").alias("trade_date"))
+    return judged.where(F.size("reasons") == 0).select(*INSTRUMENT_COLUMNS), removed
 
 
 def curate_store(spark: SparkSession, data_dir: str, as_of: dt.date = FLAT_AS_OF) -> DataFrame:

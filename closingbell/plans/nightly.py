@@ -35,7 +35,6 @@ from closingbell.sources.files import read_feed_files
 from closingbell.sources.listings import parse_fund_scheme_listing
 from closingbell.sources.tables import read_table
 
-STALE_DAYS, FLAT_DAYS = 10, 12  # how far the rules on instruments look back, in trading and in calendar days
 BROKER_FEEDS = ("watchlist", "icici", "upstox")
 
 
@@ -91,9 +90,9 @@ def bars_for_rules(spark: SparkSession, root: str, night: dt.date) -> tuple[Data
     Volumes before the month of the fifth latest trading day come as one sum
     per instrument and month, dated on that day.
     """
-    days = [row.trade_date for row in cal.last_trading_days(trading_days(spark, root), STALE_DAYS).orderBy("seq").collect()] or [night]
-    fifth = days[min(4, len(days) - 1)]
-    since = min(days[-1], night - dt.timedelta(days=FLAT_DAYS), fifth.replace(day=1))
+    days = [row.trade_date for row in cal.last_trading_days(trading_days(spark, root), quality.STALE_DAYS).orderBy("seq").collect()] or [night]
+    fifth = days[min(quality.IDLE_SEQ, len(days)) - 1]
+    since = min(days[-1], night - dt.timedelta(days=quality.FLAT_DAYS), fifth.replace(day=1))
     store = feeds.read_store(spark, f"{root}/store").where(F.col("trade_date") >= F.lit(since))
     recent = quality.repair_scale_jumps(quality.drop_zero_nav(store).kept, read_version(spark, f"{root}/jumps"))
     recent = stage(recent.select(*BAR_KEY, "nav", "volume"), "recent-bars")
