@@ -27,6 +27,7 @@ NEARBY = 40  # code points before and after a value that count as beside it
 LEAST_CONTEXTS = 3  # different surroundings in which a word must stand beside a value
 GENERALISE, REMOVE = 0.8, 0.95  # share of a value's information that a word gives away
 BROADCAST_WORDS = 1_000_000
+CHUNK = 1000  # code points per part of a text that is cut up to find places in it quickly
 
 
 def _whole_words(part: Column, length: Column, cut_at: str) -> Column:
@@ -142,31 +143,42 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return spans.union(inside.select("doc_id", kind.alias("kind"), "start", "end"))
 
 
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to before ``end``, read only from the ``chunks`` that hold it."""
+    first, last = F.floor(start / CHUNK).cast("int"), F.floor(end / CHUNK).cast("int")
+    part = lambda i, at, length: F.coalesce(F.substring(F.get(chunks, i), at.cast("int"), length.cast("int")), F.lit(""))
+    across = F.concat(
+        part(first, start % CHUNK + 1, F.lit(CHUNK)),
+        F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+        part(last, F.lit(1), end % CHUNK),
+    )
+    return F.when(first == last, part(first, start % CHUNK + 1, end - start)).otherwise(across)
+
+
 def protect(documents: DataFrame) -> DataFrame:
     """Per document its ``spans``, in order of kind and start, and the ``clean_text``.
 
     Protected values and related words are replaced by their kind in square
     brackets, revealing words are removed.  Overlapping spans are replaced
     once, by the kind that starts first.  Documents without personal data keep
-    their text.  Repeated rows of one document get equal results.
+    their text.  Repeated rows of one document get equal results.  The time
+    for a text grows with its length, however many spans it holds.
     """
     order = F.array_position(F.array(*[F.lit(k) for k in (*PATTERNS, "related", "revealing")]), F.col("kind"))
-    spans = find_personal_data(documents).distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind"))).alias("spans"))
-    placed = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    before = Window.partitionBy("doc_id").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    covered = find_personal_data(documents).distinct().withColumn("upto", F.coalesce(F.max("end").over(before), F.lit(0)))
+    found = covered.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct(order.alias("order"), "start", "end", "kind"))).alias("spans"),
+        # A span that begins inside earlier ones is replaced with them.
+        F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("upto"), F.struct("start", "upto", "kind")))).alias("cuts"),
+        F.max("end").alias("last"),
+    )
     text = F.coalesce("text", F.lit(""))
-
-    def replace(state, span):
-        new = span["start"] >= state["upto"]
-        gap = F.substring(text, state["upto"].cast("int") + 1, (span["start"] - state["upto"]).cast("int"))
-        label = F.when(span["kind"] == "revealing", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(
-            F.greatest(state["upto"], span["end"]).alias("upto"),
-            F.when(new, F.concat(state["parts"], F.array(gap, label))).otherwise(state["parts"]).alias("parts"),
-        )
-
-    start = F.struct(F.lit(0).cast("long").alias("upto"), F.array().cast("array<string>").alias("parts"))
-    cleaned = F.aggregate(placed, start, replace, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["upto"].cast("int") + 1, F.length(text))))
-    return documents.select("doc_id", "text").join(spans, "doc_id", "left").select(
+    chunks = F.when(F.col("last").isNotNull(), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)))
+    label = lambda kind: F.when(kind == "revealing", "").otherwise(F.concat(F.lit("["), kind, F.lit("]")))
+    pieces = F.transform("cuts", lambda cut: F.concat(_between(F.col("chunks"), cut["upto"], cut["start"]), label(cut["kind"])))
+    cleaned = F.concat(F.array_join(pieces, ""), _between(F.col("chunks"), F.col("last"), F.length(text)))
+    return documents.select("doc_id", "text").join(found, "doc_id", "left").withColumn("chunks", chunks).select(
         "doc_id", F.coalesce("spans", F.array().cast("array<struct<order:bigint,start:bigint,end:bigint,kind:string>>")).alias("spans"), F.coalesce(cleaned, text).alias("clean_text")
     )
 

@@ -65,5 +65,20 @@ def test_copies_are_no_evidence(spark):
     assert {r.kind for r in find_personal_data(rows).collect()} == {"email"}
 
 
+def test_clean_texts_of_any_length(spark):
+    rng = random.Random(3)
+    pieces = ["a.b@c.de", "1.2.3.4", "1.2.3.4@x.de", "4539 1488 0343 6467", "+1 (132) 555-1352", "é", "😀", " ", "\n", "12", ", " * 700, "-" * 1000]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(30))) for _ in range(200)] + ["é a@b.example " * 32_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in protect(rows).collect():
+        parts, upto = [], 0
+        for start, end, kind in sorted((s.start, s.end, s.kind) for s in r.spans):
+            if start >= upto:
+                parts += [texts[r.doc_id][upto:start], "" if kind == "revealing" else f"[{kind}]"]
+            upto = max(upto, end)
+        assert r.clean_text == "".join(parts) + texts[r.doc_id][upto:], r.doc_id
+        assert r.doc_id < 200 or len(r.spans) >= 32_000
+
+
 def test_empty_table(spark):
     assert protect(spark.createDataFrame([], "doc_id long, text string")).count() == 0
