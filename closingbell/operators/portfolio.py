@@ -132,7 +132,9 @@ def _coverage(sales: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"), halt: bool = False) -> LotMatches:
+def match_lots_fifo(
+    trades: DataFrame, keys: list[str] = ("account_id", "code"), halt: bool = False, since: DataFrame | None = None
+) -> LotMatches:
     """Match each sale to the oldest lots bought on or before its date.
 
     Returns one row per (sale, lot) with the matched quantity and percent
@@ -141,6 +143,7 @@ def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"),
     one merged, ordered pass; pairs are then generated per sale and joined
     to the lots by (key, lot number), so the output is linear in the number
     of pairs.  ``halt`` drops every sale after a key's first oversold sale.
+    ``since`` names a date per key, before which sales are not matched.
     """
     keys = list(keys)
     lots, sales = _sales_positions(trades, keys)
@@ -148,6 +151,8 @@ def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"),
     lots, sales = at_once(lambda: stage(lots, "lots"), lambda: stage(sales, "sales"))
     if halt:
         sales = sales.where(~F.col("after_oversell"))
+    if since is not None:
+        sales = sales.join(since.select(*keys, "since"), keys).where("sell_date >= since").drop("since")
     consuming = sales.where(F.col("used_hi") > F.col("used_lo"))
     # Merged stream: a query at used_hi counts lots ending strictly before it
     # (kind 0), a lot end (kind 1), a query at used_lo counts lots ending at or
@@ -181,6 +186,27 @@ def match_lots_fifo(trades: DataFrame, keys: list[str] = ("account_id", "code"),
     return LotMatches(matches, _coverage(sales, keys))
 
 
+def changed_stocks(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys whose trades differ between two tables, with the date of the first trade that does (``since``)."""
+    columns = [*keys, "txn_id", "trade_date", "action", "qty", "price"]
+    sides = before.select(*columns, F.lit(1).alias("side")).unionByName(after.select(*columns, F.lit(-1).alias("side")))
+    changed = sides.groupBy(*columns).agg(F.sum("side").alias("balance")).where("balance != 0")
+    return changed.groupBy(*keys).agg(F.min("trade_date").alias("since"))
+
+
+def rematch(trades: DataFrame, matches: DataFrame, changed: DataFrame, keys: list[str] = ("account_id", "code")) -> DataFrame:
+    """Bring earlier ``matches`` up to date with ``trades`` after those of the ``changed`` keys changed from ``since`` on.
+
+    Sales before that date keep their lots, as do all sales of other keys;
+    the result is what matching all ``trades`` again would give.
+    """
+    keys = list(keys)
+    changed = stage(changed, "changed-stocks")
+    again = match_lots_fifo(trades.join(changed, keys, "left_semi"), keys, since=changed).matches
+    kept = matches.join(changed, keys, "left").where("since IS NULL OR sell_date < since").select(*again.columns)
+    return kept.unionByName(again)
+
+
 def open_lots(trades: DataFrame, keys: list[str] = ("account_id", "code")) -> DataFrame:
     """Units of each buy lot still open after FIFO matching of all sales.
 

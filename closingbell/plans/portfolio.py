@@ -16,6 +16,8 @@ from closingbell.sinks.versions import replace_table
 from closingbell.sources import trades as src
 from closingbell.sources.tables import read_table
 
+LISTED = ["market", "code"]
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
@@ -89,14 +91,14 @@ def fifo_uncovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.sale_coverage(_book(spark, data_dir)).where(F.col("uncovered_qty") > 0)
 
 
-def match_trades(trades: DataFrame):
-    """Match sales to lots per listed stock.
+def usable_trades(trades: DataFrame) -> DataFrame:
+    """Trades with a market, code, action, date, price and positive quantity."""
+    return trades.dropna(subset=["market", "code", "action", "qty", "price", "trade_date"]).where("qty > 0")
 
-    Trades without a market, code, action, date, price or positive quantity
-    take no part.
-    """
-    usable = trades.dropna(subset=["market", "code", "action", "qty", "price", "trade_date"]).where("qty > 0")
-    return pf.match_lots_fifo(usable, ["market", "code"])
+
+def match_trades(trades: DataFrame):
+    """Match sales to lots per listed stock; trades that are not usable take no part."""
+    return pf.match_lots_fifo(usable_trades(trades), LISTED)
 
 
 def portfolio_returns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -208,7 +210,7 @@ SELECT txn_id, channel, market, code, isin, action, qty,
 FROM c
 """
 
-def _fifo_cte(source: str = "trade_book", keys: tuple[str, ...] = ("account_id", "code")) -> str:
+def fifo_sql(source: str = "trade_book", keys: tuple[str, ...] = ("account_id", "code")) -> str:
     k = ", ".join(keys)
     return f"""
 t AS (
@@ -242,7 +244,7 @@ sales AS (
 )"""
 
 
-_FIFO_CTE = _fifo_cte()
+_FIFO_CTE = fifo_sql()
 
 
 def _pairs(sales: str, keys: tuple[str, str] = ("account_id", "code")) -> str:
@@ -262,7 +264,7 @@ PORTFOLIO_RETURNS_SQL = f"""WITH usable AS (
   SELECT * FROM ({CONSOLIDATE_PORTFOLIO_SQL})
   WHERE market IS NOT NULL AND code IS NOT NULL AND action IS NOT NULL AND qty > 0 AND price IS NOT NULL AND trade_date IS NOT NULL
 ),
-{_fifo_cte('usable', ('market', 'code'))} {_pairs('sales', ('market', 'code'))}"""
+{fifo_sql('usable', ('market', 'code'))} {_pairs('sales', ('market', 'code'))}"""
 
 FIFO_LOT_RETURNS_HALT_SQL = f"WITH {_FIFO_CTE} {_pairs('(SELECT * FROM sales WHERE NOT after_oversell)')}"
 
@@ -281,7 +283,7 @@ WHERE l.hi - greatest(l.lo, coalesce(c.consumed, 0)) > 0
 """
 
 POSITIONS_SQL = f"""WITH {_MASTER}, {_resolved('trade_book')},
-{_fifo_cte('c', ('account_id', 'market', 'code'))},
+{fifo_sql('c', ('account_id', 'market', 'code'))},
 consumed AS (SELECT account_id, market, code, max(used_hi) AS consumed FROM sales GROUP BY account_id, market, code),
 open_lots AS (
   SELECT l.account_id, l.market, l.code, l.buy_price, l.hi - greatest(l.lo, coalesce(c.consumed, 0)) AS open_qty
