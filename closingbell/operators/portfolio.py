@@ -122,6 +122,14 @@ def sale_coverage(trades: DataFrame, keys: list[str] = ("account_id", "code")) -
     return _coverage(_sales_positions(trades, list(keys))[1], list(keys))
 
 
+def sale_proceeds(trades: DataFrame, keys: list[str]) -> DataFrame:
+    """Per sale the units that earlier purchases cover (``covered_qty``) and the money they bring (``amount``)."""
+    covered = (F.col("used_hi") - F.col("used_lo")).cast(QUANTITY)
+    return _sales_positions(trades, keys)[1].select(
+        *keys, "sell_txn_id", "sell_date", covered.alias("covered_qty"), (covered * F.col("sell_price")).alias("amount")
+    )
+
+
 def _coverage(sales: DataFrame, keys: list[str]) -> DataFrame:
     return sales.select(
         *keys,

@@ -50,6 +50,16 @@ def _runs(df: DataFrame, key: list[str], value: str, numbered: DataFrame, last:
     return newest.withColumn("until", following)
 
 
+def daily_prices(bars: DataFrame, numbered: DataFrame, last: int) -> DataFrame:
+    """Per instrument the latest NAV on every trading day from number ``first_priced`` to ``last``, as array ``prices``."""
+    priced = _runs(bars.where("nav IS NOT NULL").select(*INSTRUMENT, "trade_date", "nav"), INSTRUMENT, "nav", numbered, last)
+    run = F.struct("day", "until", "nav")
+    return priced.groupBy(*INSTRUMENT).agg(F.min("day").alias("first_priced"), F.array_sort(F.collect_list(run)).alias("runs")).select(
+        *INSTRUMENT, "first_priced",
+        F.flatten(F.transform("runs", lambda r: F.array_repeat(r["nav"], r["until"] - r["day"]))).alias("prices"),
+    )
+
+
 def value_by_day(trades: DataFrame, bars: DataFrame, days: DataFrame) -> DataFrame:
     """Each account's value on every trading day from its first trade on.
 
@@ -60,12 +70,7 @@ def value_by_day(trades: DataFrame, bars: DataFrame, days: DataFrame) -> DataFra
     numbered = numbered_days(days, dates.agg(F.min("trade_date")).first()[0])
     last = days.count()
     held = _runs(daily_units(trades), HOLDING, "units", numbered, last).where("units > 0")
-    priced = _runs(bars.where("nav IS NOT NULL").select(*INSTRUMENT, "trade_date", "nav"), INSTRUMENT, "nav", numbered, last)
-    run = F.struct("day", "until", "nav")
-    prices = priced.groupBy(*INSTRUMENT).agg(F.min("day").alias("first_priced"), F.array_sort(F.collect_list(run)).alias("runs")).select(
-        *INSTRUMENT, "first_priced",
-        F.flatten(F.transform("runs", lambda r: F.array_repeat(r["nav"], r["until"] - r["day"]))).alias("prices"),
-    )
+    prices = daily_prices(bars, numbered, last)
     price_on = lambda day: F.when(day >= F.col("first_priced"), F.get("prices", day - F.col("first_priced")))
     each_day = F.transform(F.sequence("day", F.col("until") - 1), lambda day: F.struct(day.alias("on_day"), price_on(day).alias("price")))
     holdings = (

@@ -383,7 +383,7 @@ NORMALISED_LINES = f"""
 
 NORMALISE_INCREMENT_SQL = f"SELECT DISTINCT {_BARS} FROM ({NORMALISED_LINES})"
 
-PARSE_OFFSET_FEED_SQL = """
+OFFSET_LINES_SQL = """
 WITH l AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM feed_lines WHERE feed = 'offset'),
 a AS (SELECT *, CASE WHEN starts_with(f[1], 'a') THEN TRY_CAST(substr(f[1], 2) AS BIGINT) END AS anchor FROM l),
 b AS (SELECT *, last_value(anchor IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no
@@ -399,12 +399,14 @@ SELECT regexp_extract(file_name, '^([^.]+)\\.(.+)\\.range\\.out$', 1) AS market,
        regexp_extract(file_name, '^([^.]+)\\.(.+)\\.range\\.out$', 2) AS code,
        CAST(dd AS DATE) AS trade_date, TRY_CAST(f[5] AS DECIMAL(12, 4)) AS open, TRY_CAST(f[3] AS DECIMAL(12, 4)) AS high,
        TRY_CAST(f[4] AS DECIMAL(12, 4)) AS low, TRY_CAST(f[2] AS DECIMAL(12, 4)) AS nav,
-       TRY_CAST(f[6] AS BIGINT) AS volume, TRY_CAST(f[2] AS DECIMAL(12, 4)) AS adjclose
+       TRY_CAST(f[6] AS BIGINT) AS volume, TRY_CAST(f[2] AS DECIMAL(12, 4)) AS adjclose, line_no
 FROM g
 WHERE dd IS NOT NULL AND dd IS DISTINCT FROM prev_dd AND TRY_CAST(f[2] AS DECIMAL(12, 4)) IS DISTINCT FROM 0
   AND regexp_full_match(file_name, '[^.]+\\..+\\.range\\.out')
 """
 
+PARSE_OFFSET_FEED_SQL = f"SELECT {_BARS} FROM ({OFFSET_LINES_SQL})"
+
 DAILY_INGEST_BATCH_SQL = f"""
 WITH n AS ({NORMALISED_LINES}),
 inc_all AS (

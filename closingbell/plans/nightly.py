@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from closingbell.operators import calendar as cal
 from closingbell.operators import instruments as ins
 from closingbell.operators import quality
+from closingbell.operators.portfolio import changed_stocks, rematch
 from closingbell.plans import cleaning, feeds, inputs
 from closingbell.plans.instruments import listed_instruments, listing_choices
-from closingbell.plans.portfolio import consolidate, match_trades
+from closingbell.plans.portfolio import LISTED, consolidate, match_trades, usable_trades
 from closingbell.schemas import BAR_KEY
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
@@ -183,10 +184,20 @@ def refresh_instruments(
         write_version(broker_lines, f"{root}/broker-files", run)
         # Brokers send their files on different nights; the trades are always made from all of them.
         trades = write_version(consolidate(spark.read.parquet(f"{root}/broker-files"), tagged), f"{root}/trades", run)
-        write_version(match_trades(trades).matches, f"{root}/returns", run)
+        write_version(renew_returns(spark, root, run, trades), f"{root}/returns", run)
     return tagged
 
 
+def renew_returns(spark: SparkSession, root: str, run: str, trades: DataFrame) -> DataFrame:
+    """Returns of all ``trades``; only stocks whose trades changed since the last returns are matched again."""
+    last = last_version(spark, f"{root}/returns", before=run)
+    if last is None:
+        return match_trades(trades).matches
+    before, now = usable_trades(spark.read.parquet(f"{root}/trades/version={last}")), usable_trades(trades)
+    changed = changed_stocks(before, now, LISTED)
+    return rematch(now, spark.read.parquet(f"{root}/returns/version={last}"), changed, LISTED)
+
+
 def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every night on which files were received, oldest first, on one store; the bars users read afterwards."""
     root = scratch_path(spark, "nightly")

@@ -203,7 +203,7 @@ def parse_bse_daily_feed(lines: DataFrame, provenance: bool = False) -> Parsed:
     return Parsed(_finish(rows, provenance), _rejects(f.where(~F.col("is_bar")), F.lit("not_a_bar")))
 
 
-def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SECONDS) -> DataFrame:
+def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SECONDS, numbered: bool = False) -> DataFrame:
     """Per-instrument history files ``<market>.<code>.range.out``.
 
     ``a<epoch>`` lines set an anchor; a line starting with a digit ``n`` is
@@ -215,6 +215,7 @@ def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SEC
     ``(line_no, value)`` pairs per file, computed by the blocked prefix scan,
     so a file of any length is split across tasks; the previous line is
     found by a join on ``line_no - 1``.  State never crosses files.
+    ``numbered`` adds the ``line_no`` of each bar.
     """
     f = _feed(lines, "offset").withColumn("f", fields("line", ","))
     arr = F.col("f")
@@ -250,7 +251,8 @@ def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SEC
         close.alias("nav"),
         to_long(field(arr, 6)).alias("volume"),
         close.alias("adjclose"),
-    ).select(*BAR_COLUMNS)
+        "line_no",
+    ).select(*BAR_COLUMNS, *(["line_no"] if numbered else []))
 
 
 # File name patterns of the daily files and the date format inside them.
