@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.functions.text import blank_to_null, field, fields, is_number, parse_date, to_decimal, to_long
-from closingbell.operators.scan import Running, prefix_scan
+from closingbell.operators.scan import BLOCK, Running, prefix_scan
 from closingbell.schemas import BAR_COLUMNS, EXACT, REJECT_COLUMNS
 
 SECONDS_PER_DAY = 86400
@@ -213,8 +213,8 @@ def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SEC
 
     "Latest anchor" and "latest time" are running maxima of
     ``(line_no, value)`` pairs per file, computed by the blocked prefix scan,
-    so a file of any length is split across tasks; the previous line is
-    found by a join on ``line_no - 1``.  State never crosses files.
+    so a file of any length is split across tasks; so is the previous line,
+    whatever numbers are missing between.  State never crosses files.
     ``numbered`` adds the ``line_no`` of each bar.
     """
     f = _feed(lines, "offset").withColumn("f", fields("line", ","))
@@ -231,13 +231,11 @@ def parse_offset_feed(lines: DataFrame, zone_seconds: int = OFFSET_FEED_ZONE_SEC
         .when(first.rlike("^[0-9]"), F.col("last_anchor.v") + first.try_cast("bigint") * SECONDS_PER_DAY)
     )
     f = f.withColumn("own_at", F.when(own_time.isNotNull(), F.struct(F.col("line_no"), own_time.alias("v"))))
-    f = prefix_scan(f, ["file_name"], ["line_no"], [Running("time_at", "max", "own_at")])
+    f = prefix_scan(f, ["file_name"], ["line_no"], [Running("time_at", "max", "own_at")], keep_blocks=True)
     day = F.date_from_unix_date(F.floor((F.col("time_at.v") + zone_seconds) / SECONDS_PER_DAY).cast("int"))
-    dated = f.select("file_name", "line_no", "f", day.alias("d"))
-    previous = dated.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("d").alias("prev_d"))
-    kept = dated.join(previous, ["file_name", "line_no"], "left").where(
-        F.col("d").isNotNull() & ~F.col("d").eqNullSafe(F.col("prev_d"))
-    )
+    dated = f.select("file_name", "line_no", "f", BLOCK, day.alias("d")).withColumn("dated_at", F.struct("line_no", "d"))
+    dated = prefix_scan(dated, ["file_name"], ["line_no"], [Running("previous", "max", "dated_at", inclusive=False)])
+    kept = dated.where(F.col("d").isNotNull() & ~F.col("d").eqNullSafe(F.col("previous.d")))
     close = to_decimal(field(arr, 2))
     kept = kept.where(~close.eqNullSafe(F.lit(0)))
     pattern = r"^([^.]+)\.(.+)\.range\.out$"

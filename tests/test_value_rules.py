@@ -63,3 +63,11 @@ def test_line_ids_follow_files_and_lines(spark, tmp_path):
     got = read_feed_files(spark, str(tmp_path), "watchlist").orderBy("line_id")
     assert [r.line for r in got.collect()] == [f"{name}{n}" for name in "zam" for n in range(12)]
     assert got.select(F.count_distinct("line_id")).first()[0] == 36
+
+
+def test_history_lines_with_missing_numbers(spark):
+    """The line before counts as the previous one even if numbers between are missing."""
+    lines = ["a1704067200,10,1,1,1,5", "0,11,1,1,1,5", "1,12,1,1,1,5"]  # made-up bars of 1 and 2 January 2024
+    rows = [("offset", "nse.X.range.out", 3 * i, line) for i, line in enumerate(lines, 1)]
+    got = feeds.parse_offset_feed(spark.createDataFrame(rows, "feed string, file_name string, line_no int, line string")).collect()
+    assert sorted(int(r.nav) for r in got) == [10, 12]
