@@ -101,7 +101,8 @@ def loss_risk(trades: DataFrame, bars: DataFrame, days: DataFrame) -> DataFrame:
     held = daily_units(trades.where(F.col("trade_date") <= F.lit(final))).groupBy(*HOLDING).agg(F.max_by("units", "trade_date").alias("units")).where("units > 0")
     price, following = F.col("prices"), F.slice("prices", 2, last)
     change = F.zip_with(F.slice(price, 1, F.size(price) - 1), following, lambda before, now: F.when(before > 0, now.cast("double") / before.cast("double") - 1).otherwise(0.0))
-    moves = daily_prices(bars, numbered, last).select(
+    prices = daily_prices(bars, numbered, last).withColumn("prices", F.transform("prices", lambda p: (p.cast("decimal(16,0)") / 10_000).cast("decimal(12,4)")))
+    moves = prices.select(
         *INSTRUMENT, F.element_at("prices", -1).alias("price"), F.concat(F.array_repeat(F.lit(0.0), F.col("first_priced") - 1), change).alias("changes")
     )
     value = F.col("units").cast("decimal(22,4)") * F.col("price")
