@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closingbell.operators.portfolio import sale_proceeds
-from closingbell.operators.valuation import HOLDING, INSTRUMENT, daily_prices, daily_units, numbered_days
+from closingbell.operators.valuation import HOLDING, INSTRUMENT, SCALE, daily_prices, daily_units, numbered_days, sum_by_account
+from closingbell.sinks.staging import stage
 
 GRID = np.linspace(-1, 1, 801)
 TAIL_PERCENT = 5
@@ -87,42 +90,57 @@ def annual_returns(trades: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFr
     return accounts.where("purchases > 0").select("account_id", "invested", "received", "value", rate("flows.day", "flows.amount").alias("annual_return"))
 
 
+class Losses:
+    """Results of a block of accounts on each trading day, had they had their present holdings."""
+
+    schema = "account_id long, value double, loss_95 double, shortfall_95 double, day int"
+
+    def __init__(self, accounts: np.ndarray, first: np.ndarray, days: int):
+        self.accounts = accounts
+        self.value = np.zeros(len(accounts), np.longdouble)
+        self.priced = np.zeros(len(accounts), bool)
+        self.results_by_day = np.zeros((len(accounts), days))
+
+    def price(self, first: int, prices: np.ndarray) -> None:
+        self.first, self.prices = first + 1, prices
+        before, now = prices[:-1] / SCALE, prices[1:] / SCALE
+        self.changes = np.divide(now, before, out=np.ones(len(now)), where=before > 0) - 1
+
+    def hold(self, account: int, day: int, until: int, units: float) -> None:
+        if len(self.prices):
+            value = np.longdouble(units) * self.prices[-1]
+            self.value[account] += value
+            self.priced[account] = True
+            self.results_by_day[account, self.first :] += float(value) / SCALE**2 * self.changes
+
+    def results(self) -> Iterator[list]:
+        accounts, value = self.accounts[self.priced], self.value[self.priced].astype(np.float64) / SCALE**2
+        found = self.results_by_day[self.priced, 1:]  # the first trading day has no result
+        tail = -(-found.shape[1] * TAIL_PERCENT // 100)
+        if not tail or not len(accounts):
+            none = [None] * len(accounts)
+            yield [accounts, value, pa.array(none, pa.float64()), pa.array(none, pa.float64()), pa.array(none, pa.int32())]
+            return
+        day = (found.argmin(axis=1) + 2).astype(np.int32)
+        found.partition(tail - 1, axis=1)
+        yield [accounts, value, -found[:, tail - 1], -found[:, :tail].mean(axis=1), day]
+
+
 def loss_risk(trades: DataFrame, bars: DataFrame, days: DataFrame) -> DataFrame:
     """What each account's present holdings would have lost on the worst twentieth of all trading days.
 
     ``loss_95`` is the smallest loss among those days, ``shortfall_95`` their
-    mean and ``worst_day`` the worst of them.  Each holding's results are
-    summed per account and day before they are shuffled.
+    mean and ``worst_day`` the worst of them.
     """
     final = days.agg(F.max("trade_date")).first()[0]
     numbered = numbered_days(days, bars.agg(F.min("trade_date")).first()[0])
     last = days.count()
-    tail = -(-(last - 1) * TAIL_PERCENT // 100)
-    held = daily_units(trades.where(F.col("trade_date") <= F.lit(final))).groupBy(*HOLDING).agg(F.max_by("units", "trade_date").alias("units")).where("units > 0")
-    price, following = F.col("prices"), F.slice("prices", 2, last)
-    change = F.zip_with(F.slice(price, 1, F.size(price) - 1), following, lambda before, now: F.when(before > 0, now.cast("double") / before.cast("double") - 1).otherwise(0.0))
-    prices = daily_prices(bars, numbered, last).withColumn("prices", F.transform("prices", lambda p: (p.cast("decimal(16,0)") / 10_000).cast("decimal(12,4)")))
-    moves = prices.select(
-        *INSTRUMENT, F.element_at("prices", -1).alias("price"), F.concat(F.array_repeat(F.lit(0.0), F.col("first_priced") - 1), change).alias("changes")
-    )
-    value = F.col("units").cast("decimal(22,4)") * F.col("price")
-    # The first trading day has no result; its place counts the present value, exactly.
-    results = (
-        held.join(moves, INSTRUMENT).select("account_id", value.alias("value"), F.posexplode(F.concat(F.array(F.lit(0.0)), "changes")).alias("day", "change"))
-        .groupBy("account_id", "day").agg(
-            F.sum(F.col("value").cast("double") * F.col("change")).alias("result"), F.sum(F.when(F.col("day") == 0, F.col("value"))).alias("value")
-        )
-    )
-    result = F.when(F.col("day") > 0, F.struct("result", "day"))
-    worst = F.slice("results", 1, max(tail, 1))
-    dated = numbered.select((F.col("day") - 1).alias("day"), F.col("trade_date").alias("worst_day")).distinct()
-    return (
-        results.groupBy("account_id").agg(F.max("value").cast("double").alias("value"), F.array_sort(F.collect_list(result)).alias("results"))
-        .select(
-            "account_id", "value",
-            (-F.try_element_at(worst, F.lit(-1))["result"]).alias("loss_95"),
-            (-F.aggregate(worst, F.lit(0.0), lambda total, r: total + r["result"]) / F.when(F.size(worst) > 0, F.size(worst))).alias("shortfall_95"),
-            F.get("results", F.lit(0))["day"].alias("day"),
-        )
-        .join(F.broadcast(dated), "day", "left").select("account_id", "value", "loss_95", "shortfall_95", "worst_day")
+    held = stage(
+        daily_units(trades.where(F.col("trade_date") <= F.lit(final))).groupBy(*HOLDING).agg(F.max_by("units", "trade_date").alias("units")).where("units > 0"),
+        "held",
     )
+    runs = held.select("*", F.lit(1).alias("day"), F.lit(last + 1).alias("until"))
+    accounts = held.select("account_id", F.lit(1).alias("day")).distinct()
+    found = sum_by_account(accounts, runs, daily_prices(bars, numbered, last), last, Losses)
+    dated = numbered.select("day", F.col("trade_date").alias("worst_day")).distinct()
+    return found.join(F.broadcast(dated), "day", "left").select("account_id", "value", "loss_95", "shortfall_95", "worst_day")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from closingbell.operators import backfill as fill
+from closingbell.operators import valuation
 from closingbell.operators.accounts import annual_returns, loss_risk, yearly_rate
 from closingbell.plans import accounts, backfill, cleaning, portfolio
 from closingbell.sinks import archive
@@ -77,6 +78,15 @@ def test_risk_of_few_days(spark):
     assert annual_returns(priced, bars, prices[0][0]).first().annual_return is None
 
 
+def test_risk_of_accounts_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(valuation, "CELLS", 2)  # a block per account
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    trades = spark.createDataFrame([(n, "nse", code, "Buy", n, first) for n in range(1, 8) for code in "ABC"], "account_id long, market string, code string, action string, qty int, trade_date date").withColumn("qty", accounts.F.col("qty").cast("decimal(18,4)"))
+    bars = spark.createDataFrame([("nse", "A", first, 10), ("nse", "A", second, 8), ("nse", "B", second, 5)], "market string, code string, trade_date date, nav int")
+    got = sorted(tuple(r) for r in loss_risk(trades, bars, bars.select("trade_date").distinct()).collect())
+    assert got == [(n, 13 * n, pytest.approx(1.6 * n), pytest.approx(1.6 * n), second) for n in range(1, 8)]
+
+
 def test_history_files_add_to_store_and_archives(spark, tmp_path):
     found = backfill.backfill_history(spark, sf_dir(), str(tmp_path))
     new = found.where("origin != 'store'").drop("origin")
