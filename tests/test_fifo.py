@@ -163,3 +163,25 @@ def test_random_books_match_queue_simulation(spark, seed):
     assert pairs == want_pairs
     assert uncovered == want_uncovered
     assert still_open == want_open
+
+
+def test_large_groups_are_matched_in_blocks(spark, monkeypatch):
+    """Stocks with too many trades for one task take another way to the same pairs."""
+    from closingbell.operators import scan
+
+    rows = random_book(4)
+    book = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(scan, "GROUP_ROWS", 20)
+    assert 1 < scan.large_groups(book, ["account_id", "code"]).count() < 100
+    names = ["txn_id", "account_id", "code", "action", "qty", "price", "trade_date"]
+    want_pairs, want_uncovered, want_open = queue_fifo([dict(zip(names, r)) for r in rows])
+    got = match_lots_fifo(book)
+    assert sorted((r["sell_txn_id"], r["buy_txn_id"], float(r["qty"])) for r in got.matches.collect()) == want_pairs
+    assert {r["sell_txn_id"]: float(r["uncovered_qty"]) for r in got.sales.collect() if r["uncovered_qty"] > 0} == want_uncovered
+    assert {r["buy_txn_id"]: float(r["open_qty"]) for r in open_lots(book).collect()} == want_open
+
+
+def test_trades_are_shuffled_once(spark):
+    book = spark.createDataFrame(random_book(5), SCHEMA)
+    plan = match_lots_fifo(book).matches._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
