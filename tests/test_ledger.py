@@ -73,3 +73,18 @@ def test_changed_stocks_are_matched_again(spark):
     assert {"D", "E"} <= {r.code for r in changed.collect()} < set("ABCDE")
     found = portfolio.rematch(after, portfolio.match_lots_fifo(before).matches, changed)
     assert sorted(found.collect()) == sorted(portfolio.match_lots_fifo(after).matches.collect())
+
+
+def test_only_stocks_with_late_trades_are_matched_again(spark):
+    """Stock B is always booked on its trade date, so its trades take no part beyond the first look."""
+    trades = frame(spark, invented_trades(late=True)).where("code != 'B' OR to_date(booked_at) = trade_date")
+    matched = []
+
+    def restated(usable, keys, scan):
+        matched.extend(row.code for row in usable.select("code").distinct().collect())
+        return usable
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(gains, "_restated", restated)
+        gains.restated_gains(trades)
+    assert sorted(matched) == ["A", "C", "D"]
