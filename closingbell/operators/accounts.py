@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from closingbell.operators.valuation import HOLDING, INSTRUMENT, SCALE, daily_pr
 from closingbell.sinks.staging import stage
 
 GRID = np.linspace(-1, 1, 801)
+STEP = 25  # grid points looked at together
 TAIL_PERCENT = 5
 
 
@@ -24,7 +25,8 @@ def yearly_rate(days: np.ndarray, amounts: np.ndarray) -> float | None:
 
     ``days`` ascend.  None if no r fits or every r does.  The rate per day is
     searched between bounds beyond which the first or the last amount
-    outweighs all others, on a grid that is finest around 0.
+    outweighs all others, on a grid that is finest around 0, from there
+    outwards until no rate further out can be nearer.
     """
     days, amounts = days[amounts != 0], amounts[amounts != 0]
     if len(days) < 2:
@@ -40,16 +42,45 @@ def yearly_rate(days: np.ndarray, amounts: np.ndarray) -> float | None:
         return np.exp(-np.multiply.outer(rate, days) + (start * rate)[:, None]) @ amounts
 
     rates = GRID**3 * np.where(GRID < 0, low, high)
-    sign = np.sign(worth(rates))
-    found = list(rates[sign == 0])
-    for i in np.flatnonzero(sign[:-1] * sign[1:] < 0):
-        a, b = rates[i], rates[i + 1]
-        for _ in range(80):
-            middle = (a + b) / 2
-            a, b = (middle, b) if np.sign(worth(np.array([middle])))[0] == sign[i] else (a, middle)
-        found.append((a + b) / 2)
+    found = None
     with np.errstate(over="ignore"):
-        return min(np.expm1(365 * np.array(found)), key=abs, default=None)
+        for outwards in (rates[len(GRID) // 2 :], rates[len(GRID) // 2 :: -1]):
+            for at in range(0, len(outwards) - 1, STEP):
+                if found is not None and abs(np.expm1(365 * outwards[at])) > abs(found):
+                    break
+                part = outwards[at : at + STEP + 1]
+                sign = np.sign(worth(part))
+                changes = np.flatnonzero((sign[:-1] * sign[1:] < 0) | (sign[:-1] == 0) | (sign[1:] == 0))
+                if len(changes):
+                    rate = np.expm1(365 * _root(worth, part[changes[0] : changes[0] + 2], sign[changes[0] : changes[0] + 2]))
+                    found = rate if found is None else min(found, rate, key=abs)
+                    break
+    return found
+
+
+def _root(worth: Callable[[np.ndarray], np.ndarray], ends: np.ndarray, sign: np.ndarray) -> float:
+    """Where ``worth`` changes its sign between two rates, or the first of them at which it is 0."""
+    if not sign.all():
+        return ends[np.flatnonzero(sign == 0)[0]]
+    # Ridder's method: few steps, and the root stays between the ends.
+    (a, b), (at_a, at_b) = ends, worth(ends)
+    last = np.inf
+    for _ in range(80):
+        middle = (a + b) / 2
+        at_middle = worth(np.array([middle]))[0]
+        if at_middle == 0:
+            return middle
+        scale = np.abs([at_a, at_middle, at_b]).max()
+        root = middle + (middle - a) * np.sign(at_a) * (at_middle / scale) / np.sqrt((at_middle / scale) ** 2 - (at_a / scale) * (at_b / scale))
+        at_root = worth(np.array([root]))[0]
+        if at_root == 0 or abs(root - last) <= 1e-15 * abs(root) or root in (a, b):
+            return root
+        last = root
+        ends = sorted([(a, at_a), (middle, at_middle), (root, at_root), (b, at_b)])
+        if a > b:
+            ends.reverse()
+        (a, at_a), (b, at_b) = next((one, other) for one, other in zip(ends, ends[1:]) if np.sign(one[1]) != np.sign(other[1]))
+    return root
 
 
 def annual_returns(trades: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFrame:
@@ -62,26 +93,26 @@ def annual_returns(trades: DataFrame, bars: DataFrame, as_of: dt.date) -> DataFr
     """
     until = F.lit(as_of).cast("date")
     latest = bars.where("nav IS NOT NULL").where(F.col("trade_date") <= until).groupBy(*INSTRUMENT).agg(F.max_by("nav", "trade_date").alias("nav"))
+    latest = stage(latest, "latest-prices")
     usable = trades.where("qty > 0").where(F.col("action").isin("Buy", "Sell") & (F.col("trade_date") <= until)).join(latest.select(*INSTRUMENT), INSTRUMENT, "left_semi")
-    bought = usable.where("action = 'Buy'").select(*HOLDING, F.col("trade_date").alias("day"), "qty", (-F.col("qty") * F.col("price")).alias("amount"))
-    sold = sale_proceeds(usable, HOLDING).select(*HOLDING, F.col("sell_date").alias("day"), (-F.col("covered_qty")).alias("qty"), "amount")
-    flows = bought.unionByName(sold).groupBy(*HOLDING, "day").agg(
-        F.sum("qty").alias("qty"), F.sum("amount").alias("amount"),
-        F.sum(F.when(F.col("qty") > 0, -F.col("amount"))).alias("paid"), F.sum(F.when(F.col("qty") <= 0, F.col("amount"))).alias("received"),
-    )
-    held = flows.groupBy(*HOLDING).agg(F.sum("qty").alias("qty")).join(latest, INSTRUMENT).select(
-        "account_id", until.alias("day"), (F.col("qty").cast("decimal(24,4)") * F.col("nav")).alias("value")
-    )
+    bought = F.col("is_sale") == 0
     daily = (
-        flows.select("account_id", "day", "amount", "paid", "received", F.lit(None).cast("decimal(37,8)").alias("value"))
-        .unionByName(held.withColumn("amount", F.col("value")), allowMissingColumns=True)
-        .groupBy("account_id", "day").agg(*[F.sum(c).alias(c) for c in ("amount", "paid", "received", "value")])
+        sale_proceeds(usable, HOLDING).join(latest, INSTRUMENT)
+        .groupBy("account_id", F.col("trade_date").alias("day")).agg(
+            F.sum(F.when(bought, -F.col("amount")).otherwise(F.col("amount"))).alias("amount"),
+            F.sum(F.when(bought, F.col("amount"))).alias("paid"), F.sum(F.when(~bought, F.col("amount"))).alias("received"),
+            F.sum(F.when(bought, F.col("units")).otherwise(-F.col("units")) * F.col("nav")).alias("value"),
+        )
     )
+    # What is still held counts as sold on the last day, together with that day's trades.
+    flow = lambda day, amount: F.struct(F.unix_date(day).alias("day"), amount.cast("double").alias("amount"))
+    money = lambda name: F.coalesce(F.col(name).cast("decimal(36,8)"), F.lit(0))
     accounts = daily.groupBy("account_id").agg(
         *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(name) for c, name in (("paid", "invested"), ("received", "received"), ("value", "value"))],
         F.count("paid").alias("purchases"),
-        F.array_sort(F.collect_list(F.struct(F.unix_date("day").alias("day"), F.col("amount").cast("double").alias("amount")))).alias("flows"),
-    )
+        F.array_sort(F.collect_list(F.when(F.col("day") < until, flow(F.col("day"), F.col("amount"))))).alias("earlier"),
+        F.sum(money("value") + F.when(F.col("day") == until, money("amount")).otherwise(0)).alias("last"),
+    ).withColumn("flows", F.concat("earlier", F.array(flow(until, F.col("last")))))
 
     @F.pandas_udf("double")
     def rate(days: pd.Series, amounts: pd.Series) -> pd.Series:

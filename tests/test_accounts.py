@@ -109,3 +109,13 @@ def test_real_bars_come_before_carried_ones(spark):
         ("A", 2, 12, 9, "history"), *carried("A", 12, 3), ("A", 4, 14, 9, "store"), *carried("A", 14, 5, 6),
         ("B", 2, 5, 9, "store"), *carried("B", 5, 3, 4, 5), ("B", 6, 6, 9, "history"), ("D", 4, 8, 9, "history"), *carried("D", 8, 5, 6),
     ])
+
+
+def test_trades_of_an_account_are_shuffled_once_by_holding(spark):
+    day = dt.date(2024, 1, 1)
+    trades = spark.createDataFrame([(n, 1, "nse", "A", "Buy", 2, 10, day) for n in range(3)], "txn_id long, account_id long, market string, code string, action string, qty int, price int, trade_date date")
+    trades = trades.withColumn("qty", accounts.F.col("qty").cast("decimal(18,4)")).withColumn("price", accounts.F.col("price").cast("decimal(12,4)"))
+    bars = spark.createDataFrame([("nse", "A", day, 10)], "market string, code string, trade_date date, nav int")
+    plan = annual_returns(trades, bars, day)._jdf.queryExecution().executedPlan().toString()
+    # By holding, then summed by account and day, then by account.
+    assert plan.count("Exchange hashpartitioning") == 3
