@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.schemas import BAR_COLUMNS
+from closingbell.sinks.staging import hold
 
 FILLED_MEASURES = ["open", "high", "low", "nav", "adjclose"]
 
@@ -65,9 +66,10 @@ class Delivered(NamedTuple):
         """The state after an increment, and the cells that were not expected before."""
         inc = increment.where(~F.col("market").isin(*skip_markets))
         new = inc.select("market", "code").distinct().join(self.instruments, ["market", "code"], "left_anti")
-        dates = self.dates.union(inc.select("market", "trade_date")).distinct()
-        expected = expected_days(dates, days)
-        fresh = expected.join(self.expected, ["market", "trade_date"], "left_anti")
+        dates = hold(self.dates.union(inc.select("market", "trade_date")).distinct())
+        looked_for = self.expected.select("market", "trade_date", F.lit(True).alias("known"))
+        both = hold(expected_days(dates, days).join(F.broadcast(looked_for), ["market", "trade_date"], "left"))
+        expected, fresh = both.drop("known"), both.where("known is null").drop("known")
         return Delivered(self.instruments.union(new), dates, expected), cells(self.instruments, fresh).union(cells(new, expected))
 
     def table(self) -> DataFrame:

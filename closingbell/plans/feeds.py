@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from closingbell.operators import calendar as cal
 from closingbell.operators import gaps as gap_ops
@@ -12,7 +15,7 @@ from closingbell.plans import inputs
 from closingbell.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, MEASURES
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
-from closingbell.sinks.staging import at_once, stage
+from closingbell.sinks.staging import at_once, hold, stage, written
 from closingbell.sinks.versions import read_version, version_name, write_version
 from closingbell.sources import feeds
 from closingbell.sources.tables import read_table
@@ -136,7 +139,7 @@ def deliver(spark: SparkSession, arrived: DataFrame, path: str, fund_codes: Data
     archive.merge_into_archive(spark, path, arrived, columns=STAMPED_COLUMNS, combine=newest)
     if not archive.has_rows(spark, path):
         return arrived.select(*BAR_COLUMNS)
-    raw = archive.read_archive(spark, path)
+    raw = archive.read_archive(spark, path, schema=BAR_SCHEMA)
     years = [r.year for r in archive.with_year(arrived).select("year").distinct().collect()]
     concerned = F.col("year").isin(years)
     if not new_codes.isEmpty():
@@ -152,6 +155,7 @@ def deliver(spark: SparkSession, arrived: DataFrame, path: str, fund_codes: Data
 
 
 FLAGGED_COLUMNS = BAR_COLUMNS + ["is_filled"]
+FLAGGED_SCHEMA = StructType([*BAR_SCHEMA, StructField("is_filled", BooleanType())])
 
 
 def seed_store(bars: DataFrame, path: str) -> None:
@@ -163,7 +167,7 @@ def seed_store(bars: DataFrame, path: str) -> None:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The bar store with its ``is_filled`` flag."""
-    return archive.read_archive(spark, path, FLAGGED_COLUMNS, archive.MONTHLY).select(*FLAGGED_COLUMNS)
+    return archive.read_archive(spark, path, FLAGGED_COLUMNS, archive.MONTHLY, FLAGGED_SCHEMA).select(*FLAGGED_COLUMNS)
 
 
 def merge_and_refill(
@@ -181,6 +185,13 @@ def merge_and_refill(
     filled rows of this run are also written to ``gaps``, which a repeated run
     writes again, and all merged rows to ``changes``.  Returns the store as merged.
     """
+    return merge_changes(spark, root, bars_and_fills(spark, root, increment, expected, run))
+
+
+def bars_and_fills(
+    spark: SparkSession, root: str, increment: DataFrame, expected: DataFrame, run: int | str
+) -> DataFrame:
+    """The rows that :func:`merge_and_refill` merges, written to ``changes``; the store stays as it is."""
     for layer, parts in ((f"{root}/processed", archive.YEARLY), (f"{root}/store", archive.MONTHLY)):
         archive.finish_merges(spark, layer, parts)
     store = read_store(spark, f"{root}/store")
@@ -195,8 +206,12 @@ def merge_and_refill(
     if archive.archive_exists(spark, f"{own}/_SUCCESS"):
         cells = cells.unionByName(spark.read.schema(BAR_SCHEMA).parquet(own).select(*BAR_KEY))
     gaps = stage(gap_ops.find_gaps(stage(cells.distinct(), "cells"), bars), "gaps")
-    fills = _written(gap_ops.fill_gaps(bars, gaps), own)
-    flagged = _written(gap_ops.with_fills(increment, fills), f"{root}/changes/batch={run}")
+    fills = written(gap_ops.fill_gaps(bars, gaps), own)
+    return written(gap_ops.with_fills(increment, fills), f"{root}/changes/batch={run}")
+
+
+def merge_changes(spark: SparkSession, root: str, flagged: DataFrame) -> DataFrame:
+    """Merge flagged bars into the processed archive and the store, which is returned."""
     at_once(
         lambda: archive.merge_into_archive(spark, f"{root}/processed", flagged, columns=FLAGGED_COLUMNS),
         lambda: archive.merge_into_archive(spark, f"{root}/store", flagged, columns=FLAGGED_COLUMNS, parts=archive.MONTHLY),
@@ -214,6 +229,21 @@ def run_daily_batch(
     return ingest_bars(spark, lines, open_ended_codes(listings), root, version_name(batch_id))
 
 
+class Intake(NamedTuple):
+    """What one run brings to the store."""
+
+    increment: DataFrame
+    fund_codes: DataFrame
+
+
+class Changes(NamedTuple):
+    """What one run merges into the store, and what later runs build on."""
+
+    rows: DataFrame
+    delivered: DataFrame
+    fund_codes: DataFrame
+
+
 def ingest_bars(spark: SparkSession, lines: DataFrame, fund_codes: DataFrame, root: str, run: str) -> DataFrame:
     """Take the received lines into a store kept under ``root`` (see :func:`seed_store`).
 
@@ -228,28 +258,44 @@ def ingest_bars(spark: SparkSession, lines: DataFrame, fund_codes: DataFrame, ro
     Lines may be split into runs in any way: the store ends up the same.
     A repeated run changes nothing.  Names of runs rise with time.
     """
+    return merge_bars(spark, prepare_changes(spark, take_in_bars(spark, lines, fund_codes, root, run), root, run), root, run)
+
+
+def take_in_bars(spark: SparkSession, lines: DataFrame, fund_codes: DataFrame, root: str, run: str) -> Intake:
+    """The first part of :func:`ingest_bars`: parse the lines and archive their bars, without a look at the store."""
     rows, rejects = parse_bar_files(lines, provenance=True)
     # The increment is parsed once and written; every later step reads it.
     _, arrived, fund_codes = at_once(
         lambda: rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={run}"),
-        lambda: _written(latest_lines(rows), f"{root}/increment/batch={run}"),
+        lambda: written(latest_lines(rows), f"{root}/increment/batch={run}"),
         lambda: stage(fund_codes, "fund-codes"),
     )
     known = read_version(spark, f"{root}/fund-codes", before=run)
     new_codes = fund_codes if known is None else fund_codes.join(known, "code", "left_anti")
     increment = stage(deliver(spark, arrived, f"{root}/raw", fund_codes, new_codes), "increment")
+    return Intake(increment, fund_codes)
+
+
+def prepare_changes(spark: SparkSession, intake: Intake, root: str, run: str) -> Changes:
+    """The second part of :func:`ingest_bars`: renew the calendar and find the gaps; the store is read but not changed."""
+    increment, fund_codes = intake
     archive.finish_merges(spark, f"{root}/store", archive.MONTHLY)
     days = cal.index_dates(read_store(spark, f"{root}/store").where(~F.col("is_filled")), increment)
     calendar = write_version(cal.trading_calendar(days), f"{root}/calendar", run)
-    days = calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date"))
+    days = hold(calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date")))
     before = read_version(spark, f"{root}/delivered", before=run)
     before = spark.createDataFrame([], gap_ops.DELIVERED_SCHEMA) if before is None else before
     delivered, expected = gap_ops.Delivered.of(before).add(increment, days)
-    store = merge_and_refill(spark, root, increment, expected, run)
+    return Changes(bars_and_fills(spark, root, increment, expected, run), delivered.table(), fund_codes)
+
+
+def merge_bars(spark: SparkSession, changes: Changes, root: str, run: str) -> DataFrame:
+    """The last part of :func:`ingest_bars`: merge the bars and filled rows into the store."""
+    store = merge_changes(spark, root, changes.rows)
     # What later runs build on is replaced last, so that they make up for a run that stopped and was never repeated.
     at_once(
-        lambda: write_version(delivered.table(), f"{root}/delivered", run),
-        lambda: write_version(fund_codes, f"{root}/fund-codes", run),
+        lambda: write_version(changes.delivered, f"{root}/delivered", run),
+        lambda: write_version(changes.fund_codes, f"{root}/fund-codes", run),
     )
     return store
 
@@ -290,11 +336,6 @@ def refill_after_revisions(
     return store.where("is_filled").select(*BAR_COLUMNS).join(before, BAR_KEY, "left")
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def daily_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole daily batch over a store that starts as the stored bars."""
     root = scratch_path(spark, "daily")

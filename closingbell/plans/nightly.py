@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +62,8 @@ def renew_checks(spark: SparkSession, root: str, run: str) -> DataFrame:
     trading days are read again.  Merged rows of earlier runs that stopped are
     made up for.
     """
-    store = archive.read_archive(spark, f"{root}/store", feeds.FLAGGED_COLUMNS, archive.MONTHLY)
-    bars, days = quality.drop_zero_nav(store).kept, trading_days(spark, root)
+    store = archive.read_archive(spark, f"{root}/store", feeds.FLAGGED_COLUMNS, archive.MONTHLY, feeds.FLAGGED_SCHEMA)
+    bars, days = quality.drop_zero_nav(store).kept, trading_days(spark, root, dt.date.fromisoformat(run))
     last = last_version(spark, f"{root}/jumps", before=run)
     if last is None:
         changes = store.select(*feeds.FLAGGED_COLUMNS)
@@ -91,7 +93,7 @@ def bars_for_rules(spark: SparkSession, root: str, night: dt.date) -> tuple[Data
     Volumes before the month of the fifth latest trading day come as one sum
     per instrument and month, dated on that day.
     """
-    days = [row.trade_date for row in cal.last_trading_days(trading_days(spark, root), quality.STALE_DAYS).orderBy("seq").collect()] or [night]
+    days = [row.trade_date for row in cal.last_trading_days(trading_days(spark, root, night), quality.STALE_DAYS).orderBy("seq").collect()] or [night]
     fifth = days[min(quality.IDLE_SEQ, len(days)) - 1]
     since = min(days[-1], night - dt.timedelta(days=quality.FLAT_DAYS), fifth.replace(day=1))
     store = feeds.read_store(spark, f"{root}/store").where(F.col("trade_date") >= F.lit(since))
@@ -102,9 +104,10 @@ def bars_for_rules(spark: SparkSession, root: str, night: dt.date) -> tuple[Data
     return recent, volumes.union(older.select("market", "code", F.lit(fifth).alias("trade_date"), "volume"))
 
 
-def trading_days(spark: SparkSession, root: str) -> DataFrame:
-    """The trading days in the calendar of the last run."""
-    return read_version(spark, f"{root}/calendar").where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date"))
+def trading_days(spark: SparkSession, root: str, night: dt.date | None = None) -> DataFrame:
+    """The trading days in the calendar of a night, by default of the last one."""
+    before = night and (night + dt.timedelta(days=1)).isoformat()  # the next night's calendar may be there already
+    return read_version(spark, f"{root}/calendar", before=before).where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date"))
 
 
 def start_store(bars: DataFrame, master: DataFrame, root: str) -> None:
@@ -117,20 +120,65 @@ def run_night(
     spark: SparkSession, root: str, night: dt.date, lines: DataFrame, listings: DataFrame, derivatives: DataFrame
 ) -> None:
     """Bring the store under ``root`` up to date with the lines and parsed listings received for one night."""
-    update_store(spark, root, night, lines, listing_choices(listings), feeds.open_ended_codes(listings), derivatives)
+    run_nights([night_steps(spark, root, night, lines, listings, derivatives)])
+
+
+def night_steps(
+    spark: SparkSession, root: str, night: dt.date, lines: DataFrame, listings: DataFrame, derivatives: DataFrame
+) -> Iterator[None]:
+    """:func:`run_night` in the steps of :func:`update_store`."""
+    return update_store(spark, root, night, lines, listing_choices(listings), feeds.open_ended_codes(listings), derivatives)
+
+
+def run_nights(nights: Iterable[Iterator[None]]) -> None:
+    """Run nights on one store, oldest first, each given as its steps (see :func:`update_store`).
+
+    While the changes of a night are prepared, the next one's files are taken
+    in and the last one's bars and instruments are checked.  The store itself
+    changes only between these, one night after the other.
+    """
+    nights = iter(nights)
+    with ThreadPoolExecutor(2) as pool:
+        take_in = lambda: (steps := next(nights, None)) and (next(steps, None), steps)[1]
+        current, checked = take_in(), None
+        while current:
+            following = pool.submit(take_in)
+            next(current, None)
+            if checked:
+                checked.result()
+            next(current, None)
+            checked = pool.submit(next, current, None)
+            current = following.result()
+        if checked:
+            checked.result()
 
 
 def run_folder(
     spark: SparkSession, root: str, incoming: str, night: dt.date, derivatives: DataFrame, encoding: str = "utf-8"
 ) -> None:
-    """Take in the vendor files that came into a folder up to one night.
+    """Take in the vendor files that came into a folder up to one night; see :func:`run_folder_nights`."""
+    run_folder_nights(spark, root, incoming, [night], derivatives, encoding)
+
+
+def run_folder_nights(
+    spark: SparkSession, root: str, incoming: str, nights: list[dt.date], derivatives: DataFrame, encoding: str = "utf-8"
+) -> None:
+    """Take in the vendor files that came into a folder, night by night.
 
     ``incoming`` holds a folder per feed.  Files that an earlier night took are
     not read again unless they have changed since.  Instruments and open-ended
     fund codes come from the listing files among them.
     """
+    known: dict[str, DataFrame] = {}  # from the night before, which may not have ended yet
+    run_nights(folder_steps(spark, root, incoming, night, derivatives, encoding, known) for night in nights)
+
+
+def folder_steps(
+    spark: SparkSession, root: str, incoming: str, night: dt.date, derivatives: DataFrame, encoding: str, known: dict[str, DataFrame]
+) -> Iterator[None]:
+    """One night of :func:`run_folder_nights` in the steps of :func:`update_store`; ``known`` has the files and fund codes of earlier ones, if they are not yet in the store."""
     run = night.isoformat()
-    taken = read_version(spark, f"{root}/files", before=run)
+    taken, earlier = (known[name] if name in known else read_version(spark, f"{root}/{name}", before=run) for name in ("files", "fund-codes"))
     files = spark.read.format("binaryFile").load(f"{incoming}/*/*").select("path", F.col("modificationTime").alias("received_at"))
     new = files.where(F.to_date("received_at") <= F.lit(night))
     if taken is not None:
@@ -142,16 +190,21 @@ def run_folder(
         return
     lines = stage(read_feed_files(spark, paths, encoding=encoding, files_before=taken.count() if taken is not None else 0), "vendor-lines")
     codes = parse_fund_scheme_listing(lines).select("code")
-    known = read_version(spark, f"{root}/fund-codes", before=run)
-    codes = (codes if known is None else codes.union(known)).distinct()
-    update_store(spark, root, night, lines, listed_instruments(lines), codes, derivatives)
-    write_version(new if taken is None else taken.union(new), f"{root}/files", run)
+    codes = stage((codes if earlier is None else codes.union(earlier)).distinct(), "listed-codes")
+    files = stage(new if taken is None else taken.union(new), "taken-files")
+    known |= {"files": files, "fund-codes": codes}
+    steps = update_store(spark, root, night, lines, listed_instruments(lines), codes, derivatives)
+    yield from steps
+    write_version(files, f"{root}/files", run)
 
 
 def update_store(
     spark: SparkSession, root: str, night: dt.date, lines: DataFrame, instruments: DataFrame, fund_codes: DataFrame, derivatives: DataFrame
-) -> None:
-    """One night's work on the store under ``root``.
+) -> Iterator[None]:
+    """One night's work on the store under ``root``, in four steps for :func:`run_nights`.
+
+    They take in the files, prepare the changes, merge them, and check bars and
+    instruments.  Only the third changes the store.
 
     Ingests the bars and fills gaps, then refreshes the instrument master with
     ``instruments`` and prunes it, and replaces the trades and their returns if
@@ -159,13 +212,18 @@ def update_store(
     last night, is listed in the audit with its reason.  A repeated or restarted night gives the same tables.
     """
     run = night.isoformat()
+    intake = feeds.take_in_bars(spark, lines, fund_codes, root, run)
+    yield
+    prepared = feeds.prepare_changes(spark, intake, root, run)
+    yield
     tagged, _ = at_once(
         lambda: refresh_instruments(spark, root, run, lines, instruments, derivatives),
-        lambda: feeds.ingest_bars(spark, lines, fund_codes, root, run),
+        lambda: feeds.merge_bars(spark, prepared, root, run),
     )
+    yield
     changes = renew_checks(spark, root, run)
     bars, volumes = bars_for_rules(spark, root, night)
-    master, pruned = cleaning.prune_master(tagged, bars, trading_days(spark, root), night, volumes)
+    master, pruned = cleaning.prune_master(tagged, bars, trading_days(spark, root, night), night, volumes)
     audit = quality.audit_bars(quality.drop_zero_nav(changes).removed, "zero_nav").unionByName(pruned)
     at_once(
         lambda: audit.write.mode("overwrite").parquet(f"{root}/audit/batch={run}"),
@@ -204,8 +262,11 @@ def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
     start_store(inputs.price_history(spark, data_dir), inputs.instrument_master(spark, data_dir), root)
     lines = read_table(spark, data_dir, "feed_lines").withColumn("night", F.to_date("received_at"))
     listings, derivatives = read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "fno_codes")
-    for night in sorted(row.night for row in lines.select("night").distinct().collect()):
-        run_night(spark, root, night, lines.where(F.col("night") == F.lit(night)).drop("night"), listings, derivatives)
+    nights = sorted(row.night for row in lines.select("night").distinct().collect())
+    run_nights(
+        night_steps(spark, root, night, lines.where(F.col("night") == F.lit(night)).drop("night"), listings, derivatives)
+        for night in nights
+    )
     return clean_bars(spark, root)[0]
 
 

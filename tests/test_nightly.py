@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from closingbell.plans import cleaning, inputs, nightly, portfolio
 from closingbell.session import scratch_path
@@ -31,3 +32,27 @@ def test_two_nights_and_a_repeat(spark):
     found = cleaning.prune_master(given, recent, days, last, volumes)[1].collect()
     assert sorted(found, key=str) == sorted(cleaning.prune_master(given, nightly.clean_bars(spark, root)[0], days, last)[1].collect(), key=str)
     assert {r.reason for r in found} >= {"zero_volume", "stale"}
+
+
+def test_next_files_are_taken_in_before_the_last_checks_end():
+    taken_in, seen = [threading.Event() for _ in range(4)], []
+
+    def steps(night):
+        taken_in[night].set()
+        yield
+        seen.append(("prepare", night))
+        yield
+        seen.append(("merge", night))
+        yield
+        # Each check ends only once the files of the night after the next are in.
+        assert taken_in[min(night + 2, 3)].wait(60)
+        seen.append(("check", night))
+
+    nightly.run_nights(steps(night) for night in range(4))
+    place = {event: i for i, event in enumerate(seen)}
+    assert len(place) == len(seen) == 12
+    for night in range(4):
+        assert place["prepare", night] < place["merge", night] < place["check", night]
+        if night:
+            assert place["merge", night - 1] < place["prepare", night]
+            assert place["check", night - 1] < place["merge", night]
