@@ -26,6 +26,9 @@ def index_dates(*bar_frames: DataFrame, market: str = "idx") -> DataFrame:
     return out.where(F.col("trade_date").isNotNull()).distinct()
 
 
+CALENDAR_SCHEMA = "cal_date date, seq int"
+
+
 def rank_trading_days(days: DataFrame) -> DataFrame:
     """Add ``seq``: 1 on the latest trading day, 2 on the one before, and so on.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closingbell.schemas import BAR_COLUMNS
-from closingbell.sinks.staging import hold
+from closingbell.sinks.staging import hold, stage
 
 FILLED_MEASURES = ["open", "high", "low", "nav", "adjclose"]
 
@@ -157,7 +157,8 @@ def fill_gaps(bars: DataFrame, gaps: DataFrame, lookback_days: int = 31) -> Data
     if not ranges:
         return _carry(_as_rows(bars).limit(0), gaps)
     owners = _as_rows(bars_with_gaps(bars, gaps))
-    recent = owners.where(dated_within(ranges, lookback_days))
+    # Read twice: to see who needs a seed, and for the prices.
+    recent = stage(owners.where(dated_within(ranges, lookback_days)), "bars-near-gaps")
     first_bar = recent.groupBy("market", "code").agg(F.min("trade_date").alias("first_bar"))
     first_gap = gaps.groupBy("market", "code").agg(F.min("trade_date").alias("first_gap"))
     deep = first_gap.join(first_bar, ["market", "code"], "left").where(

@@ -69,6 +69,7 @@ def detect_scale_jumps(bars: DataFrame, days: DataFrame, market: str = "mf", thr
 
 
 JUMP = ["market", "code", "prev_date", "factor"]
+JUMP_SCHEMA = "market string, code string, prev_date date, factor bigint"
 
 
 def renew_scale_jumps(bars: DataFrame, days: DataFrame, changed: DataFrame, known: DataFrame, known_days: DataFrame, market: str = "mf") -> DataFrame:

@@ -196,12 +196,13 @@ def bars_and_fills(
         archive.finish_merges(spark, layer, parts)
     store = read_store(spark, f"{root}/store")
     bars = overlay(store.where(~F.col("is_filled")).select(*BAR_COLUMNS), increment)
+    expected = stage(expected.select(*BAR_KEY), "expected")
     # Only filled rows from the first changed or expected day on can matter.
-    changes = gap_ops.market_ranges(increment.select(*BAR_KEY).union(expected.select(*BAR_KEY)))
+    changes = gap_ops.market_ranges(increment.select(*BAR_KEY).union(expected))
     filled = store.where(F.col("is_filled") & gap_ops.dated_within(changes, upto_hi=False)).select(*BAR_KEY)
     first_change = increment.groupBy("market", "code").agg(F.min("trade_date").alias("since"))
     outdated = filled.join(first_change, ["market", "code"]).where("trade_date > since").select(*BAR_KEY)
-    cells = expected.select(*BAR_KEY).join(filled, BAR_KEY, "left_anti").unionByName(outdated)
+    cells = expected.join(filled, BAR_KEY, "left_anti").unionByName(outdated)
     own = f"{root}/gaps/batch={run}"
     if archive.archive_exists(spark, f"{own}/_SUCCESS"):
         cells = cells.unionByName(spark.read.schema(BAR_SCHEMA).parquet(own).select(*BAR_KEY))
@@ -270,7 +271,7 @@ def take_in_bars(spark: SparkSession, lines: DataFrame, fund_codes: DataFrame, r
         lambda: written(latest_lines(rows), f"{root}/increment/batch={run}"),
         lambda: stage(fund_codes, "fund-codes"),
     )
-    known = read_version(spark, f"{root}/fund-codes", before=run)
+    known = read_version(spark, f"{root}/fund-codes", before=run, schema="code string")
     new_codes = fund_codes if known is None else fund_codes.join(known, "code", "left_anti")
     increment = stage(deliver(spark, arrived, f"{root}/raw", fund_codes, new_codes), "increment")
     return Intake(increment, fund_codes)
@@ -280,13 +281,16 @@ def prepare_changes(spark: SparkSession, intake: Intake, root: str, run: str) ->
     """The second part of :func:`ingest_bars`: renew the calendar and find the gaps; the store is read but not changed."""
     increment, fund_codes = intake
     archive.finish_merges(spark, f"{root}/store", archive.MONTHLY)
-    days = cal.index_dates(read_store(spark, f"{root}/store").where(~F.col("is_filled")), increment)
-    calendar = write_version(cal.trading_calendar(days), f"{root}/calendar", run)
-    days = hold(calendar.where(F.col("seq").isNotNull()).select(F.col("cal_date").alias("trade_date")))
-    before = read_version(spark, f"{root}/delivered", before=run)
+    days = hold(cal.index_dates(read_store(spark, f"{root}/store").where(~F.col("is_filled")), increment))
+    before = read_version(spark, f"{root}/delivered", before=run, schema=gap_ops.DELIVERED_SCHEMA)
     before = spark.createDataFrame([], gap_ops.DELIVERED_SCHEMA) if before is None else before
     delivered, expected = gap_ops.Delivered.of(before).add(increment, days)
-    return Changes(bars_and_fills(spark, root, increment, expected, run), delivered.table(), fund_codes)
+    changes, delivered, _ = at_once(
+        lambda: bars_and_fills(spark, root, increment, expected, run),
+        lambda: stage(delivered.table().repartition("market", "code"), "delivered"),
+        lambda: write_version(cal.trading_calendar(days), f"{root}/calendar", run),
+    )
+    return Changes(changes, delivered, fund_codes)
 
 
 def merge_bars(spark: SparkSession, changes: Changes, root: str, run: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,12 +117,18 @@ def refresh_instrument_master(spark: SparkSession, data_dir: str, target: str |
     return replace_table(refreshed_master(spark, data_dir).select(*INSTRUMENT_COLUMNS), target or scratch_path(spark, "instruments"))
 
 
-def listed_instruments(lines: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, feed: str, feeds: Container[str] | None) -> DataFrame:
+    """``lines`` for the parser of one feed; none if only other ``feeds`` came, so that Spark drops its part of the plan."""
+    return lines if feeds is None or feed in feeds else lines.limit(0)
+
+
+def listed_instruments(lines: DataFrame, feeds: Container[str] | None = None) -> DataFrame:
     """One row per (market, code) from raw listing files.
 
     nse and bse listings are turned into ASCII first.  Empty fields become
     NULL and rows without a code are left out, before one row per code is
-    chosen: for nse by series, for bse by source, for funds by name.
+    chosen: for nse by series, for bse by source, for funds by name.  ``feeds``
+    are those among the lines, if known.
     """
     ascii_feeds = F.col("feed").isin("nse_listing", "bse_listing")
     lines = lines.withColumn("line", F.when(ascii_feeds, src.transliterate(F.col("line"))).otherwise(F.col("line")))
@@ -128,11 +136,12 @@ def listed_instruments(lines: DataFrame) -> DataFrame:
     def usable(rows: DataFrame) -> DataFrame:
         return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in INSTRUMENT_COLUMNS]).where("code IS NOT NULL")
 
-    bse = [src.parse_bse_scrip_listing(lines), src.bse_daily_instruments(lines), src.parse_bse_listof_scrips(lines)]
+    of = lambda feed: lines_of(lines, feed, feeds)
+    bse = [src.parse_bse_scrip_listing(of("bse_scrip")), src.bse_daily_instruments(of("bse")), src.parse_bse_listof_scrips(of("bse_listing"))]
     return (
-        ins.prefer_series(usable(src.parse_nse_equity_listing(lines)))
+        ins.prefer_series(usable(src.parse_nse_equity_listing(of("nse_listing"))))
         .unionByName(ins.first_listed(*[usable(rows) for rows in bse]).select(*INSTRUMENT_COLUMNS))
-        .unionByName(ins.fund_instruments(usable(src.parse_fund_scheme_listing(lines))))
+        .unionByName(ins.fund_instruments(usable(src.parse_fund_scheme_listing(of("fund_schemes")))))
     )
 
 

@@ -26,13 +26,13 @@ from closingbell.operators import instruments as ins
 from closingbell.operators import quality
 from closingbell.operators.portfolio import changed_stocks, rematch
 from closingbell.plans import cleaning, feeds, inputs
-from closingbell.plans.instruments import listed_instruments, listing_choices
+from closingbell.plans.instruments import listed_instruments, lines_of, listing_choices
 from closingbell.plans.portfolio import LISTED, consolidate, match_trades, usable_trades
 from closingbell.schemas import BAR_KEY
 from closingbell.session import scratch_path
 from closingbell.sinks import archive
 from closingbell.sinks.archive import folder_names
-from closingbell.sinks.staging import at_once, stage
+from closingbell.sinks.staging import at_once, hold, stage
 from closingbell.sinks.versions import last_version, read_version, write_version
 from closingbell.sources.files import read_feed_files
 from closingbell.sources.listings import parse_fund_scheme_listing
@@ -51,10 +51,10 @@ def clean_bars(spark: SparkSession, root: str, traced: bool = False) -> tuple[Da
     """
     store = feeds.traced_store(spark, root) if traced else feeds.read_store(spark, f"{root}/store")
     split = quality.drop_zero_nav(store)
-    return quality.repair_scale_jumps(split.kept, read_version(spark, f"{root}/jumps")), split.removed
+    return quality.repair_scale_jumps(split.kept, read_version(spark, f"{root}/jumps", schema=quality.JUMP_SCHEMA)), split.removed
 
 
-def renew_checks(spark: SparkSession, root: str, run: str) -> DataFrame:
+def renew_checks(spark: SparkSession, root: str, run: str, days: DataFrame) -> DataFrame:
     """Bring what cleaning knows about older bars up to date; returns the merged rows it had not seen.
 
     ``jumps`` holds the scale jumps of fund prices and ``volumes`` the traded
@@ -63,16 +63,17 @@ def renew_checks(spark: SparkSession, root: str, run: str) -> DataFrame:
     made up for.
     """
     store = archive.read_archive(spark, f"{root}/store", feeds.FLAGGED_COLUMNS, archive.MONTHLY, feeds.FLAGGED_SCHEMA)
-    bars, days = quality.drop_zero_nav(store).kept, trading_days(spark, root, dt.date.fromisoformat(run))
+    bars = quality.drop_zero_nav(store).kept
     last = last_version(spark, f"{root}/jumps", before=run)
     if last is None:
         changes = store.select(*feeds.FLAGGED_COLUMNS)
         jumps = quality.detect_scale_jumps(bars, days).select(*quality.JUMP)
     else:
         names = [name for name in folder_names(spark, f"{root}/changes") if f"batch={last}" < name <= f"batch={run}"]
-        changes = spark.read.parquet(*[f"{root}/changes/{name}" for name in names])
-        known_days = spark.read.parquet(f"{root}/calendar/version={last}").where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date"))
-        jumps = quality.renew_scale_jumps(bars, days, changes, spark.read.parquet(f"{root}/jumps/version={last}"), known_days)
+        changes = spark.read.schema(feeds.FLAGGED_SCHEMA).parquet(*[f"{root}/changes/{name}" for name in names])
+        known_days = trading_days(spark, root, dt.date.fromisoformat(last))
+        known = spark.read.schema(quality.JUMP_SCHEMA).parquet(f"{root}/jumps/version={last}")
+        jumps = quality.renew_scale_jumps(bars, days, changes, known, known_days)
         dates = changes.select("trade_date").union(days.join(known_days, "trade_date", "left_anti"))
         bars = bars.where(archive.partition_filter(archive.touched_partitions(dates, ("year", "month")), ("year", "month")))
     volumes = (
@@ -87,17 +88,17 @@ def renew_checks(spark: SparkSession, root: str, run: str) -> DataFrame:
     return changes
 
 
-def bars_for_rules(spark: SparkSession, root: str, night: dt.date) -> tuple[DataFrame, DataFrame]:
+def bars_for_rules(spark: SparkSession, root: str, night: dt.date, days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The recent clean bars, and the volumes of all time, that the rules on instruments need.
 
     Volumes before the month of the fifth latest trading day come as one sum
     per instrument and month, dated on that day.
     """
-    days = [row.trade_date for row in cal.last_trading_days(trading_days(spark, root, night), quality.STALE_DAYS).orderBy("seq").collect()] or [night]
+    days = [row.trade_date for row in cal.last_trading_days(trading_days(spark, root, night) if days is None else days, quality.STALE_DAYS).orderBy("seq").collect()] or [night]
     fifth = days[min(quality.IDLE_SEQ, len(days)) - 1]
     since = min(days[-1], night - dt.timedelta(days=quality.FLAT_DAYS), fifth.replace(day=1))
     store = feeds.read_store(spark, f"{root}/store").where(F.col("trade_date") >= F.lit(since))
-    recent = quality.repair_scale_jumps(quality.drop_zero_nav(store).kept, read_version(spark, f"{root}/jumps"))
+    recent = quality.repair_scale_jumps(quality.drop_zero_nav(store).kept, read_version(spark, f"{root}/jumps", schema=quality.JUMP_SCHEMA))
     recent = stage(recent.select(*BAR_KEY, "nav", "volume"), "recent-bars")
     older = archive.read_archive(spark, f"{root}/volumes", [*BAR_KEY, "volume"]).where(F.col("trade_date") < F.lit(fifth.replace(day=1)))
     volumes = recent.where(F.col("trade_date") >= F.lit(fifth.replace(day=1))).select(*BAR_KEY, "volume")
@@ -105,15 +106,15 @@ def bars_for_rules(spark: SparkSession, root: str, night: dt.date) -> tuple[Data
 
 
 def trading_days(spark: SparkSession, root: str, night: dt.date | None = None) -> DataFrame:
-    """The trading days in the calendar of a night, by default of the last one."""
+    """The trading days in the calendar of a night, by default of the last one; at most a row per day, kept in the plan."""
     before = night and (night + dt.timedelta(days=1)).isoformat()  # the next night's calendar may be there already
-    return read_version(spark, f"{root}/calendar", before=before).where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date"))
+    calendar = read_version(spark, f"{root}/calendar", before=before, schema=cal.CALENDAR_SCHEMA)
+    return hold(calendar.where("seq IS NOT NULL").select(F.col("cal_date").alias("trade_date")))
 
 
 def start_store(bars: DataFrame, master: DataFrame, root: str) -> None:
     """Start a store for nightly runs from existing bars and instruments."""
-    feeds.seed_store(bars, f"{root}/store")
-    write_version(master, f"{root}/instruments", "")
+    at_once(lambda: feeds.seed_store(bars, f"{root}/store"), lambda: write_version(master, f"{root}/instruments", ""))
 
 
 def run_night(
@@ -189,11 +190,14 @@ def folder_steps(
     if not paths:
         return
     lines = stage(read_feed_files(spark, paths, encoding=encoding, files_before=taken.count() if taken is not None else 0), "vendor-lines")
-    codes = parse_fund_scheme_listing(lines).select("code")
-    codes = stage((codes if earlier is None else codes.union(earlier)).distinct(), "listed-codes")
-    files = stage(new if taken is None else taken.union(new), "taken-files")
+    feeds_come = {path.split("/")[-2] for path in paths}
+    codes = parse_fund_scheme_listing(lines_of(lines, "fund_schemes", feeds_come)).select("code")
+    codes, files = at_once(
+        lambda: stage((codes if earlier is None else codes.union(earlier)).distinct(), "listed-codes"),
+        lambda: stage(new if taken is None else taken.union(new), "taken-files"),
+    )
     known |= {"files": files, "fund-codes": codes}
-    steps = update_store(spark, root, night, lines, listed_instruments(lines), codes, derivatives)
+    steps = update_store(spark, root, night, lines, listed_instruments(lines, feeds_come), codes, derivatives)
     yield from steps
     write_version(files, f"{root}/files", run)
 
@@ -212,7 +216,9 @@ def update_store(
     last night, is listed in the audit with its reason.  A repeated or restarted night gives the same tables.
     """
     run = night.isoformat()
-    intake = feeds.take_in_bars(spark, lines, fund_codes, root, run)
+    intake, instruments = at_once(
+        lambda: feeds.take_in_bars(spark, lines, fund_codes, root, run), lambda: stage(instruments, "listed-instruments")
+    )
     yield
     prepared = feeds.prepare_changes(spark, intake, root, run)
     yield
@@ -221,9 +227,10 @@ def update_store(
         lambda: feeds.merge_bars(spark, prepared, root, run),
     )
     yield
-    changes = renew_checks(spark, root, run)
-    bars, volumes = bars_for_rules(spark, root, night)
-    master, pruned = cleaning.prune_master(tagged, bars, trading_days(spark, root, night), night, volumes)
+    days = trading_days(spark, root, night)
+    changes = renew_checks(spark, root, run, days)
+    bars, volumes = bars_for_rules(spark, root, night, days)
+    master, pruned = cleaning.prune_master(tagged, bars, days, night, volumes)
     audit = quality.audit_bars(quality.drop_zero_nav(changes).removed, "zero_nav").unionByName(pruned)
     at_once(
         lambda: audit.write.mode("overwrite").parquet(f"{root}/audit/batch={run}"),
